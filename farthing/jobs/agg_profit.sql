@@ -1,0 +1,8 @@
+SELECT td.id AS txn_key, td.txn_amount AS amount, c.total_cost_before_vat, c.total_cost_after_vat,
+       r.total_revenue_before_vat, r.total_revenue_after_vat,
+       SUM(COALESCE(r.total_revenue_before_vat, 0) - COALESCE(c.total_cost_before_vat, 0)) AS profit
+FROM transactions_dimension td
+LEFT JOIN ({{cost_ledger}}) c ON td.txndetailsid = c.txndetailsid
+LEFT JOIN ({{revenue_ledger}}) r ON td.txndetailsid = r.txndetailsid
+GROUP BY td.id, td.txn_amount, c.total_cost_before_vat, c.total_cost_after_vat,
+         r.total_revenue_before_vat, r.total_revenue_after_vat

@@ -1,0 +1,13 @@
+SELECT td.id AS txn_key, CAST(dd.date_id AS INTEGER) AS date_txn_created_key, td.txn_amount AS amount,
+       CAST(ROUND(CAST(COALESCE(c.total_cost_before_vat, 0) AS DECIMAL(28, 8)), 2) AS DECIMAL(18, 2))
+           AS total_cost_before_vat,
+       CAST(ROUND(CAST(COALESCE(r.total_revenue_before_vat, 0) AS DECIMAL(28, 8)), 2) AS DECIMAL(18, 2))
+           AS total_revenue_before_vat,
+       CAST(ROUND(CAST(SUM(COALESCE(r.total_revenue_before_vat, 0) - COALESCE(c.total_cost_before_vat, 0))
+                       AS DECIMAL(28, 8)), 2) AS DECIMAL(18, 2)) AS total_profit
+FROM transactions_dimension td
+LEFT JOIN ({{cost_bill_topup}}) c ON td.txndetailsid = c.txndetailsid
+LEFT JOIN ({{revenue_bill_topup}}) r ON td.txndetailsid = r.txndetailsid
+LEFT JOIN date_dimension dd ON CAST(td.transaction_createdat_local AS DATE) = dd.full_date
+WHERE td.txntype IN ('TransactionTypes_BILL_PAYMENT', 'TransactionTypes_TOP_UP')
+GROUP BY td.id, dd.date_id, td.txn_amount, c.total_cost_before_vat, r.total_revenue_before_vat

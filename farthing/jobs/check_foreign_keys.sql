@@ -1,0 +1,2 @@
+{{key_checks}}
+SELECT column_name, parent, orphan_rows, null_rows FROM key_checks

@@ -1,0 +1,2 @@
+{{key_checks}}
+SELECT column_name, parent, violating_rows, repeated_parents FROM key_checks

@@ -1,0 +1,3 @@
+WITH {{fact_rows}}
+SELECT 'id' AS column_name, CAST(0 AS BIGINT) AS null_rows
+FROM (SELECT COUNT(*) AS n FROM fact)

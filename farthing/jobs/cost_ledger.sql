@@ -1,0 +1,7 @@
+SELECT * FROM ({{cost_network_interchange}})
+UNION
+SELECT * FROM ({{cost_bill_topup}})
+UNION
+SELECT * FROM ({{cost_bank_payment}})
+UNION
+SELECT * FROM ({{cost_sme_deposit}})

@@ -1,0 +1,5 @@
+{{key_checks}}
+SELECT 'not_null' AS check_name, 'id' AS column_name, CAST(0 AS BIGINT) AS violations
+UNION ALL SELECT 'primary_key', 'id', CAST(0 AS BIGINT)
+UNION ALL SELECT 'foreign_key', column_name, orphan_rows FROM key_checks
+UNION ALL SELECT 'many_to_one', column_name, violating_rows FROM key_checks

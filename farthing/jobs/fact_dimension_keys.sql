@@ -1,0 +1,5 @@
+SELECT DISTINCT id AS txn_key,
+       date_txn_modified_key, time_txn_modified_key, date_txn_created_key, time_txn_created_key,
+       date_txn_commit_key, time_txn_commit_key, wallet_key, client_key, employee_key, profile_key,
+       (client_key IS NOT NULL AND employee_key IS NOT NULL) AS is_employee
+FROM ({{fact_key_rows}})

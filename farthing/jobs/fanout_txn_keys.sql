@@ -1,0 +1,5 @@
+WITH {{fact_rows}}
+SELECT txn_key, COUNT(*) AS fact_rows
+FROM fact
+GROUP BY txn_key
+HAVING COUNT(*) > 1

@@ -1,0 +1,3 @@
+SELECT DISTINCT id AS txn_key, client_key, employee_key,
+       (client_key IS NOT NULL AND employee_key IS NOT NULL) AS is_employee
+FROM ({{fact_key_rows}})

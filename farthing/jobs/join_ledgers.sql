@@ -1,0 +1,5 @@
+SELECT td.id, td.txndetailsid, c.total_cost_before_vat, c.total_cost_after_vat,
+       r.total_revenue_before_vat, r.total_revenue_after_vat
+FROM transactions_dimension td
+LEFT JOIN ({{cost_ledger}}) c ON td.txndetailsid = c.txndetailsid
+LEFT JOIN ({{revenue_ledger}}) r ON td.txndetailsid = r.txndetailsid

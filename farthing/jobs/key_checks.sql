@@ -1,0 +1,50 @@
+WITH {{fact_rows}},
+fk(column_name, parent) AS (
+    VALUES ('date_txn_modified_key', 'date_dimension'), ('date_txn_created_key', 'date_dimension'),
+           ('date_txn_commit_key', 'date_dimension'), ('time_txn_modified_key', 'time_dimension'),
+           ('time_txn_created_key', 'time_dimension'), ('time_txn_commit_key', 'time_dimension'),
+           ('wallet_key', 'wallets_dimension'), ('client_key', 'clients_dimension'),
+           ('employee_key', 'employees_dimension'), ('profile_key', 'profiles_dimension'),
+           ('txn_key', 'transactions_dimension')
+),
+vals AS (
+    SELECT column_name, value FROM (
+        SELECT CAST(date_txn_modified_key AS VARCHAR) AS date_txn_modified_key,
+               CAST(date_txn_created_key AS VARCHAR) AS date_txn_created_key,
+               CAST(date_txn_commit_key AS VARCHAR) AS date_txn_commit_key,
+               CAST(time_txn_modified_key AS VARCHAR) AS time_txn_modified_key,
+               CAST(time_txn_created_key AS VARCHAR) AS time_txn_created_key,
+               CAST(time_txn_commit_key AS VARCHAR) AS time_txn_commit_key,
+               wallet_key, client_key, employee_key, profile_key, txn_key
+        FROM fact
+    ) UNPIVOT INCLUDE NULLS (value FOR column_name IN (date_txn_modified_key, date_txn_created_key, date_txn_commit_key,
+                                                      time_txn_modified_key, time_txn_created_key, time_txn_commit_key,
+                                                      wallet_key, client_key, employee_key, profile_key, txn_key))
+),
+parent_keys AS (
+    SELECT f.column_name, p.value, COUNT(*) AS parent_rows
+    FROM fk f
+    JOIN (
+        SELECT 'date_dimension' AS parent, CAST(date_id AS VARCHAR) AS value FROM date_dimension
+        UNION ALL SELECT 'time_dimension', CAST(time_id AS VARCHAR) FROM time_dimension
+        UNION ALL SELECT 'wallets_dimension', id FROM wallets_dimension
+        UNION ALL SELECT 'clients_dimension', id FROM clients_dimension
+        UNION ALL SELECT 'employees_dimension', id FROM employees_dimension
+        UNION ALL SELECT 'profiles_dimension', id FROM profiles_dimension
+        UNION ALL SELECT 'transactions_dimension', id FROM transactions_dimension
+    ) p ON p.parent = f.parent AND p.value IS NOT NULL
+    GROUP BY f.column_name, p.value
+),
+per_row AS (
+    SELECT v.column_name, v.value, pk.parent_rows
+    FROM vals v LEFT JOIN parent_keys pk ON v.column_name = pk.column_name AND v.value = pk.value
+),
+key_checks AS (
+    SELECT f.column_name, f.parent,
+           CAST(COUNT(*) FILTER (WHERE r.value IS NOT NULL AND r.parent_rows IS NULL) AS BIGINT) AS orphan_rows,
+           CAST(COUNT(*) FILTER (WHERE r.value IS NULL AND r.column_name IS NOT NULL) AS BIGINT) AS null_rows,
+           CAST(COUNT(*) FILTER (WHERE r.parent_rows > 1) AS BIGINT) AS violating_rows,
+           CAST(COUNT(DISTINCT CASE WHEN r.parent_rows > 1 THEN r.value END) AS BIGINT) AS repeated_parents
+    FROM fk f LEFT JOIN per_row r ON f.column_name = r.column_name
+    GROUP BY f.column_name, f.parent
+)

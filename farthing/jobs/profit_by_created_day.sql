@@ -1,0 +1,9 @@
+WITH {{fact_rows}}
+SELECT date_txn_created_key,
+       COUNT(*) AS fact_rows,
+       COUNT(DISTINCT txn_key) AS transactions,
+       CAST(SUM(total_cost_before_vat) AS DECIMAL(18, 2)) AS total_cost_before_vat,
+       CAST(SUM(total_revenue_before_vat) AS DECIMAL(18, 2)) AS total_revenue_before_vat,
+       CAST(SUM(total_profit) AS DECIMAL(18, 2)) AS total_profit
+FROM fact
+GROUP BY date_txn_created_key

@@ -1,0 +1,17 @@
+SELECT * FROM ({{revenue_bank_payment}})
+UNION
+SELECT * FROM ({{revenue_sme_deposit}})
+UNION
+SELECT * FROM ({{revenue_sme_payroll}})
+UNION
+SELECT * FROM ({{revenue_subscription}})
+UNION
+SELECT * FROM ({{revenue_p2p_interchange}})
+UNION
+SELECT * FROM ({{revenue_atm}})
+UNION
+SELECT * FROM ({{revenue_bill_topup}})
+UNION
+SELECT * FROM ({{revenue_card_fees}})
+UNION
+SELECT * FROM ({{revenue_advance_redeem}})

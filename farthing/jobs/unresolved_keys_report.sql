@@ -1,0 +1,20 @@
+WITH {{fact_rows}},
+counts AS (
+    SELECT COUNT(*) AS row_count,
+           COUNT(*) - COUNT(date_txn_modified_key) AS date_txn_modified_key,
+           COUNT(*) - COUNT(time_txn_modified_key) AS time_txn_modified_key,
+           COUNT(*) - COUNT(date_txn_created_key) AS date_txn_created_key,
+           COUNT(*) - COUNT(time_txn_created_key) AS time_txn_created_key,
+           COUNT(*) - COUNT(date_txn_commit_key) AS date_txn_commit_key,
+           COUNT(*) - COUNT(time_txn_commit_key) AS time_txn_commit_key,
+           COUNT(*) - COUNT(wallet_key) AS wallet_key,
+           COUNT(*) - COUNT(client_key) AS client_key,
+           COUNT(*) - COUNT(employee_key) AS employee_key,
+           COUNT(*) - COUNT(profile_key) AS profile_key
+    FROM fact
+)
+SELECT column_name, null_rows, row_count
+FROM counts
+UNPIVOT (null_rows FOR column_name IN (date_txn_modified_key, time_txn_modified_key, date_txn_created_key,
+                                       time_txn_created_key, date_txn_commit_key, time_txn_commit_key,
+                                       wallet_key, client_key, employee_key, profile_key))

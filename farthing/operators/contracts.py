@@ -199,3 +199,17 @@ def total_violations(report: DataFrame) -> int:
     """Sum of a contract report's violations (one small job)."""
     row = report.agg(F.coalesce(F.sum("violations"), F.lit(0)).alias("n")).collect()[0]
     return int(row["n"])
+
+
+def copy_differences(left: DataFrame, right: DataFrame, columns: Sequence[str],
+                     left_name: str = "left_copies", right_name: str = "right_copies") -> DataFrame:
+    """Distinct rows over ``columns`` whose number of copies differs between two tables.
+
+    NULLs compare equal. Both sides are tagged and grouped together, so no
+    join on nullable columns is needed and each side is scanned once.
+    """
+    tagged = (left.select(*columns, F.lit(1).alias("__l"), F.lit(0).alias("__r"))
+              .unionByName(right.select(*columns, F.lit(0).alias("__l"), F.lit(1).alias("__r"))))
+    counts = tagged.groupBy(*columns).agg(F.sum("__l").cast("long").alias(left_name),
+                                          F.sum("__r").cast("long").alias(right_name))
+    return counts.where(F.col(left_name) != F.col(right_name))

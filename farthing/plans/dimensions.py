@@ -35,10 +35,15 @@ DATE_TIME_KEYS = [k for role in ROLES for k in (f"date_txn_{role}_key", f"time_t
 ENTITY_KEYS = ["wallet_key", "client_key", "employee_key", "profile_key"]
 
 
-def current_wallets(src: PaymentSources) -> DataFrame:
-    """Current wallet versions with their current profile key."""
+def current_wallets(src: PaymentSources, with_profile: bool = True) -> DataFrame:
+    """Current wallet versions, with their current profile key when asked.
+
+    Two current profiles of one (profile, partner) pair give two rows.
+    """
     wallets = src.wallets_dimension.where(F.col("currentflag") == F.lit(True)).select(
         "walletid", F.col("id").alias("wallet_key"), "walletnumber", "profileid", "partnerid")
+    if not with_profile:
+        return wallets
     return lookup_current(wallets, src.profiles_dimension,
                           [("profileid", "walletprofileid"), ("partnerid", "partnerid")],
                           {"profile_key": "id"})
@@ -48,7 +53,7 @@ def with_wallet(df: DataFrame, src: PaymentSources, take_profile: bool = True) -
     take = {"wallet_key": "wallet_key", "walletnumber": "walletnumber"}
     if take_profile:
         take["profile_key"] = "profile_key"
-    return lookup(df, current_wallets(src), [("walletdetailsid", "walletid")], take)
+    return lookup(df, current_wallets(src, take_profile), [("walletdetailsid", "walletid")], take)
 
 
 def with_employee(df: DataFrame, src: PaymentSources) -> DataFrame:

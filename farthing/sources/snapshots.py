@@ -107,3 +107,17 @@ def write_snapshot(df: DataFrame, root: str, partition_by: list[str] | None = No
     spark = df.sparkSession
     staged = stage(df, root, new_run_id(), partition_by)
     return publish(spark, root, staged)
+
+
+def remove_own(spark: SparkSession, staged: str) -> None:
+    """Delete a staging folder that the calling run created itself (and nothing else).
+
+    Only names produced by ``stage`` are accepted, so a path from an argument,
+    a setting or the data can never be removed by mistake.
+    """
+    name = staged.rstrip("/").rsplit("/", 1)[-1]
+    if not name.startswith(STAGING_PREFIX):
+        raise ValueError(f"refusing to remove {staged!r}: not a staging folder")
+    fs, hpath = _hadoop_path(spark, staged)
+    if fs.exists(hpath):
+        fs.delete(hpath, True)

@@ -1,0 +1,32 @@
+WITH rows AS (
+    SELECT 'cost' AS ledger,
+           CASE WHEN txntype IN ('TransactionTypes_RECEIVE_P2P', 'TransactionTypes_ATM_CASH_OUT',
+                                 'TransactionTypes_ATM_CASH_IN', 'TransactionTypes_RECEIVE_AGENT_CASH_IN',
+                                 'TransactionTypes_RECEIVE_DEPOSIT', 'TransactionTypes_RECEIVE_EXPAYNET')
+                     THEN 'cost_network_interchange'
+                WHEN txntype IN ('TransactionTypes_BILL_PAYMENT', 'TransactionTypes_TOP_UP') THEN 'cost_bill_topup'
+                WHEN txntype = 'TransactionTypes_SEND_BANK_PAYMENT' THEN 'cost_bank_payment'
+                WHEN txntype = 'TransactionTypes_SEND_SME_DEPOSIT' THEN 'cost_sme_deposit' END AS rule,
+           id, total_cost_before_vat AS before_vat, total_cost_after_vat AS after_vat
+    FROM ({{cost_ledger}})
+    UNION ALL
+    SELECT 'revenue',
+           CASE WHEN txntype = 'TransactionTypes_SEND_BANK_PAYMENT' THEN 'revenue_bank_payment'
+                WHEN txntype = 'TransactionTypes_SEND_SME_DEPOSIT' THEN 'revenue_sme_deposit'
+                WHEN txntype = 'TransactionTypes_SEND_SME_PAYROLL_DEPOSIT' THEN 'revenue_sme_payroll'
+                WHEN txntype = 'TransactionTypes_SEND_SME_SUBSCRIPTION_PAYMENT' THEN 'revenue_subscription'
+                WHEN txntype = 'TransactionTypes_SEND_P2P' THEN 'revenue_p2p_interchange'
+                WHEN txntype IN ('TransactionTypes_ATM_CASH_OUT', 'TransactionTypes_ATM_CASH_IN',
+                                 'TransactionTypes_ATM_CASH_OUT_REVERSAL', 'TransactionTypes_ATM_CASH_IN_REVERSAL')
+                     THEN 'revenue_atm'
+                WHEN txntype IN ('TransactionTypes_BILL_PAYMENT', 'TransactionTypes_TOP_UP') THEN 'revenue_bill_topup'
+                WHEN txntype = 'TransactionTypes_CREATE_VCN_FEES' THEN 'revenue_card_fees'
+                WHEN txntype = 'TransactionTypes_SEND_REDEEM_SME_INADVANCE_DEPOSIT' THEN 'revenue_advance_redeem' END,
+           id, total_revenue_before_vat, total_revenue_after_vat
+    FROM ({{revenue_ledger}})
+)
+SELECT ledger, rule, COUNT(*) AS ledger_rows, COUNT(DISTINCT id) AS transactions,
+       CAST(ROUND(SUM(CAST(before_vat AS DECIMAL(28, 8))), 2) AS DECIMAL(18, 2)) AS total_before_vat,
+       CAST(ROUND(SUM(CAST(after_vat AS DECIMAL(28, 8))), 2) AS DECIMAL(18, 2)) AS total_after_vat
+FROM rows
+GROUP BY ledger, rule

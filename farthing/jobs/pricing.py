@@ -14,6 +14,7 @@ from farthing.plans.fact import MULTIPLICITY_TYPE, TERM_TYPE
 from farthing.plans.ledgers import COST_TOTALS, REVENUE_TOTALS, cost_ledger as build_cost_ledger
 from farthing.plans.ledgers import ledger_totals
 from farthing.plans.ledgers import revenue_ledger as build_revenue_ledger
+from farthing.plans import reports
 from farthing.plans.rules import RULES_BY_NAME, apply_rule, of_types, typed
 from farthing.sources.tables import read_payment_sources
 
@@ -149,3 +150,9 @@ def bill_topup_daily_profit(spark: SparkSession, source_dir: str) -> DataFrame:
         to_money(F.coalesce(F.col("total_cost_before_vat"), F.lit(0.0))).alias("total_cost_before_vat"),
         to_money(F.coalesce(F.col("total_revenue_before_vat"), F.lit(0.0))).alias("total_revenue_before_vat"),
         F.round(F.col("profit"), 2).cast("decimal(18,2)").alias("total_profit"))
+
+
+def ledger_rule_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per ledger and pricing rule: rows, transactions and summed totals, for reconciling the rules."""
+    src = read_payment_sources(spark, source_dir)
+    return reports.ledger_rule_summary(build_cost_ledger(src, FACT_CLOCK), build_revenue_ledger(src, FACT_CLOCK))

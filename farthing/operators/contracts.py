@@ -108,14 +108,20 @@ def _stacked_key_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
             .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows")))
 
 
-def _parent_key_counts(fks: Sequence[ForeignKey], parents: Mapping[str, DataFrame]) -> DataFrame:
-    """``(column_name, value, parent_rows)`` for the parent keys of every foreign key."""
+def _parent_key_counts(fks: Sequence[ForeignKey], parents: Mapping[str, DataFrame],
+                       values: DataFrame) -> DataFrame:
+    """``(column_name, value, parent_rows)`` for the parent keys that the checked rows use.
+
+    Each parent is first semi-joined to the distinct values of its column in
+    the checked rows, so a small batch only aggregates the parent rows it
+    refers to instead of the parent's whole key set.
+    """
     parts = []
     for fk in fks:
-        p = parents[fk.parent]
-        parts.append(p.where(F.col(fk.parent_column).isNotNull())
-                     .groupBy(F.col(fk.parent_column).cast("string").alias("value"))
-                     .agg(F.count(F.lit(1)).alias("parent_rows"))
+        used = values.where((F.col("column_name") == F.lit(fk.column)) & F.col("value").isNotNull()).select("value")
+        keys = parents[fk.parent].select(F.col(fk.parent_column).cast("string").alias("value"))
+        parts.append(keys.join(used, "value", "left_semi")
+                     .groupBy("value").agg(F.count(F.lit(1)).alias("parent_rows"))
                      .select(F.lit(fk.column).alias("column_name"), "value", "parent_rows"))
     return reduce(DataFrame.unionByName, parts)
 
@@ -127,7 +133,7 @@ def key_check_counts(df: DataFrame, fks: Sequence[ForeignKey], parents: Mapping[
     repeated_parents. A NULL value passes both checks.
     """
     values = _stacked_key_counts(df, [fk.column for fk in fks])
-    joined = values.join(_parent_key_counts(fks, parents), ["column_name", "value"], "left")
+    joined = values.join(_parent_key_counts(fks, parents, values), ["column_name", "value"], "left")
     per_col = joined.groupBy("column_name").agg(
         F.sum(F.when(F.col("value").isNotNull() & F.col("parent_rows").isNull(), F.col("rows")).otherwise(0))
         .cast("long").alias("orphan_rows"),

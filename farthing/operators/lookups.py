@@ -79,9 +79,7 @@ def lookup(left: DataFrame, dim: DataFrame, keys: KeySpec, take: Mapping[str, st
     if residual is not None:
         cond = cond & residual(lambda c: F.col(_value_name(c)))
     joined = left.join(proj, cond, how)
-    out = joined.select(*[F.col(c) for c in left.columns],
-                        *[F.col(_value_name(src)).alias(name) for name, src in take.items()])
-    return out
+    return joined.select(*left.columns, *[F.col(_value_name(src)).alias(name) for name, src in take.items()])
 
 
 def lookup_current(left: DataFrame, dim: DataFrame, keys: KeySpec, take: Mapping[str, Column | str],
@@ -133,3 +131,20 @@ def time_keys(df: DataFrame, time_dim: DataFrame, roles: Mapping[str, str],
     for out_col, ts_col in roles.items():
         df = lookup(df, minutes, [(minute_text(ts_col), text)], {out_col: key})
     return df
+
+
+def frequent_values(df: DataFrame, col: str, min_share: float = 0.01) -> list:
+    """Values of ``col`` that may hold at least ``min_share`` of the rows (NULL excluded).
+
+    Uses Spark's frequent-items pass (one aggregation with counters bounded
+    by ``1 / min_share``), so at most about ``1 / min_share`` values come back
+    to the driver; the list can include a few less frequent values, which is
+    harmless where it only steers work to another, equally exact, join path.
+    """
+    found = df.select(col).stat.freqItems([col], support=min_share).collect()[0][0]
+    return sorted(v for v in found if v is not None)
+
+
+def proven_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame | None:
+    """``df`` hinted for broadcast when its row count is at most ``max_rows``, else ``None``."""
+    return F.broadcast(df) if df.count() <= max_rows else None

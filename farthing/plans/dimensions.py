@@ -21,7 +21,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farthing.functions.text import all_present, json_member_text
-from farthing.operators.lookups import date_keys, lookup, lookup_current, lookup_valid_at, time_keys
+from farthing.operators.lookups import (
+    date_keys,
+    frequent_values,
+    lookup,
+    lookup_current,
+    lookup_valid_at,
+    proven_small,
+    time_keys,
+)
 from farthing.sources.tables import PaymentSources
 
 ROLES = {
@@ -49,21 +57,64 @@ def current_wallets(src: PaymentSources, with_profile: bool = True) -> DataFrame
                           {"profile_key": "id"})
 
 
-def with_wallet(df: DataFrame, src: PaymentSources, take_profile: bool = True) -> DataFrame:
+def with_wallet(df: DataFrame, src: PaymentSources, take_profile: bool = True,
+                wallets: DataFrame | None = None) -> DataFrame:
     take = {"wallet_key": "wallet_key", "walletnumber": "walletnumber"}
     if take_profile:
         take["profile_key"] = "profile_key"
-    return lookup(df, current_wallets(src, take_profile), [("walletdetailsid", "walletid")], take)
+    wallets = current_wallets(src, take_profile) if wallets is None else wallets
+    return lookup(df, wallets, [("walletdetailsid", "walletid")], take)
 
 
-def with_employee(df: DataFrame, src: PaymentSources) -> DataFrame:
+def current_employees(src: PaymentSources) -> DataFrame:
+    return src.employees_dimension.where(F.col("currentflag") == F.lit(True))
+
+
+def with_employee(df: DataFrame, src: PaymentSources, employees: DataFrame | None = None) -> DataFrame:
     """Needs ``walletnumber`` and ``transaction_createdat_local`` on ``df``."""
-    employees = src.employees_dimension.where(F.col("currentflag") == F.lit(True))
+    employees = current_employees(src) if employees is None else employees
     return lookup_valid_at(df, employees, [("walletnumber", "employee_mobile")], {"employee_key": "id"},
                            at="transaction_createdat_local", start="employee_createdat_local",
                            end="employee_deletedat_local", open_end=None)
 
 
+# Share of all transactions above which a wallet is treated as hot.
+HOT_WALLET_SHARE = 0.01
+
+
+def with_wallet_and_employee(spine: DataFrame, src: PaymentSources,
+                             hot_share: float | None = HOT_WALLET_SHARE) -> DataFrame:
+    """Wallet, profile and employee keys, with busy wallets kept out of the shuffles.
+
+    A few wallets (a merchant, say) can carry a large share of all
+    transactions; a shuffled join on the wallet key would put each of them in
+    a single task. Their rows are routed instead to broadcast joins against
+    just those wallets' rows and their employees (both counted before they
+    are broadcast), while all other rows take the ordinary shuffled joins.
+    Both paths compute exactly the same lookups. ``hot_share=None`` disables
+    the split and leaves skew to adaptive execution alone.
+    """
+    def plain(rows: DataFrame, wallets=None, employees=None) -> DataFrame:
+        return with_employee(with_wallet(rows, src, wallets=wallets), src, employees)
+
+    if hot_share is None:
+        return plain(spine)
+    hot = frequent_values(spine, "walletdetailsid", hot_share)
+    if not hot:
+        return plain(spine)
+    hot_wallets = proven_small(current_wallets(src).where(F.col("walletid").isin(*hot)))
+    if hot_wallets is None:
+        return plain(spine)
+    numbers = [r[0] for r in hot_wallets.select("walletnumber").distinct().collect()]
+    hot_employees = proven_small(current_employees(src).where(F.col("employee_mobile").isin(*numbers)))
+    if hot_employees is None:
+        return plain(spine)
+    is_hot = F.col("walletdetailsid").isin(*hot)
+    busy = plain(spine.where(is_hot), hot_wallets, hot_employees)
+    rest = plain(spine.where(~is_hot | F.col("walletdetailsid").isNull()))
+    return busy.unionByName(rest)
+
+
 def client_ref() -> F.Column:
     return json_member_text("clientdetails", "clientId")
 
@@ -72,7 +123,7 @@ def with_client(df: DataFrame, src: PaymentSources) -> DataFrame:
     return lookup_current(df, src.clients_dimension, [(client_ref(), "clientid")], {"client_key": "id"})
 
 
-def resolve_keys(spine: DataFrame, src: PaymentSources) -> DataFrame:
+def resolve_keys(spine: DataFrame, src: PaymentSources, hot_share: float | None = HOT_WALLET_SHARE) -> DataFrame:
     """The spine's rows with the ten dimension keys and ``is_employee`` added.
 
     ``spine`` must carry ``walletdetailsid``, ``clientdetails`` and the three
@@ -80,8 +131,7 @@ def resolve_keys(spine: DataFrame, src: PaymentSources) -> DataFrame:
     The shuffled joins run first; the fixed date and time dimensions are
     broadcast joins that keep the existing partitioning.
     """
-    out = with_wallet(spine, src)
-    out = with_employee(out, src)
+    out = with_wallet_and_employee(spine, src, hot_share)
     out = with_client(out, src)
     out = date_keys(out, src.date_dimension, DATE_ROLES)
     out = time_keys(out, src.time_dimension, TIME_ROLES)

@@ -103,3 +103,34 @@ def unloaded_transactions(td: DataFrame, fact: DataFrame) -> DataFrame:
     return (td.groupBy("id").agg(F.count(F.lit(1)).alias("source_rows"), F.max("loaddate").alias("last_loaddate"))
             .join(loaded, "id", "left_anti")
             .select(F.col("id").alias("txn_key"), "source_rows", "last_loaddate"))
+
+
+def rule_of(rules) -> F.Column:
+    """Name of the rule pricing each row's type (the rules of one ledger cover disjoint types)."""
+    expr = None
+    for r in rules:
+        test = F.col("txntype").isin(*r.types)
+        expr = F.when(test, F.lit(r.name)) if expr is None else expr.when(test, F.lit(r.name))
+    return expr
+
+
+def ledger_rule_summary(cost: DataFrame, revenue: DataFrame) -> DataFrame:
+    """Per ledger and pricing rule: ledger rows, distinct transactions and summed totals in cents.
+
+    Sums run over exact 8-decimal values, so they do not depend on row order.
+    """
+    parts = [
+        cost.select(F.lit("cost").alias("ledger"), rule_of(COST_RULES).alias("rule"), "id",
+                    F.col("total_cost_before_vat").alias("before_vat"),
+                    F.col("total_cost_after_vat").alias("after_vat")),
+        revenue.select(F.lit("revenue").alias("ledger"), rule_of(REVENUE_RULES).alias("rule"), "id",
+                       F.col("total_revenue_before_vat").alias("before_vat"),
+                       F.col("total_revenue_after_vat").alias("after_vat")),
+    ]
+    rows = parts[0].unionByName(parts[1])
+    return rows.groupBy("ledger", "rule").agg(
+        F.count(F.lit(1)).alias("ledger_rows"),
+        F.countDistinct("id").alias("transactions"),
+        F.round(F.sum(F.col("before_vat").cast("decimal(28,8)")), 2).cast(MONEY).alias("total_before_vat"),
+        F.round(F.sum(F.col("after_vat").cast("decimal(28,8)")), 2).cast(MONEY).alias("total_after_vat"),
+    )

@@ -323,11 +323,12 @@ def merged_rows(rules: tuple[PricingRule, ...], src: PaymentSources) -> DataFram
     cond = None
     for r in rules:
         cond = r.row_filter() if cond is None else cond | r.row_filter()
+    per_rule = [(of_types(r.types), dict(r.measures())) for r in rules]
     values: dict[str, Column] = {}
     for m in layout:
         expr = None
-        for r in rules:
-            v = dict(r.measures()).get(m.name, F.lit(m.default)).cast(m.type)
-            expr = F.when(of_types(r.types), v) if expr is None else expr.when(of_types(r.types), v)
+        for test, measures in per_rule:
+            v = measures.get(m.name, F.lit(m.default)).cast(m.type)
+            expr = F.when(test, v) if expr is None else expr.when(test, v)
         values[m.name] = expr
     return with_measures(src.transactions_dimension.where(cond), TXN_COLUMNS, layout, values)

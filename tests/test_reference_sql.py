@@ -55,6 +55,7 @@ JOBS = {
     "revenue_card_fees": pricing.revenue_card_fees,
     "revenue_advance_redeem": pricing.revenue_advance_redeem,
     "cost_ledger": pricing.cost_ledger,
+    "ledger_rule_summary": pricing.ledger_rule_summary,
     "revenue_ledger": pricing.revenue_ledger,
     "join_ledgers": pricing.join_ledgers,
     "agg_profit": pricing.agg_profit,

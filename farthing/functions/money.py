@@ -25,10 +25,14 @@ def num(c: Column | str) -> Column:
     """Read a fee field as a double.
 
     Text is parsed as a decimal number with surrounding white space ignored;
-    under ANSI mode text that is not a number fails the query instead of
-    silently becoming NULL. Numeric input is widened; NULL stays NULL.
+    text that is not a number fails the query instead of silently becoming
+    NULL, whether or not the session runs in ANSI mode. Numeric input is
+    widened; NULL stays NULL.
     """
-    return _col(c).cast("double")
+    value = _col(c)
+    parsed = value.cast("double")
+    bad = value.isNotNull() & parsed.isNull()
+    return F.when(bad, F.raise_error(F.concat(F.lit("not a number: "), value.cast("string")))).otherwise(parsed)
 
 
 def zero_if_null(c: Column | str) -> Column:

@@ -22,12 +22,14 @@ from pyspark.sql import functions as F
 
 from farthing.functions.text import all_present, json_member_text
 from farthing.operators.lookups import (
+    BROADCAST_MAX_ROWS,
     date_keys,
     frequent_values,
     lookup,
     lookup_current,
     lookup_valid_at,
     proven_small,
+    row_counts,
     time_keys,
 )
 from farthing.sources.tables import PaymentSources
@@ -83,30 +85,37 @@ HOT_WALLET_SHARE = 0.01
 
 
 def with_wallet_and_employee(spine: DataFrame, src: PaymentSources,
-                             hot_share: float | None = HOT_WALLET_SHARE) -> DataFrame:
+                             hot_share: float | None = HOT_WALLET_SHARE,
+                             broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Wallet, profile and employee keys, with busy wallets kept out of the shuffles.
 
-    A few wallets (a merchant, say) can carry a large share of all
-    transactions; a shuffled join on the wallet key would put each of them in
-    a single task. Their rows are routed instead to broadcast joins against
-    just those wallets' rows and their employees (both counted before they
-    are broadcast), while all other rows take the ordinary shuffled joins.
-    Both paths compute exactly the same lookups. ``hot_share=None`` disables
-    the split and leaves skew to adaptive execution alone.
+    When the current wallets and employees are both proven small (counted in
+    one job), they are broadcast whole: the joins need no shuffle, so no task
+    can receive a busy wallet whole. Otherwise the joins are shuffled, and a
+    few wallets (a merchant, say) that carry a large share of all
+    transactions would each land in a single task; their rows are routed
+    instead to broadcast joins against just those wallets' rows and their
+    employees (both counted before they are broadcast), while all other rows
+    take the ordinary shuffled joins. Every path computes exactly the same
+    lookups. ``hot_share=None`` leaves skew to adaptive execution alone.
     """
     def plain(rows: DataFrame, wallets=None, employees=None) -> DataFrame:
         return with_employee(with_wallet(rows, src, wallets=wallets), src, employees)
 
+    wallets, employees = current_wallets(src), current_employees(src)
+    counts = row_counts({"wallets": wallets, "employees": employees})
+    if counts["wallets"] <= broadcast_rows and counts["employees"] <= broadcast_rows:
+        return plain(spine, F.broadcast(wallets), F.broadcast(employees))
     if hot_share is None:
         return plain(spine)
     hot = frequent_values(spine, "walletdetailsid", hot_share)
     if not hot:
         return plain(spine)
-    hot_wallets = proven_small(current_wallets(src).where(F.col("walletid").isin(*hot)))
+    hot_wallets = proven_small(wallets.where(F.col("walletid").isin(*hot)))
     if hot_wallets is None:
         return plain(spine)
     numbers = [r[0] for r in hot_wallets.select("walletnumber").distinct().collect()]
-    hot_employees = proven_small(current_employees(src).where(F.col("employee_mobile").isin(*numbers)))
+    hot_employees = proven_small(employees.where(F.col("employee_mobile").isin(*numbers)))
     if hot_employees is None:
         return plain(spine)
     is_hot = F.col("walletdetailsid").isin(*hot)
@@ -123,7 +132,8 @@ def with_client(df: DataFrame, src: PaymentSources) -> DataFrame:
     return lookup_current(df, src.clients_dimension, [(client_ref(), "clientid")], {"client_key": "id"})
 
 
-def resolve_keys(spine: DataFrame, src: PaymentSources, hot_share: float | None = HOT_WALLET_SHARE) -> DataFrame:
+def resolve_keys(spine: DataFrame, src: PaymentSources, hot_share: float | None = HOT_WALLET_SHARE,
+                 broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """The spine's rows with the ten dimension keys and ``is_employee`` added.
 
     ``spine`` must carry ``walletdetailsid``, ``clientdetails`` and the three
@@ -131,7 +141,7 @@ def resolve_keys(spine: DataFrame, src: PaymentSources, hot_share: float | None
     The shuffled joins run first; the fixed date and time dimensions are
     broadcast joins that keep the existing partitioning.
     """
-    out = with_wallet_and_employee(spine, src, hot_share)
+    out = with_wallet_and_employee(spine, src, hot_share, broadcast_rows)
     out = with_client(out, src)
     out = date_keys(out, src.date_dimension, DATE_ROLES)
     out = time_keys(out, src.time_dimension, TIME_ROLES)

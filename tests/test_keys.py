@@ -105,3 +105,24 @@ def test_two_current_wallet_versions_give_two_rows(rows):
 
 def test_is_employee_needs_client_and_employee(rows):
     assert one(rows, "k_start")["is_employee"] is False
+
+
+def test_hot_wallet_split_matches_plain_joins(spark):
+    """Forcing the shuffled path (no whole-dimension broadcast) with and without the hot-wallet split."""
+    from collections import Counter
+
+    from farthing.plans.dimensions import resolve_keys
+    from farthing.plans.fact import SPINE_COLUMNS
+
+    td = [txn(f"h{i}", "TOP_UP", walletdetailsid="W1") for i in range(30)]
+    td += [txn("c1", "TOP_UP", walletdetailsid="W2"), txn("c2", "TOP_UP", walletdetailsid=None),
+           txn("c3", "TOP_UP", walletdetailsid="W9")]
+    wallets = [("WK1", "W1", "0100", "P1", "N1", True), ("WK2", "W2", "0200", "P1", "N1", True)]
+    employees = [("E1", "0100", START, END, True), ("E2", "0200", START, END, True)]
+    src = sources(spark, transactions_dimension=td, wallets_dimension=wallets, employees_dimension=employees,
+                  profiles_dimension=[("PK1", "P1", "N1", True)])
+    spine = src.transactions_dimension.select(*SPINE_COLUMNS)
+    split = resolve_keys(spine, src, hot_share=0.2, broadcast_rows=0)
+    plain = resolve_keys(spine, src, hot_share=None, broadcast_rows=0)
+    assert Counter(map(tuple, split.collect())) == Counter(map(tuple, plain.collect()))
+    assert "Union" in split._jdf.queryExecution().optimizedPlan().toString()

@@ -50,3 +50,14 @@ def test_json_member_and_surrogate_key(spark):
     import hashlib
     expected = hashlib.md5("run-1-T1--R1".encode()).hexdigest()
     assert keys.select(surrogate_key("a", "b", "c", salt="run-1")).collect()[0][0] == expected
+
+
+def test_bad_fee_text_fails_without_ansi_mode(spark):
+    # Deliberately malformed fee text, made up for this test.
+    bad = spark.createDataFrame([("12 EGP",)], "t string")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(Exception, match="not a number"):
+            bad.select(num("t")).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")

@@ -112,17 +112,23 @@ def _parent_key_counts(fks: Sequence[ForeignKey], parents: Mapping[str, DataFram
                        values: DataFrame) -> DataFrame:
     """``(column_name, value, parent_rows)`` for the parent keys that the checked rows use.
 
-    Each parent is first semi-joined to the distinct values of its column in
-    the checked rows, so a small batch only aggregates the parent rows it
-    refers to instead of the parent's whole key set.
+    Each distinct parent key (a date key serves three role columns) is
+    aggregated once and its counts are fanned out to the columns that
+    reference it. Before counting, the parent is semi-joined to the distinct
+    values of those columns in the checked rows, so a small batch only
+    aggregates the parent rows it refers to.
     """
-    parts = []
+    by_parent: dict[tuple[str, str], list[str]] = {}
     for fk in fks:
-        used = values.where((F.col("column_name") == F.lit(fk.column)) & F.col("value").isNotNull()).select("value")
-        keys = parents[fk.parent].select(F.col(fk.parent_column).cast("string").alias("value"))
-        parts.append(keys.join(used, "value", "left_semi")
-                     .groupBy("value").agg(F.count(F.lit(1)).alias("parent_rows"))
-                     .select(F.lit(fk.column).alias("column_name"), "value", "parent_rows"))
+        by_parent.setdefault((fk.parent, fk.parent_column), []).append(fk.column)
+    parts = []
+    for (parent, parent_column), columns in by_parent.items():
+        used = (values.where(F.col("column_name").isin(*columns) & F.col("value").isNotNull())
+                .select("value").distinct())
+        keys = parents[parent].select(F.col(parent_column).cast("string").alias("value"))
+        counts = keys.join(used, "value", "left_semi").groupBy("value").agg(F.count(F.lit(1)).alias("parent_rows"))
+        parts.append(counts.select(F.explode(F.array(*[F.lit(c) for c in columns])).alias("column_name"),
+                                   "value", "parent_rows"))
     return reduce(DataFrame.unionByName, parts)
 
 

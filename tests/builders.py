@@ -36,8 +36,6 @@ SCHEMAS = {
     "time_dimension": "time_id bigint, full_time string",
 }
 
-TXN_FIELDS = [f.split(" ")[0] for f in SCHEMAS["transactions_dimension"].split(", ")]
-
 CREATED = datetime(2024, 1, 10, 13, 14, 59, 900000)
 
 

@@ -43,3 +43,17 @@ def test_spine_reads_only_the_columns_it_needs(fact_plan):
     spine_scans = [line for line in fact_plan.splitlines()
                    if line.startswith("ReadSchema") and "walletdetailsid" in line and "narration" not in line]
     assert spine_scans, "the key joins should read a narrow projection of the transactions"
+
+
+def test_incremental_batch_prunes_ledger_input(spark, smallest):
+    from datetime import datetime as dt
+
+    from farthing.operators.loading import newer_than
+
+    src = read_payment_sources(spark, smallest)
+    td = src.transactions_dimension
+    batch_rows = newer_than(td, dt(2024, 7, 1, 3))
+    sharing = td.join(batch_rows.select("txndetailsid").distinct(), "txndetailsid", "left_semi")
+    text = plan(build_fact(src, NOW, spine_rows=batch_rows, ledger_src=src.replace(transactions_dimension=sharing)))
+    assert "LeftSemi" in text
+    assert "GreaterThan(loaddate,2024-07-01T03:00)" in text.replace(" ", "") or "loaddate > 2024-07-01 03:00:00" in text

@@ -133,3 +133,8 @@ def type_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
 def current_version_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Dimension natural keys with more than one current version."""
     return reports.current_version_conflicts(read_payment_sources(spark, source_dir))
+
+
+def late_rows_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transactions loaded more than a day after their last modification, which the watermark picks up late."""
+    return reports.late_rows(read_payment_sources(spark, source_dir).transactions_dimension)

@@ -134,3 +134,20 @@ def ledger_rule_summary(cost: DataFrame, revenue: DataFrame) -> DataFrame:
         F.round(F.sum(F.col("before_vat").cast("decimal(28,8)")), 2).cast(MONEY).alias("total_before_vat"),
         F.round(F.sum(F.col("after_vat").cast("decimal(28,8)")), 2).cast(MONEY).alias("total_after_vat"),
     )
+
+
+LATE_AFTER_HOURS = 24
+
+
+def late_rows(td: DataFrame, hours: int = LATE_AFTER_HOURS) -> DataFrame:
+    """Transactions with rows loaded more than ``hours`` after they were last modified.
+
+    Per transaction id: ``late_rows`` (its rows over the limit) and
+    ``max_delay_hours`` (the longest of those delays). Delays are exact to the
+    microsecond; rows without a load time are not late.
+    """
+    delay = F.expr("timestampdiff(MICROSECOND, transaction_modifiedat_local, loaddate)")
+    late = td.select("id", delay.alias("delay")).where(F.col("delay") > F.lit(hours * 3_600_000_000))
+    return late.groupBy(F.col("id").alias("txn_key")).agg(
+        F.count(F.lit(1)).alias("late_rows"),
+        (F.max("delay") / F.lit(3_600_000_000.0)).alias("max_delay_hours"))

@@ -72,6 +72,7 @@ JOBS = {
     "fanout_txn_keys": fact.fanout_txn_keys,
     "unresolved_keys_report": fact.unresolved_keys_report,
     "shared_detail_ids": fact.shared_detail_ids,
+    "late_rows_report": fact.late_rows_report,
     "type_coverage": fact.type_coverage,
     "current_version_conflicts": fact.current_version_conflicts,
 }

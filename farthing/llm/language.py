@@ -2,7 +2,7 @@
 
 A word that the training texts contain scores its log frequency in each
 language. An unseen word scores the mean log frequency of its longest character
-n-grams that are known, trying five letters first and single letters last. A
+n-grams that are known, trying four letters first and single letters last. A
 text gets the language with the highest sum over all its words.
 """
 
@@ -23,11 +23,11 @@ from farthing.llm.memo import Memo
 #: Result for texts that have no letter or when no language is known.
 UNKNOWN = "und"
 #: Labelled documents per language that a model is fitted on, about (languages with fewer give all they have).
-SAMPLE_DOCUMENTS = 1000
+SAMPLE_DOCUMENTS = 500
 #: Most frequent words, and n-grams of each length, that a model keeps per language.
 MODEL_WORDS, MODEL_GRAMS = 10_000, 4_000
 #: Lengths of character n-grams, in the order in which they are tried. ``^`` and ``$`` mark a word's ends.
-GRAM_LENGTHS = (5, 4, 3, 2, 1)
+GRAM_LENGTHS = (4, 3, 2, 1)
 #: Distinct words whose scores a task remembers.
 KNOWN_WORDS = 200_000
 
@@ -67,9 +67,12 @@ def fit_language_model(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUM
     words = (sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))).alias("term"))
              .groupBy("lang", "term").agg(F.count("*").alias("n")))
     marked = F.concat(F.lit("^"), "term", F.lit("$"))
-    starts = [F.when(F.length(marked) >= n, F.transform(F.sequence(F.lit(1), F.length(marked) - (n - 1)),
-                                                      lambda i, n=n: marked.substr(i, F.lit(n)))) for n in GRAM_LENGTHS]
-    grams = (words.select("lang", "n", F.explode(F.concat(*[F.coalesce(s, F.array().cast("array<string>")) for s in starts])).alias("term"))
+
+    def of_length(n: int) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length(marked) - (n - 1), F.lit(1)))
+        return F.transform(starts, lambda i: marked.substr(i, F.lit(n)))
+
+    grams = (words.select("lang", "n", F.explode(F.concat(*map(of_length, GRAM_LENGTHS))).alias("term"))
              .groupBy("lang", "term").agg(F.sum("n").alias("n")).withColumn("size", F.length("term")))
     terms = words.withColumn("size", F.lit(0)).unionByName(grams)
     frequent = Window.partitionBy("lang", "size").orderBy(F.desc("n"), "term")

@@ -77,6 +77,15 @@ def digest(text: Column) -> Column:
     return F.coalesce(F.sha2(canonical(text), 256), F.lit(""))
 
 
+#: The start of a text, as far as needed to tell that it can't be a known one: up to three letters, or a copyright sign.
+_HEAD = r"^[^\p{L}\p{N}(©]*(\([cC]\)|©|\(?[^\p{L}\p{N}(©]*[\p{L}\p{N}]{1,3})"
+
+
+def head(text: Column) -> Column:
+    """The first letters of a text's first word. No spelling in ``SPELLINGS`` changes them."""
+    return F.regexp_replace(F.lower(F.regexp_extract(text, _HEAD, 1)), r"[^\p{L}\p{N}©]", "")
+
+
 def licence_texts() -> dict[str, str]:
     """The full licence texts that come with the library, by SPDX identifier."""
     return {f.name.removesuffix(".txt"): f.read_text("utf-8") for f in files("farthing.llm").joinpath("texts").iterdir()
@@ -87,20 +96,28 @@ def known_digests(spark: SparkSession, texts: Mapping[str, str] | None = None) -
     """Digests of the known texts, given as ``text: licence`` (default: the library's licences and notices)."""
     known = texts or {**{text: name for name, text in licence_texts().items()}, **NOTICES}
     rows = spark.createDataFrame([(name, text) for text, name in known.items()], "licence string, known string")
-    return rows.where(canonical(F.col("known")) != "").select("licence", digest(F.col("known")).alias("digest")).distinct()
+    return rows.where(canonical(F.col("known")) != "").select(
+        "licence", digest(F.col("known")).alias("digest"), head(canonical(F.col("known"))).alias("head")).distinct()
+
+
+def may_be_known(text: Column, known: DataFrame) -> Column:
+    """Whether a text starts like a known one, or with a copyright line, which may stand before any of them."""
+    heads = {r["head"] for r in known.select("head").distinct().collect()}
+    return head(text).isin(sorted(heads | {"c", "©", "cop", "all"}))
 
 
 def find_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
     """The known licence texts in ``docs`` (doc_id, text).
 
     One row per find: doc_id, licence, and line, the number of the line from 1
-    on, or 0 if the whole text is the licence. ``known`` (licence, digest) holds
-    one row per known text, a fixed and small table. A NULL or empty text has no finds.
+    on, or 0 if the whole text is the licence. ``known`` (see ``known_digests``)
+    holds one row per known text, a fixed and small table. Only parts that start
+    like one of them are normalised, which passes over no match. A NULL or empty text has no finds.
     """
     lines = F.split("text", "\n")
     units = F.when(F.size(lines) > 1, F.concat(F.array("text"), lines)).otherwise(F.array("text"))
     parts = docs.select("doc_id", F.posexplode(units).alias("line", "_part"))
-    return (parts.select("doc_id", "line", digest(F.col("_part")).alias("digest"))
+    return (parts.where(may_be_known(F.col("_part"), known)).select("doc_id", "line", digest(F.col("_part")).alias("digest"))
             .join(F.broadcast(known), "digest").select("doc_id", "licence", "line"))
 
 

@@ -31,7 +31,7 @@ BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 #: Characters of a text that are read at a time.
 BLOCK_CHARS = 1 << 18
 #: Pieces of text whose ids a task remembers.
-KNOWN_PIECES = 400_000
+KNOWN_PIECES = 150_000
 
 _PLAIN_PIECES = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
 _OTHER_SPACE = re.compile(r"[^\S \n]")

@@ -41,9 +41,9 @@ class MergeTransducer:
         self.lookahead = max(map(len, self.vocabulary), default=1)
         self.endings = {token[i:] for token in self.vocabulary for i in range(len(token))}
         self.token = {t: t for t in self.vocabulary}  # one string object per token, so its hash is computed once
-        self.border = Memo(lambda pair: self._holds(*pair), 1_000_000)
-        self.spines = Memo(self._spines, 200_000)
-        self.last = Memo(self._last, 500_000)
+        self.border = Memo(lambda pair: self._holds(*pair), 300_000)
+        self.spines = Memo(self._spines, 50_000)
+        self.last = Memo(self._last, 200_000)
 
     def _spines(self, token: str) -> tuple[list[tuple[str, float]], list[tuple[str, float]]]:
         """The symbols that stand at the token's left and right border while it is being merged.

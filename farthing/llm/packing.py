@@ -35,10 +35,12 @@ SEQUENCE_LENGTH = 2048
 #: Documents in a packing group, on average.
 GROUP_DOCUMENTS = 2000
 #: Words whose ids a task remembers.
-KNOWN_CHUNKS = 500_000
+KNOWN_WORDS = 200_000
 
-#: Control characters that Python's ``split`` takes for white space and the vocabulary does not.
-_SEPARATORS = re.compile("[\x1c-\x1f]")
+#: Symbols and digits, which are words of their own in texts without characters from ``_UNUSUAL``.
+_SYMBOLS = re.compile(r"\d|(?:[^\w\s]|_)+")
+#: Apostrophes (contractions), control characters, fractions and superscripts, and all beyond the Latin letters.
+_UNUSUAL = re.compile("['\x1c-\x1f\xb2\xb3\xb9\xbc-\xbe]|[^\x00-\u024f]")
 
 
 class WordCoder:
@@ -67,25 +69,20 @@ class WordCoder:
         self.split = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special_split = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
-        self.chunks = Memo(self._chunk, KNOWN_CHUNKS)
-
-    def _chunk(self, chunk: str) -> bytes:
-        """The ids of a text without white space."""
-        if chunk.isascii() and chunk.isalpha():
-            return array("I", self.merges.encode_ordinary(chunk.lower() + " ")).tobytes()
-        ids: list[int] = []
-        for i, part in enumerate(self.special_split.split(chunk)):
-            if i % 2:
-                ids.append(self.special[part])
-            else:
-                plain = "".join(c.lower() for c in unicodedata.normalize("NFC", part))
-                ids += self.merges.encode_ordinary("".join(w + " " for w in self.split.findall(plain)))
-        return array("I", ids).tobytes()
+        self.known = Memo(lambda word: array("I", self.merges.encode_ordinary(word + " ")).tobytes(), KNOWN_WORDS)
+
+    def words(self, text: str) -> list[str]:
+        """The vocabulary's words in a text: letters, single digits and runs of other symbols, in lower case."""
+        if _UNUSUAL.search(text):
+            text = "".join(c.lower() for c in unicodedata.normalize("NFC", text))
+            return self.split.findall(text)
+        return _SYMBOLS.sub(r" \g<0> ", text.lower()).split()
 
     def encode(self, text: str) -> bytes:
-        """The ids of ``text`` as little-endian 32-bit integers. No token spans white space."""
-        chunks = regex.split(r"\s+", text) if _SEPARATORS.search(text) else text.split()
-        return b"".join(map(self.chunks.__getitem__, filter(None, chunks)))
+        """The ids of ``text`` as little-endian 32-bit integers."""
+        parts = self.special_split.split(text) if "<|" in text else [text]
+        return b"".join(array("I", [self.special[part]]).tobytes() if i % 2 else
+                        b"".join(map(self.known.__getitem__, self.words(part))) for i, part in enumerate(parts))
 
 
 @functools.lru_cache(maxsize=2)

@@ -1,7 +1,7 @@
 """Command line: run a load of the payments fact, or any job.
 
     python -m farthing load --sources DIR --target DIR [--full-refresh] [--clock 2025-02-01T00:00:00]
-    python -m farthing job NAME --sources DIR [--output DIR]
+    python -m farthing job NAME --sources DIR [--output DIR] [--clock 2025-02-01T00:00:00]
 
 ``load`` does a full load when the target has no published version (or with
 ``--full-refresh``) and an incremental refresh otherwise, then prints the
@@ -13,6 +13,7 @@ The clock defaults to now (UTC).
 from __future__ import annotations
 
 import argparse
+import inspect
 from datetime import datetime, timezone
 
 from farthing.jobs import fact, functions, operators, pricing
@@ -50,6 +51,7 @@ def main(argv: list[str] | None = None) -> int:
     job.add_argument("name")
     job.add_argument("--sources", required=True)
     job.add_argument("--output", help="write the result here as Parquet instead of showing it")
+    job.add_argument("--clock", help="run clock of jobs that depend on one, as for load")
     args = parser.parse_args(argv)
 
     spark = local_session()
@@ -62,7 +64,9 @@ def main(argv: list[str] | None = None) -> int:
         for row in result.report:
             print(f"{row['check_name']:<12} {row['column_name']:<24} {row['violations']}")
         return 0
-    df = find_job(args.name)(spark, args.sources)
+    run = find_job(args.name)
+    timed = {"now": parse_clock(args.clock)} if "now" in inspect.signature(run).parameters else {}
+    df = run(spark, args.sources, **timed)
     if args.output:
         df.write.mode("errorifexists").parquet(args.output)
         print(f"wrote {args.output}")

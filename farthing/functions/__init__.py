@@ -2,7 +2,6 @@
 
 from farthing.functions.clock import (
     as_utc,
-    load_stamp_value,
     load_timestamp,
     minute_text,
     time_text,
@@ -20,7 +19,6 @@ __all__ = [
     "exact",
     "joined_text",
     "json_member_text",
-    "load_stamp_value",
     "load_timestamp",
     "minute_text",
     "num",

@@ -41,19 +41,14 @@ def load_timestamp(now: datetime, offset_hours: int = 3) -> Column:
     return wall_literal(as_utc(now) + timedelta(hours=offset_hours))
 
 
-def load_stamp_value(now: datetime, offset_hours: int = 3) -> datetime:
-    """The load stamp of a run as a naive Python datetime."""
-    return (as_utc(now) + timedelta(hours=offset_hours)).replace(tzinfo=None)
-
-
 def minute_text(c: Column | str) -> Column:
     """24-hour ``HH:MM:00`` text: seconds and fractions dropped."""
-    return F.date_format(_col(c), "HH:mm:00")
+    return F.concat(F.substring(time_text(c), 1, 6), F.lit("00"))
 
 
 def time_text(c: Column | str) -> Column:
-    """24-hour ``HH:MM:SS`` text, fractions dropped."""
-    return F.date_format(_col(c), "HH:mm:ss")
+    """24-hour ``HH:MM:SS`` text, fractions dropped; the session's time zone plays no part."""
+    return F.substring(_col(c).cast("timestamp_ntz").cast("string"), 12, 8)
 
 
 def utc_instant(c: Column | str) -> Column:

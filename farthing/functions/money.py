@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 # (so binary noise just below a half cent, as in 2.675 = 2.67499999..., does
 # not decide the result), then to cents, halves away from zero.
 EXACT_DECIMAL = "decimal(28,8)"
+DECIMAL_NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
 CENTS_IN_RULE = "decimal(10,2)"
 CENTS_IN_FACT = "decimal(18,2)"
 
@@ -30,9 +31,10 @@ def num(c: Column | str) -> Column:
     widened; NULL stays NULL.
     """
     value = _col(c)
-    parsed = value.cast("double")
-    bad = value.isNotNull() & parsed.isNull()
-    return F.when(bad, F.raise_error(F.concat(F.lit("not a number: "), value.cast("string")))).otherwise(parsed)
+    text = value.cast("string")
+    # a cast alone would take Java's spellings too, such as 12d or NaN
+    good = value.isNull() | text.rlike(DECIMAL_NUMBER)
+    return F.when(good, value.cast("double")).otherwise(F.raise_error(F.concat(F.lit("not a number: "), text)).cast("double"))
 
 
 def zero_if_null(c: Column | str) -> Column:

@@ -14,9 +14,12 @@ def json_member_text(c: Column | str, member: str) -> Column:
     """Top-level JSON member as text; NULL for NULL or invalid JSON or a missing member.
 
     The member name is matched exactly (``clientid`` is not ``clientId``); a
-    number gives its digits and a string its content.
+    number gives its digits and a string its content. Text behind the value, or
+    quotes other than ``"``, make the JSON invalid.
     """
-    return F.get_json_object(_col(c), f"$.{member}")
+    text = _col(c)
+    single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.when(single & F.try_parse_json(text).isNotNull(), F.get_json_object(text, f"$.{member}"))
 
 
 def joined_text(*parts: Column | str, sep: str = "-") -> Column:

@@ -1,8 +1,7 @@
 """Runnable jobs: each takes ``(spark, source_dir)`` and returns a DataFrame.
 
 ``source_dir`` is a folder holding one ``<table>.parquet`` per source. The
-jobs fix the clock and any parameters a run needs; the library functions they
-call take those as arguments.
+jobs that depend on the run's clock take it as ``now``.
 
 ``functions``: column expressions applied to the sources; ``operators``:
 filters, lookups, unions and watermark selection; ``pricing``: the pricing
@@ -11,5 +10,5 @@ rules and ledgers; ``fact``: the fact, its keys, checks, loads and reports.
 
 from datetime import datetime, timezone
 
-# Clock of a fact build run by a job (UTC).
+# Clock (UTC) of jobs that are called without one: results then depend on the sources alone.
 FACT_CLOCK = datetime(2025, 2, 1, 0, 0, 0, tzinfo=timezone.utc)

@@ -23,86 +23,86 @@ def _rule(name: str, spark: SparkSession, source_dir: str, now: datetime) -> Dat
     return apply_rule(RULES_BY_NAME[name], read_payment_sources(spark, source_dir), now)
 
 
-def cost_network_interchange(spark: SparkSession, source_dir: str) -> DataFrame:
+def cost_network_interchange(spark: SparkSession, source_dir: str, now: datetime = FACT_CLOCK) -> DataFrame:
     """Cost of network receipts and ATM use: tariff, plus interchange on debits."""
-    return _rule("cost_network_interchange", spark, source_dir, FACT_CLOCK)
+    return _rule("cost_network_interchange", spark, source_dir, now)
 
 
-def cost_bill_topup(spark: SparkSession, source_dir: str) -> DataFrame:
+def cost_bill_topup(spark: SparkSession, source_dir: str, now: datetime = FACT_CLOCK) -> DataFrame:
     """Cost of bill payments and top-ups: half the service fee when off-us."""
-    return _rule("cost_bill_topup", spark, source_dir, FACT_CLOCK)
+    return _rule("cost_bill_topup", spark, source_dir, now)
 
 
-def cost_bank_payment(spark: SparkSession, source_dir: str) -> DataFrame:
+def cost_bank_payment(spark: SparkSession, source_dir: str, now: datetime = FACT_CLOCK) -> DataFrame:
     """Cost of bank payments: line core fees plus header discount, with the valid processing price."""
-    return _rule("cost_bank_payment", spark, source_dir, FACT_CLOCK)
+    return _rule("cost_bank_payment", spark, source_dir, now)
 
 
-def cost_sme_deposit(spark: SparkSession, source_dir: str) -> DataFrame:
+def cost_sme_deposit(spark: SparkSession, source_dir: str, now: datetime = FACT_CLOCK) -> DataFrame:
     """Cost of SME deposits: tariff plus the disbursement's fee discounts."""
-    return _rule("cost_sme_deposit", spark, source_dir, FACT_CLOCK)
+    return _rule("cost_sme_deposit", spark, source_dir, now)
 
 
-def revenue_bank_payment(spark: SparkSession, source_dir: str) -> DataFrame:
+def revenue_bank_payment(spark: SparkSession, source_dir: str, now: datetime = FACT_CLOCK) -> DataFrame:
     """Revenue of non-reversed bank payments: header fees with header VAT, and line bank fees."""
-    return _rule("revenue_bank_payment", spark, source_dir, FACT_CLOCK)
+    return _rule("revenue_bank_payment", spark, source_dir, now)
 
 
-def revenue_sme_deposit(spark: SparkSession, source_dir: str) -> DataFrame:
+def revenue_sme_deposit(spark: SparkSession, source_dir: str, now: datetime = FACT_CLOCK) -> DataFrame:
     """Revenue of SME deposits: disbursement fees with their VAT multipliers added."""
-    return _rule("revenue_sme_deposit", spark, source_dir, FACT_CLOCK)
+    return _rule("revenue_sme_deposit", spark, source_dir, now)
 
 
-def revenue_sme_payroll(spark: SparkSession, source_dir: str) -> DataFrame:
+def revenue_sme_payroll(spark: SparkSession, source_dir: str, now: datetime = FACT_CLOCK) -> DataFrame:
     """Revenue of SME payroll deposits: as SME deposits, fee breakdown keeping NULLs."""
-    return _rule("revenue_sme_payroll", spark, source_dir, FACT_CLOCK)
+    return _rule("revenue_sme_payroll", spark, source_dir, now)
 
 
-def revenue_subscription(spark: SparkSession, source_dir: str) -> DataFrame:
+def revenue_subscription(spark: SparkSession, source_dir: str, now: datetime = FACT_CLOCK) -> DataFrame:
     """Revenue of non-reversed SME subscription payments: the amount."""
-    return _rule("revenue_subscription", spark, source_dir, FACT_CLOCK)
+    return _rule("revenue_subscription", spark, source_dir, now)
 
 
-def revenue_p2p_interchange(spark: SparkSession, source_dir: str) -> DataFrame:
+def revenue_p2p_interchange(spark: SparkSession, source_dir: str, now: datetime = FACT_CLOCK) -> DataFrame:
     """Revenue of outgoing peer transfers: interchange on off-us credits."""
-    return _rule("revenue_p2p_interchange", spark, source_dir, FACT_CLOCK)
+    return _rule("revenue_p2p_interchange", spark, source_dir, now)
 
 
-def revenue_atm(spark: SparkSession, source_dir: str) -> DataFrame:
+def revenue_atm(spark: SparkSession, source_dir: str, now: datetime = FACT_CLOCK) -> DataFrame:
     """Revenue of ATM use and reversals: interchange plus service fee on credits with fees."""
-    return _rule("revenue_atm", spark, source_dir, FACT_CLOCK)
+    return _rule("revenue_atm", spark, source_dir, now)
 
 
-def revenue_bill_topup(spark: SparkSession, source_dir: str) -> DataFrame:
+def revenue_bill_topup(spark: SparkSession, source_dir: str, now: datetime = FACT_CLOCK) -> DataFrame:
     """Revenue of bill payments and top-ups: the service fee."""
-    return _rule("revenue_bill_topup", spark, source_dir, FACT_CLOCK)
+    return _rule("revenue_bill_topup", spark, source_dir, now)
 
 
-def revenue_card_fees(spark: SparkSession, source_dir: str) -> DataFrame:
+def revenue_card_fees(spark: SparkSession, source_dir: str, now: datetime = FACT_CLOCK) -> DataFrame:
     """Revenue of virtual card fees: the amount."""
-    return _rule("revenue_card_fees", spark, source_dir, FACT_CLOCK)
+    return _rule("revenue_card_fees", spark, source_dir, now)
 
 
-def revenue_advance_redeem(spark: SparkSession, source_dir: str) -> DataFrame:
+def revenue_advance_redeem(spark: SparkSession, source_dir: str, now: datetime = FACT_CLOCK) -> DataFrame:
     """Revenue of SME in-advance deposit redemptions: the service fee when it applies."""
-    return _rule("revenue_advance_redeem", spark, source_dir, FACT_CLOCK)
+    return _rule("revenue_advance_redeem", spark, source_dir, now)
 
 
-def cost_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
+def cost_ledger(spark: SparkSession, source_dir: str, now: datetime = FACT_CLOCK) -> DataFrame:
     """The cost ledger: distinct union of the four cost rules."""
-    return build_cost_ledger(read_payment_sources(spark, source_dir), FACT_CLOCK)
+    return build_cost_ledger(read_payment_sources(spark, source_dir), now)
 
 
-def revenue_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
+def revenue_ledger(spark: SparkSession, source_dir: str, now: datetime = FACT_CLOCK) -> DataFrame:
     """The revenue ledger: distinct union of the nine revenue rules."""
-    return build_revenue_ledger(read_payment_sources(spark, source_dir), FACT_CLOCK)
+    return build_revenue_ledger(read_payment_sources(spark, source_dir), now)
 
 
-def join_ledgers(spark: SparkSession, source_dir: str) -> DataFrame:
+def join_ledgers(spark: SparkSession, source_dir: str, now: datetime = FACT_CLOCK) -> DataFrame:
     """Every transaction with every cost and revenue ledger row of its detail id (unrounded totals)."""
     src = read_payment_sources(spark, source_dir)
-    cost = build_cost_ledger(src, FACT_CLOCK).select("txndetailsid", *COST_TOTALS)
-    revenue = build_revenue_ledger(src, FACT_CLOCK).select("txndetailsid", *REVENUE_TOTALS)
+    cost = build_cost_ledger(src, now).select("txndetailsid", *COST_TOTALS)
+    revenue = build_revenue_ledger(src, now).select("txndetailsid", *REVENUE_TOTALS)
     rows = src.transactions_dimension.select("id", "txndetailsid")
     return rows.join(cost, "txndetailsid", "left").join(revenue, "txndetailsid", "left").select(
         "id", "txndetailsid", *COST_TOTALS, *REVENUE_TOTALS)
@@ -114,11 +114,11 @@ def _weighted_term(revenue: str, cost: str) -> F.Column:
     return term * rows.cast(MULTIPLICITY_TYPE)
 
 
-def agg_profit(spark: SparkSession, source_dir: str) -> DataFrame:
+def agg_profit(spark: SparkSession, source_dir: str, now: datetime = FACT_CLOCK) -> DataFrame:
     """Ledger rows collapsed to transaction, amount and totals, with summed unrounded profit."""
     src = read_payment_sources(spark, source_dir)
-    cost = ledger_totals(build_cost_ledger(src, FACT_CLOCK), COST_TOTALS, "cost_rows")
-    revenue = ledger_totals(build_revenue_ledger(src, FACT_CLOCK), REVENUE_TOTALS, "revenue_rows")
+    cost = ledger_totals(build_cost_ledger(src, now), COST_TOTALS, "cost_rows")
+    revenue = ledger_totals(build_revenue_ledger(src, now), REVENUE_TOTALS, "revenue_rows")
     rows = src.transactions_dimension.select(F.col("id").alias("txn_key"), F.col("txn_amount").alias("amount"),
                                              "txndetailsid")
     joined = rows.join(cost, "txndetailsid", "left").join(revenue, "txndetailsid", "left")
@@ -130,12 +130,12 @@ def agg_profit(spark: SparkSession, source_dir: str) -> DataFrame:
     return joined.groupBy(*keys).agg(F.sum(term * rows.cast("double")).alias("profit"))
 
 
-def bill_topup_daily_profit(spark: SparkSession, source_dir: str) -> DataFrame:
+def bill_topup_daily_profit(spark: SparkSession, source_dir: str, now: datetime = FACT_CLOCK) -> DataFrame:
     """Profit on each bill payment and top-up, with the day it was created."""
     src = read_payment_sources(spark, source_dir)
-    cost = ledger_totals(apply_rule(RULES_BY_NAME["cost_bill_topup"], src, FACT_CLOCK),
+    cost = ledger_totals(apply_rule(RULES_BY_NAME["cost_bill_topup"], src, now),
                          ["total_cost_before_vat"], "cost_rows")
-    revenue = ledger_totals(apply_rule(RULES_BY_NAME["revenue_bill_topup"], src, FACT_CLOCK),
+    revenue = ledger_totals(apply_rule(RULES_BY_NAME["revenue_bill_topup"], src, now),
                             ["total_revenue_before_vat"], "revenue_rows")
     rows = (src.transactions_dimension.where(of_types(typed("BILL_PAYMENT", "TOP_UP")))
             .select(F.col("id").alias("txn_key"), F.col("txn_amount").alias("amount"), "txndetailsid",
@@ -152,7 +152,7 @@ def bill_topup_daily_profit(spark: SparkSession, source_dir: str) -> DataFrame:
         F.round(F.col("profit"), 2).cast("decimal(18,2)").alias("total_profit"))
 
 
-def ledger_rule_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+def ledger_rule_summary(spark: SparkSession, source_dir: str, now: datetime = FACT_CLOCK) -> DataFrame:
     """Per ledger and pricing rule: rows, transactions and summed totals, for reconciling the rules."""
     src = read_payment_sources(spark, source_dir)
-    return reports.ledger_rule_summary(build_cost_ledger(src, FACT_CLOCK), build_revenue_ledger(src, FACT_CLOCK))
+    return reports.ledger_rule_summary(build_cost_ledger(src, now), build_revenue_ledger(src, now))

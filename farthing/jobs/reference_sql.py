@@ -2,32 +2,20 @@
 
 Each ``<job>.sql`` file beside the jobs states in plain SQL (DuckDB dialect,
 over views named like the source tables) what the job of that name returns.
-A file may include another one with a ``{{name}}`` marker (the ledgers
-include their rules, the fact reports include the fact's definition in
-``fact_rows.sql``); markers are replaced by the named file's text.
 """
 
 from __future__ import annotations
 
-import re
 from pathlib import Path
 
 SQL_DIR = Path(__file__).resolve().parent
-_MARKER = re.compile(r"\{\{([a-z0-9_]+)\}\}")
 
 
-def _text(name: str) -> str:
+def reference_sql(name: str) -> str:
+    """The SQL of the job ``name``."""
     return (SQL_DIR / f"{name}.sql").read_text().strip().rstrip(";").strip()
 
 
-def reference_sql(name: str, _depth: int = 0) -> str:
-    """The complete SQL of ``name`` with every include expanded."""
-    if _depth > 8:
-        raise RecursionError(f"include depth exceeded at {name!r}")
-    return _MARKER.sub(lambda m: reference_sql(m.group(1), _depth + 1), _text(name))
-
-
 def available() -> list[str]:
-    """Jobs that have reference SQL (include-only fragments excluded)."""
-    fragments = {"fact_rows", "fact_key_rows", "key_checks"}
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem not in fragments)
+    """Jobs that have reference SQL."""
+    return sorted(p.stem for p in SQL_DIR.glob("*.sql"))

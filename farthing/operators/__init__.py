@@ -13,14 +13,13 @@ from farthing.operators.contracts import (
     schema_change_frame,
     schema_changes,
 )
-from farthing.operators.ledger import Measure, attach_measures, to_grain, union_distinct, with_measures
+from farthing.operators.ledger import Measure, union_distinct, with_measures
 from farthing.operators.loading import (
     high_watermark,
     high_watermark_value,
     newer_than,
     upsert,
     upsert_table,
-    write_full,
 )
 from farthing.operators.lookups import (
     date_keys,
@@ -37,7 +36,6 @@ __all__ = [
     "ForeignKey",
     "Measure",
     "assert_same_schema",
-    "attach_measures",
     "cardinality_violations",
     "conform",
     "contract_report",
@@ -56,7 +54,6 @@ __all__ = [
     "schema_change_frame",
     "schema_changes",
     "time_keys",
-    "to_grain",
     "union_distinct",
     "upsert",
     "upsert_table",

@@ -207,12 +207,6 @@ def contract_report(df: DataFrame, not_null: Sequence[str], primary_key: Sequenc
         "check_name", "column_name", F.coalesce(F.col("violations"), F.lit(0).cast("long")).alias("violations"))
 
 
-def total_violations(report: DataFrame) -> int:
-    """Sum of a contract report's violations (one small job)."""
-    row = report.agg(F.coalesce(F.sum("violations"), F.lit(0)).alias("n")).collect()[0]
-    return int(row["n"])
-
-
 def copy_differences(left: DataFrame, right: DataFrame, columns: Sequence[str],
                      left_name: str = "left_copies", right_name: str = "right_copies") -> DataFrame:
     """Distinct rows over ``columns`` whose number of copies differs between two tables.

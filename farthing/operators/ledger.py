@@ -45,20 +45,3 @@ def union_distinct(*dfs: DataFrame) -> DataFrame:
     if not dfs:
         raise ValueError("union_distinct needs at least one input")
     return reduce(DataFrame.union, dfs).distinct()
-
-
-def attach_measures(spine: DataFrame, key: str, *ledgers: DataFrame) -> DataFrame:
-    """Left-join each ledger to the spine on ``key``; no match gives NULLs.
-
-    Consecutive joins on one key share one partitioning, so the spine is
-    shuffled once for all of them.
-    """
-    out = spine
-    for ledger in ledgers:
-        out = out.join(ledger, key, "left")
-    return out
-
-
-def to_grain(df: DataFrame, keys: Sequence[str], sums: Mapping[str, Column]) -> DataFrame:
-    """Group by ``keys`` (NULLs group together) and sum each expression."""
-    return df.groupBy(*keys).agg(*[F.sum(expr).alias(name) for name, expr in sums.items()])

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farthing.functions.clock import wall_floor, wall_literal
+from farthing.operators.contracts import assert_same_schema
 from farthing.sources import snapshots
 
 EMPTY_WATERMARK = "1900-01-01 00:00:00"
@@ -66,13 +67,6 @@ def _stage_check_publish(spark: SparkSession, root: str, result: DataFrame, sche
     return snapshots.publish(spark, root, staged)
 
 
-def write_full(df: DataFrame, root: str, checks: list[Check] | None = None,
-               before_publish: Callable[[str], None] | None = None,
-               partition_by: list[str] | None = None) -> str:
-    """First load or full refresh: the table becomes exactly ``df``, whatever it held before."""
-    return _stage_check_publish(df.sparkSession, root, df, df.schema, checks or [], before_publish, partition_by)
-
-
 def upsert_table(spark: SparkSession, root: str, batch: DataFrame, key: str,
                  checks: list[Check] | None = None, before_publish: Callable[[str], None] | None = None,
                  partition_by: list[str] | None = None) -> str:
@@ -80,9 +74,12 @@ def upsert_table(spark: SparkSession, root: str, batch: DataFrame, key: str,
 
     The merged result is staged in full before anything is published, and the
     current version is read from its own folder while the new one is written
-    to another, so reading and writing never overlap.
+    to another, so reading and writing never overlap. A batch whose columns
+    differ from the table's fails before anything is written.
     """
     schema = batch.schema
-    current = snapshots.read_table(spark, root, schema=schema)
+    current = snapshots.read_table(spark, root)
+    assert_same_schema(schema, current.schema)
+    current = current.select(*schema.fieldNames())
     merged = upsert(current, batch, key)
     return _stage_check_publish(spark, root, merged, schema, checks or [], before_publish, partition_by)

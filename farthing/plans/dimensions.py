@@ -129,7 +129,10 @@ def client_ref() -> F.Column:
 
 
 def with_client(df: DataFrame, src: PaymentSources) -> DataFrame:
-    return lookup_current(df, src.clients_dimension, [(client_ref(), "clientid")], {"client_key": "id"})
+    """Attach the current client. Rows without a client reference get a key of their own that no client has,
+    so that a shuffle spreads them instead of sending all of them to one task."""
+    spread = F.coalesce(client_ref(), F.concat(F.lit("\0"), F.xxhash64(*df.columns).cast("string")))
+    return lookup_current(df, src.clients_dimension, [(spread, "clientid")], {"client_key": "id"})
 
 
 def resolve_keys(spine: DataFrame, src: PaymentSources, hot_share: float | None = HOT_WALLET_SHARE,

@@ -90,8 +90,8 @@ SPINE_COLUMNS = ["id", "txn_amount", "txndetailsid", "walletdetailsid", "clientd
 
 GRAIN = ["txn_key", "amount", *COST_TOTALS, *REVENUE_TOTALS, *DATE_TIME_KEYS, *ENTITY_KEYS]
 
-# Exact profit terms: money below 10^12 at 8 decimals, times a row multiplicity.
-TERM_TYPE = "decimal(20,8)"
+# Exact profit terms: money below 10^16 at 8 decimals, times a row multiplicity.
+TERM_TYPE = "decimal(24,8)"
 MULTIPLICITY_TYPE = "decimal(12,0)"
 
 

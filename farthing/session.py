@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 
@@ -17,9 +18,11 @@ def local_session(app: str = "farthing", cores: int | str = "*", shuffle_partiti
     into NULL) and adaptive execution (runtime broadcast conversion, partition
     coalescing and skew-join splitting for the busy merchant wallet).
     """
+    builder = SparkSession.builder
+    if not SparkConf().contains("spark.master"):  # spark-submit names the master of a cluster
+        builder = builder.master(f"local[{cores}]")
     return (
-        SparkSession.builder.master(f"local[{cores}]")
-        .appName(app)
+        builder.appName(app)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", driver_memory)
@@ -48,6 +51,8 @@ def shared_work_dir(spark: SparkSession) -> str:
     if conf_dir:
         spark.sparkContext.setCheckpointDir(conf_dir)
         return spark.sparkContext.getCheckpointDir().rstrip("/")
+    if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="farthing-work-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir().rstrip("/")

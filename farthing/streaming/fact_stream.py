@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from farthing.operators.contracts import assert_same_schema
+from farthing.operators.loading import upsert
 from farthing.plans.fact import FACT_CONTRACT, build_fact
 from farthing.plans.refresh import check_fact
 from farthing.sources import snapshots
@@ -60,9 +62,9 @@ def upsert_arrivals(src: PaymentSources, target: str, clock: Callable[[], dateti
         written = spark.read.schema(FACT_CONTRACT).parquet(batch_path).select(*FACT_CONTRACT.fieldNames())
         check_fact(src, written)
         if snapshots.table_exists(spark, target):
-            current = snapshots.read_table(spark, target, schema=FACT_CONTRACT)
-            keys = written.select("txn_key").where(F.col("txn_key").isNotNull()).distinct()
-            merged = current.join(keys, "txn_key", "left_anti").unionByName(written)
+            current = snapshots.read_table(spark, target)
+            assert_same_schema(FACT_CONTRACT, current.schema)
+            merged = upsert(current, written, "txn_key")
         else:
             merged = written
         staged = snapshots.stage(merged, target, run)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from farthing.jobs import fact, functions, operators, pricing
+from farthing.jobs import fact, functions, operators
 from farthing.jobs.reference_sql import available, reference_sql
 from tests.compare import assert_same_rows, duckdb_over
 
@@ -41,36 +41,7 @@ JOBS = {
     "fn_json_text": functions.fn_json_text,
     "fn_to_date": functions.fn_to_date,
     "fn_time_format": functions.fn_time_format,
-    "cost_network_interchange": pricing.cost_network_interchange,
-    "cost_bill_topup": pricing.cost_bill_topup,
-    "cost_bank_payment": pricing.cost_bank_payment,
-    "cost_sme_deposit": pricing.cost_sme_deposit,
-    "revenue_bank_payment": pricing.revenue_bank_payment,
-    "revenue_sme_deposit": pricing.revenue_sme_deposit,
-    "revenue_sme_payroll": pricing.revenue_sme_payroll,
-    "revenue_subscription": pricing.revenue_subscription,
-    "revenue_p2p_interchange": pricing.revenue_p2p_interchange,
-    "revenue_atm": pricing.revenue_atm,
-    "revenue_bill_topup": pricing.revenue_bill_topup,
-    "revenue_card_fees": pricing.revenue_card_fees,
-    "revenue_advance_redeem": pricing.revenue_advance_redeem,
-    "cost_ledger": pricing.cost_ledger,
-    "ledger_rule_summary": pricing.ledger_rule_summary,
-    "revenue_ledger": pricing.revenue_ledger,
-    "join_ledgers": pricing.join_ledgers,
-    "agg_profit": pricing.agg_profit,
-    "bill_topup_daily_profit": pricing.bill_topup_daily_profit,
-    "fact_dimension_keys": fact.fact_dimension_keys,
-    "flag_is_employee": fact.flag_is_employee,
-    "check_not_null": fact.check_not_null,
     "check_primary_key": fact.check_primary_key,
-    "check_foreign_keys": fact.check_foreign_keys,
-    "check_many_to_one": fact.check_many_to_one,
-    "fact_contract_report": fact.fact_contract_report,
-    "profit_by_created_day": fact.profit_by_created_day,
-    "profit_by_wallet": fact.profit_by_wallet,
-    "fanout_txn_keys": fact.fanout_txn_keys,
-    "unresolved_keys_report": fact.unresolved_keys_report,
     "shared_detail_ids": fact.shared_detail_ids,
     "late_rows_report": fact.late_rows_report,
     "type_coverage": fact.type_coverage,

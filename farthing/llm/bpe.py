@@ -15,7 +15,7 @@ import json
 import os
 import re
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -166,6 +166,20 @@ def decode(ids: Column, tokenizer: str) -> Column:
     return text(ids)
 
 
+def encode_and_decode(text: Column, tokenizer: str) -> Column:
+    """Struct of ``ids`` and ``decoded``: ``encode`` and ``decode`` in one go, with one set of tables per task."""
+
+    @F.arrow_udf("ids binary, decoded string")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        coder = byte_level_coder(tokenizer)
+        for texts in batches:
+            ids = pa.array((b"".join(coder.encode(t.as_py() or "")) for t in texts), pa.binary())
+            decoded = pa.array(("".join(coder.decode(i.as_py())) for i in ids), pa.string())
+            yield pa.StructArray.from_arrays([ids, decoded], names=["ids", "decoded"])
+
+    return both.asNondeterministic()(text)  # else the optimizer may run it once for each field
+
+
 def token_round_trip(spark: SparkSession, source_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Every document encoded and decoded again: its token count and digests of its ids and decoded text.
 
@@ -174,10 +188,10 @@ def token_round_trip(spark: SparkSession, source_dir: str, tokenizer_path: str |
     """
     tokenizer = read_tokenizer(tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     docs = spark.read.parquet(f"{source_dir}/documents.parquet")
-    coded = docs.select("doc_id", encode(F.col("text"), tokenizer).alias("ids"))
+    coded = docs.select("doc_id", encode_and_decode(F.col("text"), tokenizer).alias("c"))
     return coded.select(
         "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("ids"), tokenizer), 256).alias("decoded_sha256"),
+        (F.octet_length("c.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("c.ids", 256).alias("ids_sha256"),
+        F.sha2("c.decoded", 256).alias("decoded_sha256"),
     )

@@ -108,7 +108,7 @@ def token_pieces(text: Column, tokenizer: str, end_id: int, length: int = SEQUEN
             coded = (coder.encode(t.as_py() or "") + end for t in texts)
             yield pa.array([[c[i:i + size] for i in range(0, len(c), size)] for c in coded], pa.list_(pa.binary()))
 
-    return pieces(text)
+    return pieces.asNondeterministic()(text)  # else Spark runs it twice, to skip texts without pieces first
 
 
 def first_fit_decreasing(lengths: Sequence[int], capacity: int) -> tuple[list[int], list[int]]:

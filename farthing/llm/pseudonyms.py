@@ -35,9 +35,9 @@ FORMATS = re.compile(
     | (?P<iso>(?<![\d-])\d{4}-\d\d-\d\d(?![\d-]))
     | (?P<day>(?<![\d./-])\d\d?(?P<sep>[./-])\d\d?(?P=sep)\d{4}(?![\d/-]))
     | (?P<ssn>(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-]))
-    | (?P<card>(?<!\d)(?:\d{4}([ -])\d{4}\5\d{4}\5\d{4}|\d{4}([ -])\d{6}\6\d{5}|\d{13,19})(?!\d))
+    | (?P<card>(?<!\d)(?:\d{4}(?P<four>[ -])\d{4}(?P=four)\d{4}(?P=four)\d{4}|\d{4}(?P<six>[ -])\d{6}(?P=six)\d{5}|\d{13,19})(?!\d))
     | (?P<phone>(?<![\w+])\+1[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?!\d)|(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d))
-    | (?P<local>(?<![\w(])\(\d{3}\)[ ]?\d{3}[ .-]\d{4}(?!\d)|(?<![\d.-])\d{3}([.-])\d{3}\7\d{4}(?![\d-]))
+    | (?P<local>(?<![\w(])\(\d{3}\)[ ]?\d{3}[ .-]\d{4}(?!\d)|(?<![\d.-])\d{3}(?P<three>[.-])\d{3}(?P=three)\d{4}(?![\d-]))
     """,
     re.VERBOSE | re.ASCII,
 )
@@ -124,8 +124,6 @@ class Pseudonymizer:
     def replace(self, found: re.Match[str]) -> str:
         """The pseudonym of a match of ``FORMATS``; the match itself if it fails its format's checks."""
         kind, text = found.lastgroup, found[0]
-        if kind == "sep":
-            kind = "day"
         plain = "".join(filter(str.isalnum, text))
         if kind == "email":
             name, _, host = text.partition("@")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -100,7 +100,7 @@ class LanguageScorer:
         self.table = np.zeros((KNOWN_WORDS, len(model.languages)))
         self.rows = Memo(self._row, KNOWN_WORDS)
 
-    def word(self, word: str) -> tuple[float, ...] | np.ndarray:
+    def word(self, word: str) -> Sequence[float]:
         """Log frequency of a word by language, by itself or by its longest known n-grams."""
         scores = self.model.scores
         if word in scores.get(0, ()):
@@ -108,17 +108,16 @@ class LanguageScorer:
         marked = f"^{word}$"
         for n in GRAM_LENGTHS:
             table = scores.get(n, {})
-            known = [table[g] for i in range(len(marked) - n + 1) if (g := marked[i:i + n]) in table]
+            known = [score for i in range(len(marked) - n + 1) if (score := table.get(marked[i:i + n]))]
             if known:
-                return np.mean(known, axis=0)
-        return np.zeros(len(self.model.languages))
+                return [sum(by_language) / len(known) for by_language in zip(*known)]
+        return [0.0] * len(self.model.languages)
 
     def _row(self, chunk: str) -> int:
-        """Row of ``table`` with the summed scores of a chunk's words; the last column of nothing is zero."""
+        """Row of ``table`` with the summed scores of a chunk's words."""
         row = len(self.rows) % KNOWN_WORDS
-        self.table[row] = 0
-        for word in _WORD.findall(chunk):
-            self.table[row] += self.word(word)
+        words = [chunk] if chunk.isalpha() else _WORD.findall(chunk)
+        self.table[row] = self.word(words[0]) if len(words) == 1 else sum((np.array(self.word(w)) for w in words), 0.0)
         return row
 
     def text(self, text: str | None) -> tuple[str, float, bool]:

@@ -140,3 +140,18 @@ def current_version_conflicts(spark: SparkSession, source_dir: str) -> DataFrame
 def late_rows_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Transactions loaded more than a day after their last modification, which the watermark picks up late."""
     return reports.late_rows(read_payment_sources(spark, source_dir).transactions_dimension)
+
+
+def profit_by_type_and_day(spark: SparkSession, source_dir: str, now: datetime = FACT_CLOCK) -> DataFrame:
+    """Daily rows, transactions, cost, revenue and profit per priced transaction type."""
+    src, fact = _fact(spark, source_dir, now)
+    return reports.profit_by_type_and_day(fact, src.transactions_dimension)
+
+
+def wallet_cohort_profit(spark: SparkSession, source_dir: str, now: datetime = FACT_CLOCK) -> DataFrame:
+    """How many wallets of each first month stay active in later months, and the profit they bring.
+
+    Reads the published fact, since the report needs it twice.
+    """
+    src = read_payment_sources(spark, source_dir)
+    return reports.wallet_cohort_profit(fact_full(spark, source_dir, now), src.wallets_dimension, src.date_dimension)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farthing.functions.clock import minute_text, time_text, utc_instant, wall_floor
+from farthing.functions.clock import load_timestamp, minute_text, time_text, utc_instant, wall_floor
 from farthing.functions.money import num, to_cents, to_money
 from farthing.functions.text import joined_text, json_member_text, surrogate_key
 from farthing.sources.tables import read_source
@@ -99,3 +101,12 @@ def fn_cast_timestamp(spark: SparkSession, source_dir: str) -> DataFrame:
     """Wall-clock load times as UTC instants, and the empty-table floor as a timestamp."""
     return _td(spark, source_dir).select(
         "id", utc_instant("loaddate").alias("loaddate_instant"), wall_floor("1900-01-01").alias("floor_ts"))
+
+
+def fn_load_timestamp(spark: SparkSession, source_dir: str, now: datetime | None = None) -> DataFrame:
+    """Each transaction row's id with the run's load stamp: the UTC wall time plus three hours.
+
+    The clock is read once; without one it is the present time.
+    """
+    stamp = load_timestamp(datetime.now(timezone.utc) if now is None else now)
+    return read_source(spark, "transactions_dimension", source_dir).select("id", stamp.alias("loaddate"))

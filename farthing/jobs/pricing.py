@@ -15,7 +15,7 @@ from farthing.plans.ledgers import COST_TOTALS, REVENUE_TOTALS, cost_ledger as b
 from farthing.plans.ledgers import ledger_totals
 from farthing.plans.ledgers import revenue_ledger as build_revenue_ledger
 from farthing.plans import reports
-from farthing.plans.rules import RULES_BY_NAME, apply_rule, of_types, typed
+from farthing.plans.rules import COST_RULES, REVENUE_RULES, RULES_BY_NAME, apply_rule, of_types, typed
 from farthing.sources.tables import read_payment_sources
 
 
@@ -117,8 +117,8 @@ def _weighted_term(revenue: str, cost: str) -> F.Column:
 def agg_profit(spark: SparkSession, source_dir: str, now: datetime = FACT_CLOCK) -> DataFrame:
     """Ledger rows collapsed to transaction, amount and totals, with summed unrounded profit."""
     src = read_payment_sources(spark, source_dir)
-    cost = ledger_totals(build_cost_ledger(src, now), COST_TOTALS, "cost_rows")
-    revenue = ledger_totals(build_revenue_ledger(src, now), REVENUE_TOTALS, "revenue_rows")
+    cost = ledger_totals(COST_RULES, src, now, COST_TOTALS, "cost_rows")
+    revenue = ledger_totals(REVENUE_RULES, src, now, REVENUE_TOTALS, "revenue_rows")
     rows = src.transactions_dimension.select(F.col("id").alias("txn_key"), F.col("txn_amount").alias("amount"),
                                              "txndetailsid")
     joined = rows.join(cost, "txndetailsid", "left").join(revenue, "txndetailsid", "left")
@@ -133,9 +133,9 @@ def agg_profit(spark: SparkSession, source_dir: str, now: datetime = FACT_CLOCK)
 def bill_topup_daily_profit(spark: SparkSession, source_dir: str, now: datetime = FACT_CLOCK) -> DataFrame:
     """Profit on each bill payment and top-up, with the day it was created."""
     src = read_payment_sources(spark, source_dir)
-    cost = ledger_totals(apply_rule(RULES_BY_NAME["cost_bill_topup"], src, now),
+    cost = ledger_totals((RULES_BY_NAME["cost_bill_topup"],), src, now,
                          ["total_cost_before_vat"], "cost_rows")
-    revenue = ledger_totals(apply_rule(RULES_BY_NAME["revenue_bill_topup"], src, now),
+    revenue = ledger_totals((RULES_BY_NAME["revenue_bill_topup"],), src, now,
                             ["total_revenue_before_vat"], "revenue_rows")
     rows = (src.transactions_dimension.where(of_types(typed("BILL_PAYMENT", "TOP_UP")))
             .select(F.col("id").alias("txn_key"), F.col("txn_amount").alias("amount"), "txndetailsid",
@@ -156,3 +156,8 @@ def ledger_rule_summary(spark: SparkSession, source_dir: str, now: datetime = FA
     """Per ledger and pricing rule: rows, transactions and summed totals, for reconciling the rules."""
     src = read_payment_sources(spark, source_dir)
     return reports.ledger_rule_summary(build_cost_ledger(src, now), build_revenue_ledger(src, now))
+
+
+def unpriced_transactions(spark: SparkSession, source_dir: str, now: datetime = FACT_CLOCK) -> DataFrame:
+    """Settled transactions whose cost or revenue lacks a tariff, payment line, header, disbursement or amount."""
+    return reports.unpriced_transactions(read_payment_sources(spark, source_dir), now)

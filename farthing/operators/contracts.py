@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from farthing.session import shared_work_dir
+
 
 class ContractError(ValueError):
     """A result does not match its declared contract."""
@@ -136,9 +138,11 @@ def key_check_counts(df: DataFrame, fks: Sequence[ForeignKey], parents: Mapping[
     """Per foreign-key column: orphan, NULL and many-to-one violation counts.
 
     Columns: column_name, parent, orphan_rows, null_rows, violating_rows,
-    repeated_parents. A NULL value passes both checks.
+    repeated_parents. A NULL value passes both checks. The counts per key value
+    are written to the shared work folder first, since each parent needs them.
     """
-    values = _stacked_key_counts(df, [fk.column for fk in fks])
+    shared_work_dir(df.sparkSession)
+    values = _stacked_key_counts(df, [fk.column for fk in fks]).checkpoint()
     joined = values.join(_parent_key_counts(fks, parents, values), ["column_name", "value"], "left")
     per_col = joined.groupBy("column_name").agg(
         F.sum(F.when(F.col("value").isNotNull() & F.col("parent_rows").isNull(), F.col("rows")).otherwise(0))
@@ -183,19 +187,13 @@ def contract_report(df: DataFrame, not_null: Sequence[str], primary_key: Sequenc
     parts = []
     if own:
         counts = _stacked_key_counts(df, own)
-        nn = (counts.where(F.col("column_name").isin(*not_null) & F.col("value").isNull())
-              .select(F.lit("not_null").alias("check_name"), "column_name", F.col("rows").alias("violations"))) \
-            if not_null else None
-        pk = (counts.where(F.col("column_name").isin(*primary_key) & F.col("value").isNotNull() & (F.col("rows") > 1))
-              .select(F.lit("primary_key").alias("check_name"), "column_name", F.col("rows").alias("violations"))) \
-            if primary_key else None
-        parts += [p for p in (nn, pk) if p is not None]
+        # NULLs break a not-null column, repeated values a primary key; the names asked for are chosen below.
+        check = F.when(F.col("value").isNull(), "not_null").when(F.col("rows") > 1, "primary_key")
+        parts.append(counts.select(check.alias("check_name"), "column_name", F.col("rows").alias("violations")))
     if fks:
-        kc = key_check_counts(df, fks, parents)
-        parts.append(kc.select(F.lit("foreign_key").alias("check_name"), "column_name",
-                               F.col("orphan_rows").alias("violations")))
-        parts.append(kc.select(F.lit("many_to_one").alias("check_name"), "column_name",
-                               F.col("violating_rows").alias("violations")))
+        found = F.explode(F.create_map(F.lit("foreign_key"), "orphan_rows", F.lit("many_to_one"), "violating_rows"))
+        parts.append(key_check_counts(df, fks, parents).select("column_name", found.alias("check_name", "violations"))
+                     .select("check_name", "column_name", "violations"))
     found = reduce(DataFrame.unionByName, parts).groupBy("check_name", "column_name").agg(
         F.sum("violations").cast("long").alias("violations"))
     spark = df.sparkSession

@@ -8,6 +8,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 
 @dataclass(frozen=True)
@@ -36,6 +37,13 @@ def with_measures(df: DataFrame, base: Sequence[str], layout: Sequence[Measure],
     return df.select(*cols)
 
 
+def row_digest(df: DataFrame) -> Column:
+    """SHA-256 of a whole row: equal for rows that ``distinct`` takes as equal (0.0 and -0.0, NULL and NULL)."""
+    values = [F.col(f.name) + F.lit(0.0) if isinstance(f.dataType, DoubleType) else F.col(f.name) for f in df.schema]
+    texts = [v.cast("string").alias(f.name) for v, f in zip(values, df.schema)]
+    return F.unhex(F.sha2(F.to_json(F.struct(*texts)), 256))
+
+
 def union_distinct(*dfs: DataFrame) -> DataFrame:
     """SQL ``UNION``: positional union with every repeated row removed, also within one input.
 

@@ -1,22 +1,21 @@
 """Loading: high-water marks, batch selection, upserts and full replacement.
 
 Targets are snapshot-published tables (see ``farthing.sources.snapshots``):
-every load stages its complete result, runs its checks on the staged
-(written) data, and only then publishes it. A failed or stopped load leaves
+every load stages what it changes, runs its checks on written rows, and only
+then publishes. A failed or stopped load leaves
 the published table unchanged.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from farthing.functions.clock import wall_floor, wall_literal
-from farthing.operators.contracts import assert_same_schema
+from farthing.operators.contracts import assert_same_schema, schema_changes
 from farthing.sources import snapshots
 
 EMPTY_WATERMARK = "1900-01-01 00:00:00"
@@ -54,32 +53,55 @@ def upsert(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
 Check = Callable[[DataFrame], None]
 
 
-def _stage_check_publish(spark: SparkSession, root: str, result: DataFrame, schema: StructType | None,
-                         checks: list[Check], before_publish: Callable[[str], None] | None,
-                         partition_by: list[str] | None) -> str:
-    staged = snapshots.stage(result, root, snapshots.new_run_id(), partition_by)
-    written = spark.read.schema(schema).parquet(staged).select(*schema.fieldNames()) if schema is not None \
-        else spark.read.parquet(staged)
+def upsert_table(spark: SparkSession, root: str, batch: DataFrame, key: str,
+                 checks: Sequence[Check] = (), before_publish: Callable[[str], None] | None = None,
+                 also_remove: Column | None = None) -> str:
+    """Upsert ``batch`` into the published table at ``root`` by ``key``; return the new version's path.
+
+    A batch whose columns differ from the table's fails before anything is
+    written. The batch is written once, checked, and then merged. In a
+    partitioned table only partitions that lose or gain a row are rewritten;
+    at most the names of the partitions reach the driver. ``also_remove``
+    marks further rows of the table to drop.
+    """
+    current = snapshots.read_table(spark, root)
+    assert_same_schema(batch.schema, current.schema)
+    layout = snapshots.read_layout(spark, root)
+    run = snapshots.new_run_id()
+    batch_path = snapshots.stage(batch, root, f"{run}-batch")
+    written = spark.read.schema(current.schema).parquet(batch_path)
     for check in checks:
         check(written)
+    stays = F.lit(True) if also_remove is None else ~F.coalesce(also_remove, F.lit(False))
+    if layout is None:
+        staged = snapshots.stage(upsert(current.where(stays), written, key), root, run)
+    else:
+        name = snapshots.partition_of(layout.partition)
+        touched = current.join(written.select(key).distinct(), key, "left_semi").select(name).union(written.select(name))
+        if also_remove is not None:
+            touched = touched.union(current.where(~stays).select(name))
+        changed = {r[0] for r in touched.distinct().collect()}
+        old = snapshots.read_folders(spark, root, layout, changed)
+        kept = {value: folder for value, folder in layout.folders.items() if value not in changed}
+        staged = snapshots.stage(upsert(old.where(stays), written, key), root, run, layout.partition, kept)
     if before_publish is not None:
         before_publish(staged)
-    return snapshots.publish(spark, root, staged)
+    path = snapshots.publish(spark, root, staged)
+    snapshots.remove_own(spark, batch_path)
+    return path
 
 
-def upsert_table(spark: SparkSession, root: str, batch: DataFrame, key: str,
-                 checks: list[Check] | None = None, before_publish: Callable[[str], None] | None = None,
-                 partition_by: list[str] | None = None) -> str:
-    """Upsert ``batch`` into the published table at ``root`` by ``key``.
-
-    The merged result is staged in full before anything is published, and the
-    current version is read from its own folder while the new one is written
-    to another, so reading and writing never overlap. A batch whose columns
-    differ from the table's fails before anything is written.
+def upsert_batches(spark: SparkSession, root: str, batches: Iterable[tuple[str, DataFrame]], key: str
+                   ) -> dict[str, list[tuple[str, str, str | None, str | None]]]:
+    """Upsert named batches in turn. One whose columns differ from the table's is refused whole.
+
+    Returns the changed columns of each refused batch, as ``schema_changes`` gives them.
     """
-    schema = batch.schema
-    current = snapshots.read_table(spark, root)
-    assert_same_schema(schema, current.schema)
-    current = current.select(*schema.fieldNames())
-    merged = upsert(current, batch, key)
-    return _stage_check_publish(spark, root, merged, schema, checks or [], before_publish, partition_by)
+    refused = {}
+    for name, batch in batches:
+        changes = schema_changes(batch.schema, snapshots.read_table(spark, root).schema)
+        if changes:
+            refused[name] = changes
+        else:
+            upsert_table(spark, root, batch, key)
+    return refused

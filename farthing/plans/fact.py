@@ -38,7 +38,8 @@ from farthing.functions.money import to_money
 from farthing.functions.text import row_key
 from farthing.operators.contracts import ForeignKey, conform
 from farthing.plans.dimensions import DATE_TIME_KEYS, ENTITY_KEYS, resolve_keys
-from farthing.plans.ledgers import COST_TOTALS, REVENUE_TOTALS, cost_ledger, ledger_totals, revenue_ledger
+from farthing.plans.ledgers import COST_TOTALS, REVENUE_TOTALS, ledger_totals
+from farthing.plans.rules import COST_RULES, REVENUE_RULES
 from farthing.sources.tables import PaymentSources
 
 MONEY = DecimalType(18, 2)
@@ -125,8 +126,8 @@ def priced_grain(src: PaymentSources, now: datetime, spine_rows: DataFrame | Non
     td = src.transactions_dimension if spine_rows is None else spine_rows
     spine = resolve_keys(td.select(*SPINE_COLUMNS), src)
     lsrc = src if ledger_src is None else ledger_src
-    cost = ledger_totals(cost_ledger(lsrc, now), COST_TOTALS, "cost_rows")
-    revenue = ledger_totals(revenue_ledger(lsrc, now), REVENUE_TOTALS, "revenue_rows")
+    cost = ledger_totals(COST_RULES, lsrc, now, COST_TOTALS, "cost_rows")
+    revenue = ledger_totals(REVENUE_RULES, lsrc, now, REVENUE_TOTALS, "revenue_rows")
     joined = spine.join(cost, "txndetailsid", "left").join(revenue, "txndetailsid", "left")
     term = (F.coalesce(F.col("total_revenue_before_vat"), F.lit(0.0))
             - F.coalesce(F.col("total_cost_before_vat"), F.lit(0.0))).cast(TERM_TYPE)

@@ -16,16 +16,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farthing.operators.ledger import union_distinct
+from farthing.operators.ledger import row_digest, union_distinct
 from farthing.plans.rules import COST_RULES, REVENUE_RULES, PricingRule, merged_rows, priced_rows
 from farthing.sources.tables import PaymentSources
 
 
-def build_ledger(rules: tuple[PricingRule, ...], src: PaymentSources, now: datetime) -> DataFrame:
+def ledger_branches(rules: tuple[PricingRule, ...], src: PaymentSources, now: datetime) -> list[DataFrame]:
+    """The priced rows of a ledger, not de-duplicated: one branch for all join-free rules, one for each other."""
     free = tuple(r for r in rules if r.attach is None)
-    joined = [r for r in rules if r.attach is not None]
-    branches = ([merged_rows(free, src)] if free else []) + [priced_rows(r, src, now) for r in joined]
-    return union_distinct(*branches)
+    return ([merged_rows(free, src)] if free else []) + [priced_rows(r, src, now) for r in rules if r.attach is not None]
+
+
+def build_ledger(rules: tuple[PricingRule, ...], src: PaymentSources, now: datetime) -> DataFrame:
+    return union_distinct(*ledger_branches(rules, src, now))
 
 
 def cost_ledger(src: PaymentSources, now: datetime) -> DataFrame:
@@ -38,14 +41,16 @@ def revenue_ledger(src: PaymentSources, now: datetime) -> DataFrame:
     return build_ledger(REVENUE_RULES, src, now)
 
 
-def ledger_totals(ledger: DataFrame, totals: list[str], count_name: str, key: str = "txndetailsid") -> DataFrame:
-    """How many ledger rows each detail id has per combination of unrounded totals.
+def ledger_totals(rules: tuple[PricingRule, ...], src: PaymentSources, now: datetime, totals: list[str],
+                  count_name: str, key: str = "txndetailsid") -> DataFrame:
+    """How many distinct ledger rows each detail id has per combination of unrounded totals.
 
-    The fact only needs a ledger's totals and how often each occurs per detail
-    id, so the wide ledger rows are reduced to ``(key, totals..., count)``
-    before they meet the transactions; the multiplicity keeps profit exact.
+    The fact needs no other column of a ledger, so the wide rows are not
+    shuffled: a digest of the whole row stands for them when repeated rows are
+    removed. The multiplicity keeps profit exact.
     """
-    return ledger.groupBy(key, *totals).agg(F.count(F.lit(1)).alias(count_name))
+    narrow = [b.select(key, *totals, row_digest(b).alias("digest")) for b in ledger_branches(rules, src, now)]
+    return union_distinct(*narrow).groupBy(key, *totals).agg(F.count(F.lit(1)).alias(count_name))
 
 
 COST_TOTALS = ["total_cost_before_vat", "total_cost_after_vat"]

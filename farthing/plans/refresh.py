@@ -6,7 +6,8 @@ written rows, publish it as the table's new version.
 Incremental refresh: read the published fact's greatest ``loaddate`` (the
 watermark; 1900-01-01 for an empty table), take the transaction rows stamped
 strictly after it, build their fact rows, check the batch, and replace every
-published row whose ``txn_key`` occurs in the batch by the batch rows. Both
+published row whose ``txn_key`` occurs in the batch by the batch rows. Only
+the creation days that lose or gain a row are written anew. Both
 ledgers still see every transaction that shares a detail id with the batch
 (a semi-join prunes the rest), so a new row picks up ledger rows of older
 versions exactly as a full build would. The batch is written before it is
@@ -22,21 +23,23 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from farthing.operators.contracts import ContractError, assert_same_schema, contract_report
-from farthing.operators.loading import high_watermark_value, newer_than, upsert
+from farthing.operators.contracts import ContractError, contract_report
+from farthing.operators.loading import high_watermark_value, newer_than, upsert_table
 from farthing.plans.fact import FACT_CONTRACT, FOREIGN_KEYS, NOT_NULL, PRIMARY_KEY, build_fact, parents
 from farthing.sources import snapshots
 from farthing.sources.tables import PaymentSources
 
-# Checks that block publishing. Many-to-one relationships are reported but
-# not enforced: a transaction id with several source rows (repeated rows,
-# later versions) is a known property of the source, not a build error.
-ENFORCED_CHECKS = ("not_null", "primary_key", "foreign_key")
+# The one check that is reported but does not block publishing: a transaction id
+# with several source rows (repeated rows, later versions) is a known property of
+# the source, not a build error.
+REPORTED_ONLY = ("many_to_one", "txn_key")
+# Column whose values are the published fact's partitions: the creation day.
+FACT_PARTITION = "date_txn_created_key"
 
 
 @dataclass
@@ -47,10 +50,11 @@ class LoadResult:
     report: list[Row] = field(default_factory=list)
 
 
-def check_fact(src: PaymentSources, written: DataFrame, enforce: tuple[str, ...] = ENFORCED_CHECKS) -> list[Row]:
-    """Run the fact's contract checks on written rows; fail if an enforced one finds violations."""
+def check_fact(src: PaymentSources, written: DataFrame) -> list[Row]:
+    """Run the fact's contract checks on written rows; fail if one that blocks publishing finds violations."""
     report = contract_report(written, NOT_NULL, PRIMARY_KEY, FOREIGN_KEYS, parents(src)).collect()
-    failing = [r for r in report if r["check_name"] in enforce and r["violations"] > 0]
+    failing = [r for r in report if r["violations"] > 0
+               and (r["check_name"], r["column_name"]) != REPORTED_ONLY]
     if failing:
         desc = ", ".join(f"{r['check_name']}({r['column_name']})={r['violations']}" for r in failing)
         raise ContractError(f"fact contract violated: {desc}")
@@ -61,11 +65,18 @@ def _read_written(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(FACT_CONTRACT).parquet(path).select(*FACT_CONTRACT.fieldNames())
 
 
+def facts_of(src: PaymentSources, rows: DataFrame, now: datetime, salt: str | None = None) -> DataFrame:
+    """Fact rows of some transaction rows only. The ledgers see every transaction that shares a detail id with them."""
+    td = src.transactions_dimension
+    sharing = td.join(rows.select("txndetailsid").distinct(), "txndetailsid", "left_semi")
+    return build_fact(src, now, spine_rows=rows, ledger_src=src.replace(transactions_dimension=sharing), salt=salt)
+
+
 def full_load(spark: SparkSession, src: PaymentSources, target: str, now: datetime,
               before_publish: Callable[[str], None] | None = None, salt: str | None = None) -> LoadResult:
-    """Replace the fact table as a whole by a complete, checked rebuild."""
+    """Replace the fact table as a whole by a complete, checked rebuild, partitioned by creation day."""
     fact = build_fact(src, now, salt=salt)
-    staged = snapshots.stage(fact, target, snapshots.new_run_id())
+    staged = snapshots.stage(fact, target, snapshots.new_run_id(), FACT_PARTITION)
     report = check_fact(src, _read_written(spark, staged))
     if before_publish is not None:
         before_publish(staged)
@@ -76,28 +87,34 @@ def incremental_load(spark: SparkSession, src: PaymentSources, target: str, now:
                      before_publish: Callable[[str], None] | None = None, salt: str | None = None,
                      stamp_column: str = "loaddate") -> LoadResult:
     """Upsert the fact rows of transactions stamped after the published fact's watermark."""
-    published = snapshots.read_table(spark, target)
-    watermark = high_watermark_value(published, "loaddate")
-    td = src.transactions_dimension
-    batch_rows = newer_than(td, watermark, stamp_column)
-    sharing = td.join(batch_rows.select("txndetailsid").distinct(), "txndetailsid", "left_semi")
-    batch = build_fact(src, now, spine_rows=batch_rows,
-                       ledger_src=src.replace(transactions_dimension=sharing), salt=salt)
-    assert_same_schema(batch.schema, published.schema)
-
-    run = snapshots.new_run_id()
-    batch_path = snapshots.stage(batch, target, f"{run}-batch")
-    written = _read_written(spark, batch_path)
-    report = check_fact(src, written)
-    merged = upsert(published.select(*FACT_CONTRACT.fieldNames()), written, "txn_key")
-    staged = snapshots.stage(merged, target, run)
-    if before_publish is not None:
-        before_publish(staged)
-    path = snapshots.publish(spark, target, staged)
-    snapshots.remove_own(spark, batch_path)
+    watermark = high_watermark_value(snapshots.read_table(spark, target), "loaddate")
+    batch = facts_of(src, newer_than(src.transactions_dimension, watermark, stamp_column), now, salt)
+    report: list[Row] = []
+    path = upsert_table(spark, target, batch, "txn_key", [lambda written: report.extend(check_fact(src, written))],
+                        before_publish)
     return LoadResult("incremental", path, watermark, report)
 
 
+def backfill_days(spark: SparkSession, src: PaymentSources, target: str, now: datetime, first: date, last: date,
+                  before_publish: Callable[[str], None] | None = None, salt: str | None = None) -> LoadResult:
+    """Rebuild the fact of the creation days ``first`` to ``last``, both included, whatever the watermark.
+
+    Every transaction with a row created on one of these days gets the rows
+    that a full build has for it. Rows of these days whose transactions are
+    gone from the source vanish; all other rows stay.
+    """
+    td = src.transactions_dimension
+    created = F.to_date("transaction_createdat_local").between(F.lit(first), F.lit(last))
+    rows = td.join(td.where(created).select("id").distinct(), "id", "left_semi").select(td.columns)
+    days = src.date_dimension.where(F.col("full_date").between(F.lit(first), F.lit(last))).select("date_id")
+    keys = [r[0] for r in days.collect()]
+    report: list[Row] = []
+    path = upsert_table(spark, target, facts_of(src, rows, now, salt), "txn_key",
+                        [lambda written: report.extend(check_fact(src, written))], before_publish,
+                        also_remove=F.col(FACT_PARTITION).isin(keys))
+    return LoadResult("backfill", path, None, report)
+
+
 def load_fact(spark: SparkSession, src: PaymentSources, target: str, now: datetime, full_refresh: bool = False,
               before_publish: Callable[[str], None] | None = None, salt: str | None = None) -> LoadResult:
     """Full load when the table is absent or a full refresh is requested, incremental otherwise."""

@@ -8,13 +8,15 @@ shuffle. Distinct counts are planned by Spark as a two-level aggregation on
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farthing.plans.dimensions import DATE_TIME_KEYS, ENTITY_KEYS
-from farthing.plans.rules import COST_RULES, REVENUE_RULES, settled, types_of
+from farthing.plans.ledgers import cost_ledger, revenue_ledger
+from farthing.plans.rules import COST_RULES, PRICED_TYPES, REVENUE_RULES, of_types, settled, types_of
 from farthing.sources.tables import PaymentSources
 
 MONEY = "decimal(18,2)"
@@ -151,3 +153,78 @@ def late_rows(td: DataFrame, hours: int = LATE_AFTER_HOURS) -> DataFrame:
     return late.groupBy(F.col("id").alias("txn_key")).agg(
         F.count(F.lit(1)).alias("late_rows"),
         (F.max("delay") / F.lit(3_600_000_000.0)).alias("max_delay_hours"))
+
+
+WIDE_MONEY = "decimal(28,2)"
+
+
+def profit_by_type_and_day(fact: DataFrame, td: DataFrame) -> DataFrame:
+    """Rows, distinct transactions and summed totals of the fact per priced transaction type and creation day.
+
+    A transaction that the source holds under several types counts under each of them.
+    """
+    types = td.where(of_types(PRICED_TYPES)).select(F.col("id").alias("txn_key"), "txntype").distinct()
+    return fact.join(types, "txn_key").groupBy("txntype", "date_txn_created_key").agg(
+        F.count(F.lit(1)).alias("fact_rows"),
+        F.countDistinct("txn_key").alias("transactions"),
+        *[F.sum(c).cast(WIDE_MONEY).alias(c) for c in (
+            "total_cost_before_vat", "total_revenue_before_vat", "total_cost_after_vat", "total_revenue_after_vat",
+            "total_profit")])
+
+
+def wallet_cohort_profit(fact: DataFrame, wallets: DataFrame, dates: DataFrame) -> DataFrame:
+    """Activity and profit of wallets by the month of their first transaction and the month of activity.
+
+    All versions of a wallet count as one. Rows without a wallet or a creation day are left out.
+    """
+    month = F.trunc("full_date", "month").cast("date")
+    rows = (fact.join(wallets.select(F.col("id").alias("wallet_key"), "walletid"), "wallet_key")
+            .join(dates.select(F.col("date_id").alias("date_txn_created_key"), month.alias("activity_month")),
+                  "date_txn_created_key")
+            .select("walletid", "activity_month", "txn_key", "total_profit"))
+    first = rows.groupBy("walletid").agg(F.min("activity_month").alias("cohort_month"))
+    sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_wallets"))
+    active = rows.join(first, "walletid").groupBy("cohort_month", "activity_month").agg(
+        F.countDistinct("walletid").alias("active_wallets"),
+        F.countDistinct("txn_key").alias("transactions"),
+        F.sum("total_profit").cast(WIDE_MONEY).alias("total_profit"))
+    return active.join(sizes, "cohort_month").select(
+        "cohort_month", "activity_month",
+        F.months_between("activity_month", "cohort_month").cast("int").alias("months_since"),
+        "cohort_wallets", "active_wallets", "transactions", "total_profit")
+
+
+def unpriced_transactions(src: PaymentSources, now: datetime) -> DataFrame:
+    """Why settled transactions lack a cost or a revenue, one row per transaction id, type, side and reason.
+
+    ``no_tariff``: no network tariff for the type and domain; ``no_detail``: no bank payment line or
+    disbursement; ``no_header``: a payment line without its header; ``no_amount``: a total is NULL though
+    no tariff is missing. A side's rows are those that its pricing rule takes.
+    """
+    on = ["txntype", "transactiondomain"]
+    tariffs = src.meeza_cost.select(F.col("transactiontype").alias(on[0]), F.col("transactiondomain")).distinct()
+    lines = src.bankpaymenttransactions.select(F.col("originaltransactionid").alias("txndetailsid"), "bankpaymentid")
+    headless = lines.join(src.bankpayments, "bankpaymentid", "left_anti")
+    paid = src.disbursementtransactions.select(F.col("wallettransactionreference").alias("transactionreference"))
+
+    found = []
+    for side, rules, ledger in (("cost", COST_RULES, cost_ledger), ("revenue", REVENUE_RULES, revenue_ledger)):
+        def taken(*lookups: str) -> DataFrame:
+            """Transactions of the side's rules that use one of these lookups."""
+            tests = [r.row_filter() for r in rules if set(lookups) & set(r.lookups)]
+            return src.transactions_dimension.where(reduce(lambda a, b: a | b, tests, F.lit(False)))
+
+        def add(reason: str, rows: DataFrame) -> None:
+            found.append(rows.select(F.col("id").alias("txn_key"), "txntype", F.lit(side).alias("side"),
+                                     F.lit(reason).alias("reason")))
+
+        with_tariffs = [t for r in rules if "tariff" in r.lookups for t in r.types]
+        empty = ledger(src, now).where(F.col(f"total_{side}_before_vat").isNull() | F.col(f"total_{side}_after_vat").isNull())
+        if with_tariffs:
+            add("no_tariff", taken("tariff").join(tariffs, on, "left_anti"))
+            add("no_amount", empty.where(of_types(tuple(with_tariffs))).join(tariffs, on, "left_semi"))
+        add("no_amount", empty.where(~F.col("txntype").isin(with_tariffs)))
+        add("no_detail", taken("bank lines").join(lines, "txndetailsid", "left_anti"))
+        add("no_header", taken("bank lines").join(headless, "txndetailsid", "left_semi"))
+        add("no_detail", taken("disbursement").join(paid, "transactionreference", "left_anti"))
+    return reduce(DataFrame.unionByName, found).distinct()

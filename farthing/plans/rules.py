@@ -149,6 +149,8 @@ class PricingRule:
     layout: tuple[Measure, ...]
     exclude_reversed: bool = False
     attach: Attach | None = None
+    lookups: tuple[str, ...] = ()
+    """What ``attach`` looks up: "tariff", "bank lines" or "disbursement"."""
 
     def row_filter(self) -> Column:
         cond = settled() & of_types(self.types)
@@ -249,22 +251,25 @@ COST_RULES: tuple[PricingRule, ...] = (
                 typed("RECEIVE_P2P", "ATM_CASH_OUT", "ATM_CASH_IN", "RECEIVE_AGENT_CASH_IN",
                       "RECEIVE_DEPOSIT", "RECEIVE_EXPAYNET"),
                 _cost_network_interchange, tuple(COST_LAYOUT),
-                attach=lambda rows, src, now: with_tariff(rows, src, "inner")),
+                attach=lambda rows, src, now: with_tariff(rows, src, "inner"), lookups=("tariff",)),
     PricingRule("cost_bill_topup", typed("BILL_PAYMENT", "TOP_UP"), _cost_bill_topup, tuple(COST_LAYOUT)),
     PricingRule("cost_bank_payment", typed("SEND_BANK_PAYMENT"), _cost_bank_payment, tuple(COST_LAYOUT),
-                attach=lambda rows, src, now: with_price(with_bank_chain(rows, src), src, now)),
+                attach=lambda rows, src, now: with_price(with_bank_chain(rows, src), src, now), lookups=("bank lines",)),
     PricingRule("cost_sme_deposit", typed("SEND_SME_DEPOSIT"), _cost_sme_deposit, tuple(COST_LAYOUT),
-                attach=lambda rows, src, now: with_disbursement(with_tariff(rows, src, "left"), src)),
+                attach=lambda rows, src, now: with_disbursement(with_tariff(rows, src, "left"), src),
+                lookups=("tariff", "disbursement")),
 )
 
 REVENUE_RULES: tuple[PricingRule, ...] = (
     PricingRule("revenue_bank_payment", typed("SEND_BANK_PAYMENT"), _revenue_bank_payment,
                 tuple(REVENUE_LAYOUT), exclude_reversed=True,
-                attach=lambda rows, src, now: with_bank_chain(rows, src)),
+                attach=lambda rows, src, now: with_bank_chain(rows, src), lookups=("bank lines",)),
     PricingRule("revenue_sme_deposit", typed("SEND_SME_DEPOSIT"), _revenue_sme(False), tuple(REVENUE_LAYOUT),
-                attach=lambda rows, src, now: with_disbursement(rows, src)),
+                attach=lambda rows, src, now: with_disbursement(rows, src),
+                lookups=("disbursement",)),
     PricingRule("revenue_sme_payroll", typed("SEND_SME_PAYROLL_DEPOSIT"), _revenue_sme(True),
-                tuple(REVENUE_LAYOUT), attach=lambda rows, src, now: with_disbursement(rows, src)),
+                tuple(REVENUE_LAYOUT), attach=lambda rows, src, now: with_disbursement(rows, src),
+                lookups=("disbursement",)),
     PricingRule("revenue_subscription", typed("SEND_SME_SUBSCRIPTION_PAYMENT"),
                 _same_both(lambda: F.coalesce(F.col("txn_amount"), F.lit(0.0))), tuple(REVENUE_LAYOUT),
                 exclude_reversed=True),

@@ -4,7 +4,9 @@ Each micro-batch of arriving transaction rows is turned into fact rows with
 the same plan as a full build, and upserted into the published fact table by
 ``txn_key``. Within a micro-batch only the latest version of each transaction
 (its rows with the greatest ``loaddate``, all of them if several share it)
-is used; a later micro-batch replaces all rows of the transactions it holds.
+is used, and so it is across micro-batches: the latest arrived rows of each
+transaction are kept in a table beside the stream's checkpoint, so an older
+version that arrives late changes nothing.
 The ledgers are priced from the whole transactions table (a static read,
 pruned by a semi-join to the detail ids of the micro-batch), so a row sees
 the ledger rows of every transaction sharing its detail id.
@@ -23,10 +25,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from farthing.operators.contracts import assert_same_schema
-from farthing.operators.loading import upsert
-from farthing.plans.fact import FACT_CONTRACT, build_fact
-from farthing.plans.refresh import check_fact
+from farthing.operators.loading import upsert_table
+from farthing.plans.fact import SPINE_COLUMNS
+from farthing.plans.refresh import FACT_PARTITION, check_fact, empty_fact, facts_of
 from farthing.sources import snapshots
 from farthing.sources.tables import PaymentSources
 
@@ -46,30 +47,27 @@ def latest_versions(rows: DataFrame, key: str = "id", stamp: str = "loaddate") -
     return stamped.join(newest, [key, stamp], "left_semi")
 
 
-def upsert_arrivals(src: PaymentSources, target: str, clock: Callable[[], datetime] = utc_now
+def upsert_arrivals(src: PaymentSources, target: str, arrivals: str, clock: Callable[[], datetime] = utc_now
                     ) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` handler upserting the fact rows of each micro-batch into ``target``."""
+    """A ``foreachBatch`` handler upserting the fact rows of each micro-batch into ``target``.
+
+    ``arrivals`` is a table of the latest arrived rows of every transaction.
+    """
 
     def handle(arrived: DataFrame, epoch_id: int) -> None:
         spark = arrived.sparkSession
-        now = clock()
-        latest = latest_versions(arrived.select(*src.transactions_dimension.columns))
-        td = src.transactions_dimension
-        sharing = td.join(latest.select("txndetailsid").distinct(), "txndetailsid", "left_semi")
-        batch = build_fact(src, now, spine_rows=latest, ledger_src=src.replace(transactions_dimension=sharing))
-        run = f"epoch{epoch_id}-{snapshots.new_run_id()}"
-        batch_path = snapshots.stage(batch, target, f"{run}-batch")
-        written = spark.read.schema(FACT_CONTRACT).parquet(batch_path).select(*FACT_CONTRACT.fieldNames())
-        check_fact(src, written)
-        if snapshots.table_exists(spark, target):
-            current = snapshots.read_table(spark, target)
-            assert_same_schema(FACT_CONTRACT, current.schema)
-            merged = upsert(current, written, "txn_key")
+        rows = arrived.select(*SPINE_COLUMNS, "loaddate", F.lit(epoch_id).cast("long").alias("epoch"))
+        if snapshots.table_exists(spark, arrivals):
+            # A micro-batch that is replayed brings its own rows again.
+            earlier = snapshots.read_table(spark, arrivals).where(F.col("epoch") != epoch_id)
+            latest = latest_versions(earlier.join(rows.select("id").distinct(), "id", "left_semi").unionByName(rows))
+            upsert_table(spark, arrivals, latest, "id")
         else:
-            merged = written
-        staged = snapshots.stage(merged, target, run)
-        snapshots.publish(spark, target, staged)
-        snapshots.remove_own(spark, batch_path)
+            latest = latest_versions(rows)
+            snapshots.write_snapshot(latest, arrivals, "to_date(transaction_createdat_local)")
+        if not snapshots.table_exists(spark, target):
+            snapshots.write_snapshot(empty_fact(spark), target, FACT_PARTITION)
+        upsert_table(spark, target, facts_of(src, latest, clock()), "txn_key", [lambda written: check_fact(src, written)])
 
     return handle
 
@@ -84,7 +82,7 @@ def start_fact_stream(arrivals: DataFrame, src: PaymentSources, target: str, che
     stops; otherwise it runs on ``processing_time`` triggers.
     """
     writer = (arrivals.where(F.col("loaddate").isNotNull()).writeStream
-              .foreachBatch(upsert_arrivals(src, target, clock))
+              .foreachBatch(upsert_arrivals(src, target, f"{checkpoint.rstrip('/')}-arrivals", clock))
               .option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)

@@ -1,0 +1,85 @@
+"""Partition-level refreshes, backfills and late arrivals, on rows made up for the tests."""
+
+from __future__ import annotations
+
+import tempfile
+from datetime import date, datetime, timezone
+
+from farthing.operators.loading import upsert_batches
+from farthing.plans.refresh import backfill_days, load_fact, published_fact
+from farthing.plans.reports import unpriced_transactions
+from farthing.sources import snapshots
+from farthing.streaming.fact_stream import start_fact_stream
+from tests.builders import sources, txn
+
+FIRST = datetime(2024, 1, 20, 9, 0, tzinfo=timezone.utc)
+NEXT = datetime(2024, 1, 22, tzinfo=timezone.utc)
+
+
+def on_day(id_, day, fees, **values):
+    return txn(id_, "TOP_UP", service_fees=fees, transaction_createdat_local=datetime(2024, 1, day), **values)
+
+
+def revenue(spark, root):
+    return sorted((r["txn_key"], r["date_txn_created_key"], float(r["total_revenue_before_vat"]))
+                  for r in published_fact(spark, root).collect())
+
+
+def test_refresh_rewrites_only_days_that_change(spark):
+    root = tempfile.mkdtemp(prefix="fact-") + "/fact"
+    rows = [on_day("a", 3, 1.0), on_day("b", 4, 2.0), on_day("c", 5, 3.0), on_day("d", 6, 4.0)]
+    load_fact(spark, sources(spark, transactions_dimension=rows), root, FIRST)
+    before = snapshots.read_layout(spark, root).folders
+    # "a" moves to the day of "b"; its old version is gone from the source.
+    moved = [on_day("a", 4, 1.5, loaddate=datetime(2024, 1, 21)), *rows[1:]]
+    load_fact(spark, sources(spark, transactions_dimension=moved), root, NEXT)
+    after = snapshots.read_layout(spark, root).folders
+    assert set(before) - set(after) == {"20240103"}
+    assert {day for day in after if after[day] != before[day]} == {"20240104"}
+    assert revenue(spark, root) == [("a", 20240104, 1.5), ("b", 20240104, 2.0), ("c", 20240105, 3.0), ("d", 20240106, 4.0)]
+
+
+def test_backfill_rebuilds_days_and_drops_vanished_transactions(spark):
+    root = tempfile.mkdtemp(prefix="fact-") + "/fact"
+    load_fact(spark, sources(spark, transactions_dimension=[on_day("a", 3, 1.0), on_day("b", 4, 2.0), on_day("c", 4, 3.0)]),
+              root, FIRST)
+    now = sources(spark, transactions_dimension=[on_day("a", 3, 9.0), on_day("b", 4, 8.0), on_day("n", 4, 7.0, loaddate=None)])
+    for _ in range(2):
+        backfill_days(spark, now, root, NEXT, date(2024, 1, 4), date(2024, 1, 4))
+        assert revenue(spark, root) == [("a", 20240103, 1.0), ("b", 20240104, 8.0), ("n", 20240104, 7.0)]
+
+
+def test_late_older_version_changes_nothing(spark):
+    newer = on_day("a", 3, 5.0, txndetailsid="new", loaddate=datetime(2024, 1, 9))
+    older = on_day("a", 4, 1.0, txndetailsid="old", loaddate=datetime(2024, 1, 8))
+    src = sources(spark, transactions_dimension=[newer, older])
+    work = tempfile.mkdtemp(prefix="stream-")
+    for row in (newer, older):
+        spark.createDataFrame([tuple(row.values())], src.transactions_dimension.schema).write.mode("append").parquet(f"{work}/feed")
+        stream = spark.readStream.schema(src.transactions_dimension.schema).parquet(f"{work}/feed")
+        query = start_fact_stream(stream, src, f"{work}/fact", f"{work}/progress")
+        query.awaitTermination()
+        assert query.exception() is None
+        assert revenue(spark, f"{work}/fact") == [("a", 20240103, 5.0)]
+
+
+def test_changed_batches_are_refused_and_others_load(spark):
+    root = tempfile.mkdtemp(prefix="table-") + "/table"
+    snapshots.write_snapshot(spark.createDataFrame([(1, "a"), (2, "b")], "id int, v string"), root, "id")
+    refused = upsert_batches(spark, root, [
+        ("wider", spark.createDataFrame([(1, "x", "n")], "id int, v string, note string")),
+        ("same", spark.createDataFrame([(2, "y"), (3, "z")], "id int, v string"))], "id")
+    assert refused == {"wider": [("note", "added", None, "string")]}
+    assert sorted(tuple(r) for r in snapshots.read_table(spark, root).collect()) == [(1, "a"), (2, "y"), (3, "z")]
+
+
+def test_reasons_of_missing_prices(spark):
+    rows = [txn("tariff", "RECEIVE_P2P"), txn("amount", "CREATE_VCN_FEES"), txn("line", "SEND_BANK_PAYMENT"),
+            txn("header", "SEND_BANK_PAYMENT"), txn("reversed", "SEND_BANK_PAYMENT", isreversedflag=True),
+            txn("fine", "TOP_UP", service_fees=1.0), txn("open", "RECEIVE_P2P", transactionstatus="made up")]
+    src = sources(spark, transactions_dimension=rows, bankpaymenttransactions=[("1", "D-header", "none", "1", "1")])
+    got = {(r["txn_key"], r["side"], r["reason"]) for r in unpriced_transactions(src, NEXT).collect()}
+    assert got == {("tariff", "cost", "no_tariff"), ("amount", "revenue", "no_amount"),
+                   ("line", "cost", "no_detail"), ("line", "revenue", "no_detail"),
+                   ("header", "cost", "no_header"), ("header", "revenue", "no_header"),
+                   ("reversed", "cost", "no_detail")}

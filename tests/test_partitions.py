@@ -5,10 +5,16 @@ from __future__ import annotations
 import tempfile
 from datetime import date, datetime, timezone
 
+import pytest
+from pyspark.sql import functions as F
+
 from farthing.operators.loading import upsert_batches
+from farthing.plans.ledgers import COST_TOTALS, REVENUE_TOTALS, build_ledger, ledger_totals
 from farthing.plans.refresh import backfill_days, load_fact, published_fact
 from farthing.plans.reports import unpriced_transactions
+from farthing.plans.rules import COST_RULES, REVENUE_RULES
 from farthing.sources import snapshots
+from farthing.sources.tables import read_payment_sources
 from farthing.streaming.fact_stream import start_fact_stream
 from tests.builders import sources, txn
 
@@ -73,6 +79,16 @@ def test_changed_batches_are_refused_and_others_load(spark):
     assert sorted(tuple(r) for r in snapshots.read_table(spark, root).collect()) == [(1, "a"), (2, "y"), (3, "z")]
 
 
+@pytest.mark.parametrize("folder", ["smallest", "odd"])
+def test_counts_by_row_digest_equal_distinct_rows(spark, request, folder):
+    src = read_payment_sources(spark, request.getfixturevalue(folder))
+    for rules, totals in ((COST_RULES, COST_TOTALS), (REVENUE_RULES, REVENUE_TOTALS)):
+        keys = ["txndetailsid", *totals]
+        wide = build_ledger(rules, src, NEXT).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+        assert wide.exceptAll(ledger_totals(rules, src, NEXT, totals, "n")).count() == 0
+        assert ledger_totals(rules, src, NEXT, totals, "n").exceptAll(wide).count() == 0
+
+
 def test_reasons_of_missing_prices(spark):
     rows = [txn("tariff", "RECEIVE_P2P"), txn("amount", "CREATE_VCN_FEES"), txn("line", "SEND_BANK_PAYMENT"),
             txn("header", "SEND_BANK_PAYMENT"), txn("reversed", "SEND_BANK_PAYMENT", isreversedflag=True),

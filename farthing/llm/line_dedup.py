@@ -1,10 +1,10 @@
 """Removing passages of lines that the corpus has seen before.
 
-Every three consecutive lines of a document are a window. A window found in
-several places keeps its first one, by document id and then by line; the lines
-of its later occurrences go. Overlapping windows cover a repeated passage of
-any length, while a lone line that many documents share (a greeting, a licence
-notice) stays.
+Every three consecutive lines of a document are a window; a document of fewer
+lines is one window as a whole. A window found in several places keeps its first
+one, by document id and then by line; the lines of its later occurrences go.
+Overlapping windows cover a repeated passage of three lines or more, while a lone
+line that many longer documents share (a greeting, a licence notice) stays.
 """
 
 from __future__ import annotations
@@ -33,12 +33,11 @@ def _window_hashes(text: Column) -> Column:
         def window(i: Column) -> Column:
             parts = [F.get(line, i + k) for k in range(WINDOW_LINES)]
             some = parts[0] != blank
-            for part in parts[1:]:
-                some = some | (part != blank)
+            for part in parts[1:]:  # NULL beyond the end of a short text
+                some = some | F.coalesce(part != blank, F.lit(False))
             return F.when(some, F.struct(F.xxhash64(*parts).alias("_h1"), F.xxhash64(F.lit(1), *parts).alias("_h2")))
 
-        count = F.size(line) - WINDOW_LINES
-        return F.when(count >= 0, F.transform(F.sequence(F.lit(0), F.greatest(count, F.lit(0))), window))
+        return F.transform(F.sequence(F.lit(0), F.greatest(F.size(line) - WINDOW_LINES, F.lit(0))), window)
 
     return bind(lines, windows)
 
@@ -47,10 +46,9 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` (with doc_id and text) without the later occurrences of repeated windows of lines.
 
     Adds ``n_removed_lines`` (long). A copy of an earlier document loses all its
-    lines and stays with an empty text. A NULL text stays NULL, and texts of
-    fewer than three lines stay whole. Rows that repeat both id and text are
-    one document: they keep and lose the same lines. Rows without an id come
-    last in the order.
+    lines and stays with an empty text. A NULL text stays NULL. Rows that repeat
+    both id and text are one document: they keep and lose the same lines. Rows
+    without an id come last in the order.
     """
     docs = docs.drop("n_removed_lines")
     row = ["_doc", "_text"]

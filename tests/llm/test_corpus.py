@@ -126,11 +126,19 @@ def test_later_occurrences_of_three_lines_go(spark, odd):
     new = {r["doc_id"]: r for r in line_dedup.drop_repeated_lines(docs).collect()}
     assert [new[i]["text"] for i in range(5)] == [f"a\n{passage}\nb", "c\nd\ne", "", "hello\nfirst shared line\nbye", "\n\n\n\n"]
     assert [new[i]["n_removed_lines"] for i in range(5)] == [0, 4, 4, 0, 0]
-    same = line_dedup.drop_repeated_lines(odd)
-    assert Counter(r["text"] for r in same.collect()) == Counter(r["text"] for r in odd.collect())
+    left = line_dedup.drop_repeated_lines(odd)
+    expected = Counter((r["doc_id"], "" if r["doc_id"] == 8 else r["text"]) for r in odd.collect())  # 8 is a copy of 7
+    assert Counter((r["doc_id"], r["text"]) for r in left.collect()) == expected
     assert line_dedup.drop_repeated_lines(odd.limit(0)).count() == 0
 
 
+def test_copies_of_short_texts_go(spark):
+    texts = ["one line", "two\nlines", "one line", "two\nlines  ", "one line\nand more", "one line\nin\na longer\ntext"]
+    new = {r["doc_id"]: r for r in line_dedup.drop_repeated_lines(documents(spark, texts)).collect()}
+    assert [new[i]["text"] for i in range(6)] == ["one line", "two\nlines", "", "", *texts[4:]]
+    assert [new[i]["n_removed_lines"] for i in range(6)] == [0, 0, 1, 2, 0, 0]
+
+
 def test_fingerprints_estimate_similarity(spark, odd):
     rng = random.Random(4)
     words = [f"w{rng.randrange(10**6)}" for _ in range(900)]

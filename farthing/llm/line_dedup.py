@@ -1,7 +1,8 @@
 """Removing passages of lines that the corpus has seen before.
 
 Every three consecutive lines of a document are a window; a document of fewer
-lines is one window as a whole. A window found in several places keeps its first
+lines is one window as a whole. Blank lines don't count: they stay or go with
+the line before them. A window found in several places keeps its first
 one, by document id and then by line; the lines of its later occurrences go.
 Overlapping windows cover a repeated passage of three lines or more, while a lone
 line that many longer documents share (a greeting, a licence notice) stays.
@@ -21,27 +22,33 @@ def bind(value: Column, body) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
-def _window_hashes(text: Column) -> Column:
-    """Two independent 64-bit hashes of each window of a text, NULL for windows of blank lines.
+def _pieces(text: Column) -> Column:
+    """The lines with text, each with the blank lines after it. Blank lines before all text are a piece of their own."""
+    return F.split(text, r"\n(?=[ \t\x0B\f\r]*+\S)")
+
+
+def _window_hashes(pieces: Column) -> Column:
+    """For each window, its first piece (``at``) and two independent 64-bit hashes. Blank texts have none.
 
     White space at the end of a line doesn't count.
     """
-    lines = F.transform(F.split(text, "\n"), lambda line: F.xxhash64(F.rtrim(F.regexp_replace(line, r"\s+$", ""))))
-    blank = F.xxhash64(F.lit(""))
+    lines = F.transform(pieces, lambda piece: F.xxhash64(F.regexp_replace(piece, r"\s+$", "")))
 
     def windows(line: Column) -> Column:
         def window(i: Column) -> Column:
-            parts = [F.get(line, i + k) for k in range(WINDOW_LINES)]
-            some = parts[0] != blank
-            for part in parts[1:]:  # NULL beyond the end of a short text
-                some = some | F.coalesce(part != blank, F.lit(False))
-            return F.when(some, F.struct(F.xxhash64(*parts).alias("_h1"), F.xxhash64(F.lit(1), *parts).alias("_h2")))
+            parts = [F.get(line, i + k) for k in range(WINDOW_LINES)]  # NULL beyond the end of a short text
+            return F.struct(i.alias("_at"), F.xxhash64(*parts).alias("_h1"), F.xxhash64(F.lit(1), *parts).alias("_h2"))
 
-        return F.transform(F.sequence(F.lit(0), F.greatest(F.size(line) - WINDOW_LINES, F.lit(0))), window)
+        start = F.when(F.get(line, F.lit(0)) == F.xxhash64(F.lit("")), 1).otherwise(0)
+        return F.when(F.size(line) > start, F.transform(F.sequence(start, F.greatest(F.size(line) - WINDOW_LINES, start)), window))
 
     return bind(lines, windows)
 
 
+def _n_lines(text: Column) -> Column:
+    return F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit(""))) + 1
+
+
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` (with doc_id and text) without the later occurrences of repeated windows of lines.
 
@@ -53,8 +60,8 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     docs = docs.drop("n_removed_lines")
     row = ["_doc", "_text"]
     identity = [F.col("doc_id").alias("_doc"), F.xxhash64("text").alias("_text")]
-    found = (docs.where("text is not null").select(*identity, F.posexplode(_window_hashes(F.col("text"))).alias("_at", "_w"))
-             .where("_w is not null").select(*row, "_at", "_w.*"))
+    found = (docs.where("text is not null").select(*identity, F.explode(_window_hashes(_pieces(F.col("text")))).alias("_w"))
+             .select(*row, "_w.*"))
     order = F.struct(F.col("_doc").isNull().alias("unnamed"), *row, "_at")
     # combined within each task before the shuffle, so a passage in a third of all documents is a few rows here
     repeated = found.groupBy(*_WINDOW).agg(F.min(order).alias("_first"), F.max(order).alias("_last")).where("_first != _last")
@@ -65,12 +72,16 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     marked = docs.withColumn("_text", F.xxhash64("text")).join(
         covered, F.col("doc_id").eqNullSafe(F.col("_d")) & (F.col("_text") == F.col("_t")), "left")
 
-    def kept(lines: Column) -> Column:
-        left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_gone"))
-        return F.struct(F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n").alias("text"),
-                        (F.size(lines) - F.size(left)).cast("long").alias("n"))
+    def kept(pieces: Column) -> Column:
+        left = F.array_except(F.sequence(F.lit(0), F.size(pieces) - 1), F.col("_gone"))
+        return F.array_join(F.transform(left, lambda i: F.get(pieces, i)), "\n")
+
+    def counted(left: Column) -> Column:
+        some = left.rlike(r"\S")
+        return F.struct(F.when(some, left).otherwise("").alias("text"),
+                        (_n_lines(F.col("text")) - F.when(some, _n_lines(left)).otherwise(0)).cast("long").alias("n"))
 
-    new = F.when(F.col("_gone").isNotNull(), bind(F.split("text", "\n"), kept))
+    new = F.when(F.col("_gone").isNotNull(), bind(bind(_pieces(F.col("text")), kept), counted))
     columns = [F.coalesce("_new.text", "text").alias("text") if c == "text" else F.col(c) for c in docs.columns]
     return marked.withColumn("_new", new).select(*columns, F.coalesce("_new.n", F.lit(0).cast("long")).alias("n_removed_lines"))
 

@@ -139,6 +139,13 @@ def test_copies_of_short_texts_go(spark):
     assert [new[i]["n_removed_lines"] for i in range(6)] == [0, 0, 1, 2, 0, 0]
 
 
+def test_blank_lines_are_no_part_of_windows(spark):
+    texts = ["One.\n\nIntroduction\n\nTwo.", "Three.\n\nIntroduction\n\nFour.", "\n\nA\n \nB\n\n\nC\n\nD", "E\n\nA\nB\nC\n\nF", "\nA\n\nB\nC\n"]
+    new = {r["doc_id"]: r for r in line_dedup.drop_repeated_lines(documents(spark, texts)).collect()}
+    assert [new[i]["text"] for i in range(5)] == [*texts[:3], "E\n\nF", ""]
+    assert [new[i]["n_removed_lines"] for i in range(5)] == [0, 0, 0, 4, 6]
+
+
 def test_fingerprints_estimate_similarity(spark, odd):
     rng = random.Random(4)
     words = [f"w{rng.randrange(10**6)}" for _ in range(900)]

@@ -1,7 +1,7 @@
 """Finding known licence texts by the digest of their canonical form.
 
-Copies of a licence differ in case, punctuation, line breaks, copyright lines
-and spelling, none of which changes the licence. All of these are normalised
+Copies of a licence differ in case, punctuation, line breaks, titles, copyright
+lines, names and spelling, none of which changes the licence. All of these are normalised
 away, so that a copy and the known text have one digest and an equality join
 finds it. Digests are taken of whole texts and of their single lines: the known
 texts include both full licences and the one-line notices that refer to one.
@@ -50,7 +50,32 @@ SPELLINGS = {
     "fulfilment": "fulfillment",
     "copyright owner": "copyright holder",
     "https": "http",
+    "modify and or distribute": "modify and distribute",
+    "gnu library general": "gnu lesser general",
+    "gnu org philosophy why not lgpl": "gnu org licenses why not lgpl",
 }
+#: Titles that may stand above a licence text, in canonical form and without a leading "the".
+TITLES = (
+    "mit license", "mit license mit", "mit expat license", "expat license", "isc license", "isc license isc", "unlicense",
+    "zlib license", "zlib libpng license", "0bsd license", "zero clause bsd", "zero clause bsd license", "bsd zero clause license",
+    "bsd license", "bsd 2 clause license", "2 clause bsd license", "simplified bsd license", "bsd 2 clause simplified license",
+    "bsd 3 clause license", "3 clause bsd license", "new bsd license", "modified bsd license", "revised bsd license",
+    "bsd 3 clause new or revised license", "apache license version 2 0 january 2004",
+    "apache license version 2 0 january 2004 http www apache org licenses", "mozilla public license version 2 0",
+    "gnu general public license version 2 june 1991", "gnu general public license version 3 29 june 2007",
+    "gnu lesser general public license version 2 1 february 1999", "gnu lesser general public license version 3 29 june 2007",
+)
+_TITLE = rf"^ ?(?:the )?(?:{'|'.join(sorted(TITLES, key=len, reverse=True))})(?: |$)"
+#: Names, addresses and list numbers that differ between copies, in canonical form, and what stands for them.
+_VARIANTS = {
+    r"\b(?:[1-3]|[abc]|i{1,3}) (?=redistributions |neither the names? )": "",
+    r"\bneither the names? of (?:[^ ]+ ){1,20}?nor the names? of (?:[^ ]+ ){0,3}?contributors ": "neither name nor contributors ",
+    r"\bprovided by (?:[^ ]+ ){1,20}?and contributors as is ": "provided by contributors as is ",
+    r"\bin no event shall (?:[^ ]+ ){1,20}?or contributors be liable ": "in no event shall contributors be liable ",
+    r"\b(?:(?:59 temple place suite 330|51 franklin st(?:reet)? fifth floor) boston ma \d{5} \d{4}|675 mass ave cambridge ma 02139) (?:usa )?": "",
+}
+#: What follows this line in a licence tells how to apply it, and is often left out.
+_END = "END OF TERMS AND CONDITIONS"
 #: Marks of lines that name the holders of rights; such lines differ between copies.
 _COPYRIGHT_MARKS = ("copyright", "(c)", "©", "all rights reserved")
 _COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}(©\n]*(?:copyright\b|\(c\)|©|all rights reserved)[^\n]*$"
@@ -69,6 +94,9 @@ def canonical(text: Column) -> Column:
     out = bind(F.lower(text), words)
     for spelling, standard in SPELLINGS.items():
         out = F.replace(out, F.lit(spelling), F.lit(standard))
+    out = F.regexp_replace(out, _TITLE, "")
+    for variant, standard in _VARIANTS.items():
+        out = F.regexp_replace(out, variant, standard)
     return F.trim(out)
 
 
@@ -87,23 +115,30 @@ def head(text: Column) -> Column:
 
 
 def licence_texts() -> dict[str, str]:
-    """The full licence texts that come with the library, by SPDX identifier."""
+    """The full licence texts that come with the library, by SPDX identifier.
+
+    A GNU licence's text doesn't tell whether later versions may be chosen, so it has the identifier of its version only.
+    """
     return {f.name.removesuffix(".txt"): f.read_text("utf-8") for f in files("farthing.llm").joinpath("texts").iterdir()
             if f.name.endswith(".txt")}
 
 
 def known_digests(spark: SparkSession, texts: Mapping[str, str] | None = None) -> DataFrame:
     """Digests of the known texts, given as ``text: licence`` (default: the library's licences and notices)."""
-    known = texts or {**{text: name for name, text in licence_texts().items()}, **NOTICES}
+    known = texts
+    if not known:
+        full = {text: name for name, text in licence_texts().items()}
+        terms = {text.partition(_END)[0]: name for text, name in full.items() if _END in text}
+        known = {**full, **terms, **{text + _END: name for text, name in terms.items()}, **NOTICES}
     rows = spark.createDataFrame([(name, text) for text, name in known.items()], "licence string, known string")
     return rows.where(canonical(F.col("known")) != "").select(
         "licence", digest(F.col("known")).alias("digest"), head(canonical(F.col("known"))).alias("head")).distinct()
 
 
 def may_be_known(text: Column, known: DataFrame) -> Column:
-    """Whether a text starts like a known one, or with a copyright line, which may stand before any of them."""
-    heads = {r["head"] for r in known.select("head").distinct().collect()}
-    return head(text).isin(sorted(heads | {"c", "©", "cop", "all"}))
+    """Whether a text starts like a known one, or with a title or copyright line, which may stand before any of them."""
+    heads = {r["head"] for r in known.select("head").distinct().collect()} | {t.split()[0][:3] for t in TITLES}
+    return head(text).isin(sorted(heads | {"the", "c", "©", "cop", "all"}))
 
 
 def find_licences(docs: DataFrame, known: DataFrame) -> DataFrame:

@@ -177,6 +177,25 @@ def test_licence_copies_are_found(spark, odd):
     assert licenses.find_licences(odd, licenses.known_digests(spark)).count() == 0
 
 
+def test_licences_are_found_as_published(spark):
+    texts = licenses.licence_texts()
+    holder = "Copyright (c) 2020, Some One\nAll rights reserved.\n\n"  # an invented holder
+    bsd = texts["BSD-3-Clause"].replace("the copyright holder nor", "Some One nor").replace("1. ", "* ").replace("2. ", "* ").replace("3. ", "* ")
+    apache = texts["Apache-2.0"]
+    published = {
+        "MIT": [f"MIT License\n\n{holder}{texts['MIT']}", f"The MIT License (MIT)\n\n{holder}{texts['MIT']}"],
+        "BSD-2-Clause": [f"BSD 2-Clause License\n\n{holder}{texts['BSD-2-Clause']}"],
+        "BSD-3-Clause": [f"BSD 3-Clause License\n\n{holder}{bsd}"],
+        "Zlib": [f"zlib License\n\n{holder}{texts['Zlib']}"],
+        "Apache-2.0": [apache, apache[:apache.index("APPENDIX")], apache.replace("[yyyy] [name of copyright owner]", "2020 Some One")],
+        **{name: [texts[name]] for name in ("MPL-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "CC0-1.0")},
+    }
+    expected = [name for name, copies in published.items() for _ in copies]
+    docs = documents(spark, [c for copies in published.values() for c in copies])
+    found = licenses.find_licences(docs, licenses.known_digests(spark)).where("line = 0").collect()
+    assert sorted((r["doc_id"], r["licence"]) for r in found) == list(enumerate(expected))
+
+
 def test_quality_measures_equal_brute_force(spark, odd):
     rng = random.Random(8)
     for _ in range(200):

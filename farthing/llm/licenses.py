@@ -78,7 +78,11 @@ _VARIANTS = {
 _END = "END OF TERMS AND CONDITIONS"
 #: Marks of lines that name the holders of rights; such lines differ between copies.
 _COPYRIGHT_MARKS = ("copyright", "(c)", "©", "all rights reserved")
-_COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}(©\n]*(?:copyright\b|\(c\)|©|all rights reserved)[^\n]*$"
+#: Words that follow "copyright" in the sentences of licences, which may wrap there, and not in lines that name a holder.
+_SENTENCE = (r"(?:notices?|holders?|owners?|ownership|laws?|licen[sc]es?|line|disclaimer|interests?|permission|statements?|treaty|treaties"
+             r"|doctrines|patent|protection|and|or|on|in|to|as|for|of|is|are|if|also|like|those|the (?:software|library|program))\b")
+_COPYRIGHT_LINE = (rf"(?m)^[^\p{{L}}\p{{N}}(©\n]*(?:copyright\b(?![^\p{{L}}\p{{N}}(©\[<{{\n]*(?:{_SENTENCE}|$))"
+                   r"|\(c\)(?=[^\n]*(?:\d{4}|copyright))|©|all rights reserved)[^\n]*$")
 
 
 def canonical(text: Column) -> Column:

@@ -196,6 +196,15 @@ def test_licences_are_found_as_published(spark):
     assert sorted((r["doc_id"], r["licence"]) for r in found) == list(enumerate(expected))
 
 
+def test_licences_may_wrap_at_copyright(spark):
+    isc = licenses.licence_texts()["ISC"]
+    wrapped = isc.replace("above copyright notice", "above\ncopyright notice")
+    holders = ["Copyright (c) 2020 Some One", "Copyright 2020 Some One", "Copyright The Some Authors", "(c) Some One, 2020", "© Some One"]  # invented
+    docs = documents(spark, [wrapped, *(f"ISC License\n\n{h}\n\n{wrapped}" for h in holders), isc.replace("above copyright", "above\ncopyright\n")])
+    found = licenses.find_licences(docs, licenses.known_digests(spark)).where("line = 0").collect()
+    assert sorted((r["doc_id"], r["licence"]) for r in found) == [(i, "ISC") for i in range(7)]
+
+
 def test_quality_measures_equal_brute_force(spark, odd):
     rng = random.Random(8)
     for _ in range(200):

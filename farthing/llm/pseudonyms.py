@@ -26,18 +26,29 @@ KEY_VARIABLE = "FARTHING_PSEUDONYM_KEY"
 ROUNDS = 10
 FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 
+#: Characters of an IBAN by country.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+_IBAN = "|".join(rf"(?:{'|'.join(countries.split())})\d\d(?:\ ?[A-Z0-9]){{{n - 4}}}\b" for n, countries in IBAN_LENGTHS.items())
+#: A phone number behind the country code. It may have single digits between separators.
+_NUMBER = r"\d(?:[ .-]?\d){3,11}(?!\d)"
+
 FORMATS = re.compile(
-    r"""
-      (?P<email>(?<![\w.+%-])[\w.+%-]{1,64}@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,})
-    | (?P<secret>(?i:token|secret|password|passwd|api[_-]?key|access[_-]?key)["']?\s{0,3}[:=]\s{0,3}["']?[A-Za-z0-9_+/=-]{8,})
-    | (?P<iban>\b[A-Z]{2}\d\d(?:\ ?[A-Z0-9]{4}){2,7}(?:\ ?[A-Z0-9]{1,3})?\b)
-    | (?P<ip>(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d))
-    | (?P<iso>(?<![\d-])\d{4}-\d\d-\d\d(?![\d-]))
-    | (?P<day>(?<![\d./-])\d\d?(?P<sep>[./-])\d\d?(?P=sep)\d{4}(?![\d/-]))
-    | (?P<ssn>(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-]))
-    | (?P<card>(?<!\d)(?:\d{4}(?P<four>[ -])\d{4}(?P=four)\d{4}(?P=four)\d{4}|\d{4}(?P<six>[ -])\d{6}(?P=six)\d{5}|\d{13,19})(?!\d))
-    | (?P<phone>(?<![\w+])\+1[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?!\d)|(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d))
-    | (?P<local>(?<![\w(])\(\d{3}\)[ ]?\d{3}[ .-]\d{4}(?!\d)|(?<![\d.-])\d{3}(?P<three>[.-])\d{3}(?P=three)\d{4}(?![\d-]))
+    rf"""
+      (?P<email>(?<![\w.+%-])[\w.+%-]{{1,64}}@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{{2,}})
+    | (?P<secret>(?i:token|secret|password|passwd|api[_-]?key|access[_-]?key)["']?\s{{0,3}}[:=]\s{{0,3}}["']?[A-Za-z0-9_+/=-]{{8,}})
+    | (?P<iban>\b(?=[A-Z]{{2}}\d\d)(?:{_IBAN}|[A-Z]{{2}}\d\d(?:\ ?[A-Z0-9]{{4}}){{2,7}}(?:\ ?[A-Z0-9]{{1,3}})?\b))
+    | (?P<ip>(?<![\d.])\d{{1,3}}(?:\.\d{{1,3}}){{3}}(?!\.?\d))
+    | (?P<iso>(?<![\d-])\d{{4}}-\d\d-\d\d(?![\d-]))
+    | (?P<day>(?<![\d./-])\d\d?(?P<sep>[./-])\d\d?(?P=sep)\d{{4}}(?![\d/-]))
+    | (?P<ssn>(?<![\d-])\d{{3}}-\d\d-\d{{4}}(?![\d-]))
+    | (?P<card>(?<!\d)(?:\d{{4}}(?P<four>[ -])\d{{4}}(?P=four)\d{{4}}(?P=four)\d{{4}}|\d{{4}}(?P<six>[ -])\d{{6}}(?P=six)\d{{5}}|\d{{13,19}})(?!\d))
+    | (?P<phone>(?<![\w+])\+1[ .-]?\(?\d{{3}}\)?[ .-]?\d{{3}}[ .-]?\d{{4}}(?!\d)|(?<![\w+])\+\d{{1,3}}[ .-]?(?:\(\d{{1,4}}\)[ .-]?)?(?:{_NUMBER}(?<![ .]\d)|{_NUMBER}))
+    | (?P<local>(?<![\w(])\(\d{{3}}\)[ ]?\d{{3}}[ .-]\d{{4}}(?!\d)|(?<![\d.-])\d{{3}}(?P<three>[.-])\d{{3}}(?P=three)\d{{4}}(?![\d-]))
     """,
     re.VERBOSE | re.ASCII,
 )

@@ -236,6 +236,21 @@ def test_pseudonyms_keep_format_and_links():
     assert p.text(clean) == (clean, 0)
 
 
+def test_pseudonyms_of_ordinary_phone_numbers_and_ibans():
+    p = pseudonyms.Pseudonymizer(b"test key")
+    values = ["+33 6 12 34 56 78", "+33612345678", "+45 1 2 3 4 5 6 7 8", "+49 (30) 1234", "+4930123456", "+44 20 7946 0958",
+              "AT61 1904 3002 3457 3201", "AT611904300234573201", "NO93 8601 1117 947", "DE89 3704 0044 0532 0130 00"]  # invented or from manuals
+    for value in values:
+        for before, after in (("", ""), ("call ", " BIC"), ("(", ") 2 times"), ("", " 2 times"), ("", ", IBAN")):
+            if value.startswith("+45 1") and after == " 2 times":
+                continue  # nothing tells where such a number ends
+            new, n = p.text(before + value + after)
+            assert n == 1 and new.startswith(before) and new.endswith(after) and len(new) == len(before + value + after), new
+            assert new[len(before):len(new) - len(after)] == p.text(value)[0] != value
+    both = "AT61 1904 3002 3457 3201 NO93 8601 1117 947"
+    assert p.text(both) == (" ".join(p.text(v)[0] for v in (both[:24], both[25:])), 2)
+
+
 def test_language_of_held_out_documents(spark, odd):
     words = {"xx": ["alpha", "alphine", "gorma", "tal"], "yy": ["brumo", "brusk", "zelek", "ov"]}
     rng = random.Random(6)

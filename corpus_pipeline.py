@@ -13,7 +13,7 @@ from farthing.llm.language import fit_language_model, identify
 from farthing.llm.line_dedup import drop_repeated_lines
 from farthing.llm.packing import packed_sequences
 from farthing.llm.pseudonyms import pseudonymize, secret_key
-from farthing.llm.simhash import near_duplicates
+from farthing.llm.simhash import first_of_groups
 from farthing.session import fresh_folder
 
 
@@ -39,13 +39,8 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates: the one with the smallest id.
-
-    Rows that repeat an id count as one document. Rows without an id stay.
-    """
-    first = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    named = docs.where("doc_id is not null").join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.unionByName(docs.where("doc_id is null")).select(docs.columns)
+    """Keep one document of each group of near duplicates: the one with the smallest id, or any if none has an id."""
+    return first_of_groups(docs)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -242,6 +242,20 @@ def connected(links: DataFrame) -> DataFrame:
         stars.select(F.col("b").alias("member"), F.col("b").alias("root")).distinct())
 
 
+def _groups(printed: DataFrame, max_bits: int) -> DataFrame:
+    """The group of each fingerprint in ``printed`` (doc_id, fingerprint): fingerprint, root, component_id.
+
+    ``root`` is one of the group's fingerprints and tells groups apart, also where rows of several groups share an id.
+    """
+    distinct = printed.groupBy("fingerprint").agg(F.min("doc_id").alias("first")).checkpoint()
+    groups = connected(near_links(distinct, max_bits)).withColumnRenamed("member", "fingerprint")
+    named = groups.join(distinct, "fingerprint")
+    names = named.groupBy("root").agg(F.min("first").alias("name"))
+    named = named.join(names, "root").select("fingerprint", "root", "name")
+    return distinct.join(named, "fingerprint", "left").select(
+        "fingerprint", F.coalesce("root", "fingerprint").alias("root"), F.coalesce("name", "first").alias("component_id"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """The group of near duplicates of each row of ``docs`` (doc_id, text).
 
@@ -253,15 +267,28 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     """
     shared_work_dir(docs.sparkSession)
     printed = docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint")).checkpoint()
-    distinct = printed.groupBy("fingerprint").agg(F.min("doc_id").alias("first")).checkpoint()
-    groups = connected(near_links(distinct, max_bits)).withColumnRenamed("member", "fingerprint")
-    named = groups.join(distinct, "fingerprint")
-    names = named.groupBy("root").agg(F.min("first").alias("name"))
-    named = named.join(names, "root").select("fingerprint", "name")
-    component = distinct.join(named, "fingerprint", "left").select("fingerprint", F.coalesce("name", "first").alias("component_id"))
+    component = _groups(printed, max_bits).drop("root")
     return printed.join(component, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def first_of_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """One row of ``docs`` for each group of near duplicates: the one with the smallest doc_id.
+
+    Rows that share an id are told apart by a hash of their text. Rows without an id come last.
+    """
+    shared_work_dir(docs.sparkSession)
+    row = ["_unnamed", "_id", "_text"]
+    keyed = docs.withColumns({
+        "_unnamed": F.col("doc_id").isNull(),
+        "_id": F.coalesce("doc_id", F.lit(0).cast(docs.schema["doc_id"].dataType)),
+        "_text": F.xxhash64("text"),
+    })
+    printed = keyed.select("doc_id", *row, fingerprint(F.col("text"), shingle_words).alias("fingerprint")).checkpoint()
+    firsts = printed.groupBy("fingerprint").agg(F.min(F.struct(*row)).alias("_first"))
+    kept = firsts.join(_groups(printed, max_bits), "fingerprint").groupBy("root").agg(F.min("_first").alias("_first")).select("_first.*")
+    return keyed.join(kept, row, "left_semi").dropDuplicates(row).select(docs.columns)
+
+
 def find_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's SimHash as 16 hexadecimal digits, and its group: doc_id, fingerprint, component_id."""
     found = near_duplicates(spark.read.parquet(f"{source_dir}/documents.parquet"))

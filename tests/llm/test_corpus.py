@@ -120,6 +120,14 @@ def test_simhash_groups_equal_brute_force(spark, odd, monkeypatch):
     assert simhash.near_duplicates(odd.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    rng = random.Random(8)
+    a, b, c, d = (" ".join(f"w{rng.randrange(10**6)}" for _ in range(60)) for _ in range(4))
+    rows = [(5, a), (5, b), (5, b), (6, b), (None, a), (None, c), (None, c), (None, d), (7, d)]
+    kept = simhash.first_of_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter([(5, a), (5, b), (None, c), (7, d)])
+
+
 def test_later_occurrences_of_three_lines_go(spark, odd):
     passage = "first shared line\nsecond shared line\nthird shared line\nfourth shared line"
     docs = documents(spark, [f"a\n{passage}\nb", f"c\nd\n{passage}\ne", passage, "hello\nfirst shared line\nbye", "\n\n\n\n"])

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farthing.llm.groups import join_groups
 from farthing.llm.line_dedup import bind
 from farthing.session import shared_work_dir
 
@@ -104,10 +105,15 @@ def _with_texts(docs: DataFrame, rows: DataFrame) -> DataFrame:
     return docs.join(wanted, F.col("_id").eqNullSafe(F.col("_i")) & (F.col("_hash") == F.col("_h"))).drop("_i", "_h")
 
 
-def _mixed(docs: DataFrame, rows: DataFrame) -> DataFrame:
+def _grouped(rows: DataFrame) -> DataFrame:
+    """``rows`` with the size of each one's group, by ``_print``, and the row that stays of it (``_kept``)."""
+    groups = rows.groupBy("_print").agg(F.count("*").alias("group_size"), F.max(F.struct("_id", "_row")).alias("_kept"))
+    return join_groups(rows, groups.checkpoint(), "_print", "group_size")
+
+
+def _mixed(docs: DataFrame, grouped: DataFrame) -> DataFrame:
     """The values of ``_print`` that different texts have, found by comparing the texts themselves."""
-    shared = rows.groupBy("_print").agg(F.count("*").alias("_n")).where("_n > 1").select("_print")
-    texts = _with_texts(docs, rows.join(shared, "_print", "left_semi"))
+    texts = _with_texts(docs, grouped.where("group_size > 1"))
     lower = F.translate(F.coalesce("text", F.lit("")), CAPITALS, SMALL).cast("binary")
     pieces = texts.select("_print", F.explode(_pieces(lower, PIECE_BYTES)).alias("_p")).select("_print", "_p._at", "_p._piece")
     return (pieces.groupBy("_print", "_at").agg(F.min("_piece").alias("_least"), F.max("_piece").alias("_most"))
@@ -135,20 +141,20 @@ def exact_duplicates(docs: DataFrame, primes: Sequence[int] = PRIMES, huge_bytes
         rows = rows.join(huge, F.col("_id").eqNullSafe(F.col("_i")) & (F.col("_hash") == F.col("_h")), "left").withColumn(
             "print", F.coalesce("print", "_whole")).drop("_i", "_h", "_whole")
     rows = rows.withColumn("_print", F.array("size", "print"))
-    for prime in primes[1:]:
-        mixed = _mixed(docs, rows).checkpoint()
+    grouped = _grouped(rows)
+    for prime in [*primes[1:], None]:
+        mixed = _mixed(docs, grouped).checkpoint()
         if mixed.isEmpty():
             break
+        if prime is None:
+            raise ValueError("different texts have equal fingerprints by all primes; pass more of them")
         apart = _with_texts(docs, rows.join(mixed, "_print", "left_semi"))
         apart = apart.select(F.col("_id").alias("_i"), F.col("_hash").alias("_h"),
                              _printed(F.col("text"), prime, 1 << 62)["print"].alias("_next")).dropDuplicates(["_i", "_h"])
         rows = rows.join(apart, F.col("_id").eqNullSafe(F.col("_i")) & (F.col("_hash") == F.col("_h")), "left").withColumn(
             "_print", F.concat("_print", F.array_compact(F.array("_next")))).drop("_i", "_h", "_next").checkpoint()
-    else:
-        if not _mixed(docs, rows).isEmpty():
-            raise ValueError("different texts have equal fingerprints by all primes; pass more of them")
-    groups = rows.groupBy("_print").agg(F.count("*").alias("group_size"), F.max(F.struct("_id", "_row")).alias("_kept"))
-    return rows.join(groups, "_print").select(
+        grouped = _grouped(rows)
+    return grouped.select(
         F.col("_id").alias("doc_id"), F.col("_kept._id").alias("keep_id"), "group_size",
         (F.col("_row") == F.col("_kept._row")).alias("kept"), F.col("sha256").alias("text_sha256"))
 

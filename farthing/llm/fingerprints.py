@@ -124,15 +124,16 @@ def with_next(docs: DataFrame, columns: dict[str, str], key: str = "doc_id") ->
     blocks = min(MAX_BLOCKS, max(1, ceil(count / BLOCK_DOCUMENTS)))
     quantiles = min(blocks, 200)
     cuts = docs.agg(F.percentile_approx(key, [i / quantiles for i in range(quantiles + 1)], 10_000)).first()[0] or [0]
-    edges = sorted({low or 0, *cuts, (high or 0) + 1})
+    edges = sorted({low or 0, *cuts, high or 0})
     parts = ceil(blocks / quantiles)
 
     # quantiles even out uneven keys; within each, equal steps of the key are fine enough
     edge = F.lit(edges)
     segment = F.size(F.filter(edge, lambda e: e <= F.col(key)))
-    start, end = F.get(edge, segment - 1), F.get(edge, segment)
+    start, end = [F.get(edge, segment - back).cast("double") for back in (1, 0)]  # doubles: ids may lie 2^64 apart
+    along = F.coalesce((F.col(key).cast("double") - start) / F.greatest(end - start, F.lit(1.0)), F.lit(0.0))
     block = F.when(F.col(key).isNull(), F.lit(-1)).otherwise(
-        segment * parts + F.floor((F.col(key) - start) / (end - start) * parts)).cast("long")
+        segment * parts + F.least(F.floor(along * parts), F.lit(parts - 1))).cast("long")
     placed = docs.withColumn("_block", block)
     firsts = placed.groupBy("_block").agg(F.max(key).alias("_top"))
     ring = Window.orderBy(F.desc("_block"))

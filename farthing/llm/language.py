@@ -8,13 +8,13 @@ text gets the language with the highest sum over all its words.
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,7 +31,8 @@ GRAM_LENGTHS = (4, 3, 2, 1)
 #: Distinct words whose scores a task remembers.
 KNOWN_WORDS = 200_000
 
-_WORD = re.compile(r"[^\W\d_]+")
+#: Number signs such as ² and Ⅳ are no letters.
+_WORD = regex.compile(r"\p{L}+")
 
 
 @dataclass(frozen=True)

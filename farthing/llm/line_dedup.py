@@ -3,7 +3,9 @@
 Every three consecutive lines of a document are a window; a document of fewer
 lines is one window as a whole. Blank lines don't count: they stay or go with
 the line before them. A window found in several places keeps its first
-one, by document id and then by line; the lines of its later occurrences go.
+one, by document id and then by line; the lines of its later occurrences go,
+but for those that are part of a first occurrence in the same document (in a run
+of equal lines, three stay).
 Overlapping windows cover a repeated passage of three lines or more, while a lone
 line that many longer documents share (a greeting, a licence notice) stays.
 """
@@ -65,12 +67,19 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     order = F.struct(F.col("_doc").isNull().alias("unnamed"), *row, "_at")
     # combined within each task before the shuffle, so a passage in a third of all documents is a few rows here
     repeated = found.groupBy(*_WINDOW).agg(F.min(order).alias("_first"), F.max(order).alias("_last")).where("_first != _last")
-    later = found.join(repeated.drop("_last"), _WINDOW).where(order != F.col("_first"))
-    covered = (later.groupBy(*row).agg(F.collect_set("_at").alias("_starts"))
-               .select(F.col("_doc").alias("_d"), F.col("_text").alias("_t"),
-                       F.flatten(F.transform("_starts", lambda i: F.array(*[i + k for k in range(WINDOW_LINES)]))).alias("_gone")))
-    marked = docs.withColumn("_text", F.xxhash64("text")).join(
-        covered, F.col("doc_id").eqNullSafe(F.col("_d")) & (F.col("_text") == F.col("_t")), "left")
+    at_home = F.col("_first._doc").eqNullSafe(F.col("_doc")) & (F.col("_first._text") == F.col("_text"))
+    kind = F.when(~at_home, "copied").when(F.col("_first._at") == F.col("_at"), "first").otherwise("again")
+    marks = found.join(repeated.drop("_last"), _WINDOW).select(*row, "_at", kind.alias("_kind"))
+
+    def lines(kind: str) -> Column:
+        starts = F.collect_set(F.when(F.col("_kind") == kind, F.col("_at")))
+        return F.flatten(F.transform(starts, lambda i: F.array(*[i + k for k in range(WINDOW_LINES)])))
+
+    covered = (marks.groupBy(*row).agg(F.array_union(lines("copied"), F.array_except(lines("again"), lines("first"))).alias("_gone"))
+               .where(F.size("_gone") > 0).toDF("_d", "_t", "_gone"))
+    held = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), *identity)  # keeps all names apart
+    marked = held.join(covered, F.col("_doc").eqNullSafe(F.col("_d")) & (F.col("_text") == F.col("_t")), "left")
+    text = F.col("_row.text")
 
     def kept(pieces: Column) -> Column:
         left = F.array_except(F.sequence(F.lit(0), F.size(pieces) - 1), F.col("_gone"))
@@ -79,10 +88,10 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     def counted(left: Column) -> Column:
         some = left.rlike(r"\S")
         return F.struct(F.when(some, left).otherwise("").alias("text"),
-                        (_n_lines(F.col("text")) - F.when(some, _n_lines(left)).otherwise(0)).cast("long").alias("n"))
+                        (_n_lines(text) - F.when(some, _n_lines(left)).otherwise(0)).cast("long").alias("n"))
 
-    new = F.when(F.col("_gone").isNotNull(), bind(bind(_pieces(F.col("text")), kept), counted))
-    columns = [F.coalesce("_new.text", "text").alias("text") if c == "text" else F.col(c) for c in docs.columns]
+    new = F.when(F.col("_gone").isNotNull(), bind(bind(_pieces(text), kept), counted))
+    columns = [F.coalesce("_new.text", text).alias(c) if c == "text" else F.col("_row").getField(c).alias(c) for c in docs.columns]
     return marked.withColumn("_new", new).select(*columns, F.coalesce("_new.n", F.lit(0).cast("long")).alias("n_removed_lines"))
 
 

@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from farthing.llm.groups import join_groups
 from farthing.session import shared_work_dir
 
 SHINGLE_WORDS = 3
@@ -243,17 +244,17 @@ def connected(links: DataFrame) -> DataFrame:
 
 
 def _groups(printed: DataFrame, max_bits: int) -> DataFrame:
-    """The group of each fingerprint in ``printed`` (doc_id, fingerprint): fingerprint, root, component_id.
+    """The group of each fingerprint in ``printed`` (doc_id, fingerprint): fingerprint, n_rows, root, component_id.
 
     ``root`` is one of the group's fingerprints and tells groups apart, also where rows of several groups share an id.
     """
-    distinct = printed.groupBy("fingerprint").agg(F.min("doc_id").alias("first")).checkpoint()
+    distinct = printed.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count("*").alias("n_rows")).checkpoint()
     groups = connected(near_links(distinct, max_bits)).withColumnRenamed("member", "fingerprint")
     named = groups.join(distinct, "fingerprint")
     names = named.groupBy("root").agg(F.min("first").alias("name"))
     named = named.join(names, "root").select("fingerprint", "root", "name")
     return distinct.join(named, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("root", "fingerprint").alias("root"), F.coalesce("name", "first").alias("component_id"))
+        "fingerprint", "n_rows", F.coalesce("root", "fingerprint").alias("root"), F.coalesce("name", "first").alias("component_id"))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
@@ -267,8 +268,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     """
     shared_work_dir(docs.sparkSession)
     printed = docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint")).checkpoint()
-    component = _groups(printed, max_bits).drop("root")
-    return printed.join(component, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    component = _groups(printed, max_bits).drop("root").checkpoint()
+    return join_groups(printed, component, "fingerprint", "n_rows").select("doc_id", "fingerprint", "component_id")
 
 
 def first_of_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
@@ -277,16 +278,13 @@ def first_of_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     Rows that share an id are told apart by a hash of their text. Rows without an id come last.
     """
     shared_work_dir(docs.sparkSession)
-    row = ["_unnamed", "_id", "_text"]
-    keyed = docs.withColumns({
-        "_unnamed": F.col("doc_id").isNull(),
-        "_id": F.coalesce("doc_id", F.lit(0).cast(docs.schema["doc_id"].dataType)),
-        "_text": F.xxhash64("text"),
-    })
-    printed = keyed.select("doc_id", *row, fingerprint(F.col("text"), shingle_words).alias("fingerprint")).checkpoint()
-    firsts = printed.groupBy("fingerprint").agg(F.min(F.struct(*row)).alias("_first"))
-    kept = firsts.join(_groups(printed, max_bits), "fingerprint").groupBy("root").agg(F.min("_first").alias("_first")).select("_first.*")
-    return keyed.join(kept, row, "left_semi").dropDuplicates(row).select(docs.columns)
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0).cast(docs.schema["doc_id"].dataType)).alias("id"),
+                   F.xxhash64("text").alias("text"))
+    keyed = docs.select(row.alias("row"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))  # keeps all names apart
+    printed = docs.select("doc_id", row.alias("row"), fingerprint(F.col("text"), shingle_words).alias("fingerprint")).checkpoint()
+    firsts = printed.groupBy("fingerprint").agg(F.min("row").alias("row"))
+    kept = firsts.join(_groups(printed, max_bits), "fingerprint").groupBy("root").agg(F.min("row").alias("row")).select("row")
+    return keyed.join(kept, "row", "left_semi").dropDuplicates(["row"]).select("doc.*")
 
 
 def find_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -140,6 +140,21 @@ def test_later_occurrences_of_three_lines_go(spark, odd):
     assert line_dedup.drop_repeated_lines(odd.limit(0)).count() == 0
 
 
+def test_first_occurrences_stay_whole(spark):
+    texts = ["}\n}\n}\n}\n}\nend", "A\nB\nA\nB\nA\nB\nA\nB", "x\ny\nz\nx\ny\nz\nlast", "p\n}\n}\n}\nq"]
+    new = {r["doc_id"]: r["text"] for r in line_dedup.drop_repeated_lines(documents(spark, texts)).collect()}
+    assert [new[i] for i in range(4)] == ["}\n}\n}\nend", "A\nB\nA\nB", "x\ny\nz\nlast", "p\nq"]
+
+
+def test_extra_columns_keep_their_values(spark):
+    names = ["_id", "_text", "_unnamed", "_doc", "_row", "row", "doc", "fingerprint", "_gone", "a.b"]  # names that steps could use
+    docs = documents(spark, ["one two\nthree\nfour", "five", "one two\nthree\nfour"]).withColumns({n: F.lit(n) for n in names if n != "a.b"})
+    docs = docs.withColumn("a.b", F.lit("a.b"))
+    for kept, n in ((simhash.first_of_groups(docs), 2), (line_dedup.drop_repeated_lines(docs).drop("n_removed_lines"), 3)):
+        assert kept.dtypes == docs.dtypes
+        assert [tuple(r)[5:] for r in kept.collect()] == [tuple(names)] * n
+
+
 def test_copies_of_short_texts_go(spark):
     texts = ["one line", "two\nlines", "one line", "two\nlines  ", "one line\nand more", "one line\nin\na longer\ntext"]
     new = {r["doc_id"]: r for r in line_dedup.drop_repeated_lines(documents(spark, texts)).collect()}
@@ -169,6 +184,7 @@ def test_fingerprints_estimate_similarity(spark, odd):
 def test_next_row_by_descending_key(spark, monkeypatch):
     monkeypatch.setattr(fingerprints, "BLOCK_DOCUMENTS", 7)
     ids = random.Random(2).sample(range(10**9), 40) + list(range(60))
+    ids += [2**63 - 1, 2**63 - 2, -2**63, 5 - 2**63]
     docs = spark.createDataFrame([(i, str(i)) for i in ids], "doc_id long, text string")
     rows = {r["doc_id"]: r["after"] for r in fingerprints.with_next(docs, {"text": "after"}).collect()}
     order = sorted(ids, reverse=True)
@@ -266,6 +282,7 @@ def test_language_of_held_out_documents(spark, odd):
     model = language.fit_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
     scorer = language.LanguageScorer(model)
     assert scorer.text("gorma tal alphines")[0] == "xx" and scorer.text("Bruskek OV")[0] == "yy"
+    assert [scorer.text(t)[0] for t in ("²", "½ Ⅳ", "3", "_")] == ["und"] * 4
     found = odd.select("text", language.identify(F.col("text"), model).alias("f")).select("text", "f.*").collect()
     for r in found:
         assert (r["lang_pred"] == "und") == (not any(map(str.isalpha, r["text"] or ""))) and 0 <= r["score"] <= 1

@@ -16,12 +16,12 @@ import argparse
 import inspect
 from datetime import datetime, timezone
 
-from farthing.jobs import fact, functions, operators, pricing
+from farthing.jobs import activity, fact, functions, operators, pricing
 from farthing.plans.refresh import load_fact
 from farthing.session import local_session
 from farthing.sources.tables import read_payment_sources
 
-JOB_MODULES = (functions, operators, pricing, fact)
+JOB_MODULES = (functions, operators, pricing, fact, activity)
 
 
 def find_job(name: str):

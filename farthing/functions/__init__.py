@@ -4,6 +4,7 @@ from farthing.functions.clock import (
     as_utc,
     load_timestamp,
     minute_text,
+    run_clock,
     time_text,
     utc_instant,
     utc_wall,
@@ -24,6 +25,7 @@ __all__ = [
     "num",
     "one_if_null",
     "row_key",
+    "run_clock",
     "surrogate_key",
     "time_text",
     "to_cents",

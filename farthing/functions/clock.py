@@ -25,6 +25,11 @@ def as_utc(now: datetime) -> datetime:
     return now.astimezone(timezone.utc)
 
 
+def run_clock(now: datetime | None) -> datetime:
+    """The clock of a run: the given one, or the present time. Call it once per run."""
+    return datetime.now(timezone.utc) if now is None else now
+
+
 def wall_literal(wall: datetime) -> Column:
     """A ``timestamp_ntz`` literal with exactly this wall time (no zone shift)."""
     naive = wall.replace(tzinfo=None) if wall.tzinfo is None else as_utc(wall).replace(tzinfo=None)

@@ -1,14 +1,11 @@
 """Runnable jobs: each takes ``(spark, source_dir)`` and returns a DataFrame.
 
 ``source_dir`` is a folder holding one ``<table>.parquet`` per source. The
-jobs that depend on the run's clock take it as ``now``.
+jobs that depend on the run's clock take it as ``now``, which defaults to the
+present time.
 
 ``functions``: column expressions applied to the sources; ``operators``:
 filters, lookups, unions and watermark selection; ``pricing``: the pricing
-rules and ledgers; ``fact``: the fact, its keys, checks, loads and reports.
+rules and ledgers; ``fact``: the fact, its keys, checks, loads and reports;
+``activity``: what wallets do over time, and the prices that applied.
 """
-
-from datetime import datetime, timezone
-
-# Clock (UTC) of jobs that are called without one: results then depend on the sources alone.
-FACT_CLOCK = datetime(2025, 2, 1, 0, 0, 0, tzinfo=timezone.utc)

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farthing.jobs import FACT_CLOCK
+from farthing.functions.clock import run_clock
 from farthing.operators.contracts import (
     cardinality_violations,
     conform,
@@ -32,16 +32,18 @@ from farthing.session import fresh_folder
 from farthing.sources.tables import PaymentSources, read_payment_sources
 
 
-def _fact(spark: SparkSession, source_dir: str, now: datetime = FACT_CLOCK) -> tuple[PaymentSources, DataFrame]:
+def _fact(spark: SparkSession, source_dir: str, now: datetime | None = None) -> tuple[PaymentSources, DataFrame]:
+    now = run_clock(now)
     src = read_payment_sources(spark, source_dir)
     return src, build_fact(src, now)
 
 
-def fact_full(spark: SparkSession, source_dir: str, now: datetime = FACT_CLOCK) -> DataFrame:
+def fact_full(spark: SparkSession, source_dir: str, now: datetime | None = None) -> DataFrame:
     """Build, check and publish the whole fact into a new table; return the published table.
 
     The table goes to a fresh folder below the session's shared work folder.
     """
+    now = run_clock(now)
     src = read_payment_sources(spark, source_dir)
     target = fresh_folder(spark, "transactions_fact")
     load_fact(spark, src, target, now, full_refresh=True)
@@ -62,61 +64,61 @@ def flag_is_employee(spark: SparkSession, source_dir: str) -> DataFrame:
     return keys.select(F.col("id").alias("txn_key"), "client_key", "employee_key", "is_employee").distinct()
 
 
-def check_contract(spark: SparkSession, source_dir: str, now: datetime = FACT_CLOCK) -> DataFrame:
+def check_contract(spark: SparkSession, source_dir: str, now: datetime | None = None) -> DataFrame:
     """The fact conformed to its declared columns, types and order (schema checked without reading rows)."""
     _, fact = _fact(spark, source_dir, now)
     return conform(fact, FACT_CONTRACT)
 
 
-def check_not_null(spark: SparkSession, source_dir: str, now: datetime = FACT_CLOCK) -> DataFrame:
+def check_not_null(spark: SparkSession, source_dir: str, now: datetime | None = None) -> DataFrame:
     """NULL counts of the fact's not-null columns."""
     _, fact = _fact(spark, source_dir, now)
     return null_violations(fact, NOT_NULL)
 
 
-def check_primary_key(spark: SparkSession, source_dir: str, now: datetime = FACT_CLOCK) -> DataFrame:
+def check_primary_key(spark: SparkSession, source_dir: str, now: datetime | None = None) -> DataFrame:
     """Primary-key values of the fact held by more than one row."""
     _, fact = _fact(spark, source_dir, now)
     return duplicate_keys(fact, PRIMARY_KEY, "row_count")
 
 
-def check_foreign_keys(spark: SparkSession, source_dir: str, now: datetime = FACT_CLOCK) -> DataFrame:
+def check_foreign_keys(spark: SparkSession, source_dir: str, now: datetime | None = None) -> DataFrame:
     """Per foreign key: fact rows pointing at no parent row, and rows with NULL there."""
     src, fact = _fact(spark, source_dir, now)
     return orphans(fact, FOREIGN_KEYS, parents(src))
 
 
-def check_many_to_one(spark: SparkSession, source_dir: str, now: datetime = FACT_CLOCK) -> DataFrame:
+def check_many_to_one(spark: SparkSession, source_dir: str, now: datetime | None = None) -> DataFrame:
     """Per relationship: fact rows whose key matches several parent rows."""
     src, fact = _fact(spark, source_dir, now)
     return cardinality_violations(fact, FOREIGN_KEYS, parents(src))
 
 
-def fact_contract_report(spark: SparkSession, source_dir: str, now: datetime = FACT_CLOCK) -> DataFrame:
+def fact_contract_report(spark: SparkSession, source_dir: str, now: datetime | None = None) -> DataFrame:
     """All contract checks of the fact in one report (one scan of the fact)."""
     src, fact = _fact(spark, source_dir, now)
     return contract_report(fact, NOT_NULL, PRIMARY_KEY, FOREIGN_KEYS, parents(src))
 
 
-def profit_by_created_day(spark: SparkSession, source_dir: str, now: datetime = FACT_CLOCK) -> DataFrame:
+def profit_by_created_day(spark: SparkSession, source_dir: str, now: datetime | None = None) -> DataFrame:
     """Daily rows, transactions, cost, revenue and profit by creation date."""
     _, fact = _fact(spark, source_dir, now)
     return reports.profit_by_created_day(fact)
 
 
-def profit_by_wallet(spark: SparkSession, source_dir: str, now: datetime = FACT_CLOCK) -> DataFrame:
+def profit_by_wallet(spark: SparkSession, source_dir: str, now: datetime | None = None) -> DataFrame:
     """Rows, transactions, cost, revenue and profit per wallet."""
     _, fact = _fact(spark, source_dir, now)
     return reports.profit_by_wallet(fact)
 
 
-def fanout_txn_keys(spark: SparkSession, source_dir: str, now: datetime = FACT_CLOCK) -> DataFrame:
+def fanout_txn_keys(spark: SparkSession, source_dir: str, now: datetime | None = None) -> DataFrame:
     """Transactions that produced more than one fact row."""
     _, fact = _fact(spark, source_dir, now)
     return reports.fanout_txn_keys(fact)
 
 
-def unresolved_keys_report(spark: SparkSession, source_dir: str, now: datetime = FACT_CLOCK) -> DataFrame:
+def unresolved_keys_report(spark: SparkSession, source_dir: str, now: datetime | None = None) -> DataFrame:
     """Per dimension key column, fact rows where the key stayed unresolved."""
     _, fact = _fact(spark, source_dir, now)
     return reports.unresolved_keys(fact)
@@ -142,13 +144,13 @@ def late_rows_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.late_rows(read_payment_sources(spark, source_dir).transactions_dimension)
 
 
-def profit_by_type_and_day(spark: SparkSession, source_dir: str, now: datetime = FACT_CLOCK) -> DataFrame:
+def profit_by_type_and_day(spark: SparkSession, source_dir: str, now: datetime | None = None) -> DataFrame:
     """Daily rows, transactions, cost, revenue and profit per priced transaction type."""
     src, fact = _fact(spark, source_dir, now)
     return reports.profit_by_type_and_day(fact, src.transactions_dimension)
 
 
-def wallet_cohort_profit(spark: SparkSession, source_dir: str, now: datetime = FACT_CLOCK) -> DataFrame:
+def wallet_cohort_profit(spark: SparkSession, source_dir: str, now: datetime | None = None) -> DataFrame:
     """How many wallets of each first month stay active in later months, and the profit they bring.
 
     Reads the published fact, since the report needs it twice.

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farthing.functions.clock import load_timestamp, minute_text, time_text, utc_instant, wall_floor
+from farthing.functions.clock import load_timestamp, minute_text, run_clock, time_text, utc_instant, wall_floor
 from farthing.functions.money import num, to_cents, to_money
 from farthing.functions.text import joined_text, json_member_text, surrogate_key
 from farthing.sources.tables import read_source
@@ -108,5 +108,5 @@ def fn_load_timestamp(spark: SparkSession, source_dir: str, now: datetime | None
 
     The clock is read once; without one it is the present time.
     """
-    stamp = load_timestamp(datetime.now(timezone.utc) if now is None else now)
+    stamp = load_timestamp(run_clock(now))
     return read_source(spark, "transactions_dimension", source_dir).select("id", stamp.alias("loaddate"))

@@ -7,8 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farthing.functions.clock import utc_wall
-from farthing.jobs import FACT_CLOCK
+from farthing.functions.clock import run_clock, utc_wall
 from farthing.operators.ledger import union_distinct as distinct_union
 from farthing.operators.ledger import with_measures
 from farthing.operators.loading import high_watermark, newer_than
@@ -20,7 +19,7 @@ from farthing.operators.lookups import (
     mark_broadcastable,
     time_keys,
 )
-from farthing.plans.dimensions import DATE_ROLES, TIME_ROLES, client_ref, with_employee, with_wallet
+from farthing.plans.dimensions import DATE_ROLES, TIME_ROLES, client_ref, with_client, with_employee, with_wallet
 from farthing.plans.rules import (
     COST_LAYOUT,
     PRICED_TYPES,
@@ -145,8 +144,9 @@ def join_disbursement(spark: SparkSession, source_dir: str) -> DataFrame:
                   {"disbursement_id": "id", **{c: c for c in DISBURSEMENT_FIELDS}})
 
 
-def join_effective_dated(spark: SparkSession, source_dir: str, now: datetime = FACT_CLOCK) -> DataFrame:
+def join_effective_dated(spark: SparkSession, source_dir: str, now: datetime | None = None) -> DataFrame:
     """Bank payments with every processing price valid at creation (open periods last until the clock)."""
+    now = run_clock(now)
     src = read_payment_sources(spark, source_dir)
     rows = (src.transactions_dimension.where(of_types(typed("SEND_BANK_PAYMENT")))
             .select("id", "txntype", "transaction_createdat_local"))
@@ -176,8 +176,8 @@ def join_employee_interval(spark: SparkSession, source_dir: str) -> DataFrame:
 def join_json_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """Transactions with the current client named by their JSON client details."""
     src = read_payment_sources(spark, source_dir)
-    rows = src.transactions_dimension.select("id", client_ref().alias("client_ref"))
-    return lookup_current(rows, src.clients_dimension, [("client_ref", "clientid")], {"client_key": "id"})
+    rows = src.transactions_dimension.select("id", "clientdetails")
+    return with_client(rows, src).select("id", client_ref().alias("client_ref"), "client_key")
 
 
 def join_date_roles(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -47,7 +47,7 @@ def schema_changes(batch: StructType, target: StructType) -> list[tuple[str, str
     for name, dtype in t.items():
         if name not in b:
             out.append((name, "removed", dtype.simpleString(), None))
-        elif b[name] != dtype:
+        elif b[name].simpleString() != dtype.simpleString():  # nullability plays no part
             out.append((name, "retyped", dtype.simpleString(), b[name].simpleString()))
     for name, dtype in b.items():
         if name not in t:

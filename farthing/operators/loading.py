@@ -59,31 +59,18 @@ def upsert_table(spark: SparkSession, root: str, batch: DataFrame, key: str,
     """Upsert ``batch`` into the published table at ``root`` by ``key``; return the new version's path.
 
     A batch whose columns differ from the table's fails before anything is
-    written. The batch is written once, checked, and then merged. In a
-    partitioned table only partitions that lose or gain a row are rewritten;
-    at most the names of the partitions reach the driver. ``also_remove``
-    marks further rows of the table to drop.
+    written. The batch is written once, checked, and then merged into a new
+    version of the table. ``also_remove`` marks further rows of the table to drop.
     """
     current = snapshots.read_table(spark, root)
     assert_same_schema(batch.schema, current.schema)
-    layout = snapshots.read_layout(spark, root)
     run = snapshots.new_run_id()
     batch_path = snapshots.stage(batch, root, f"{run}-batch")
     written = spark.read.schema(current.schema).parquet(batch_path)
     for check in checks:
         check(written)
     stays = F.lit(True) if also_remove is None else ~F.coalesce(also_remove, F.lit(False))
-    if layout is None:
-        staged = snapshots.stage(upsert(current.where(stays), written, key), root, run)
-    else:
-        name = snapshots.partition_of(layout.partition)
-        touched = current.join(written.select(key).distinct(), key, "left_semi").select(name).union(written.select(name))
-        if also_remove is not None:
-            touched = touched.union(current.where(~stays).select(name))
-        changed = {r[0] for r in touched.distinct().collect()}
-        old = snapshots.read_folders(spark, root, layout, changed)
-        kept = {value: folder for value, folder in layout.folders.items() if value not in changed}
-        staged = snapshots.stage(upsert(old.where(stays), written, key), root, run, layout.partition, kept)
+    staged = snapshots.stage(upsert(current.where(stays), written, key), root, run)
     if before_publish is not None:
         before_publish(staged)
     path = snapshots.publish(spark, root, staged)

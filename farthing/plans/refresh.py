@@ -6,8 +6,7 @@ written rows, publish it as the table's new version.
 Incremental refresh: read the published fact's greatest ``loaddate`` (the
 watermark; 1900-01-01 for an empty table), take the transaction rows stamped
 strictly after it, build their fact rows, check the batch, and replace every
-published row whose ``txn_key`` occurs in the batch by the batch rows. Only
-the creation days that lose or gain a row are written anew. Both
+published row whose ``txn_key`` occurs in the batch by the batch rows. Both
 ledgers still see every transaction that shares a detail id with the batch
 (a semi-join prunes the rest), so a new row picks up ledger rows of older
 versions exactly as a full build would. The batch is written before it is
@@ -38,8 +37,7 @@ from farthing.sources.tables import PaymentSources
 # with several source rows (repeated rows, later versions) is a known property of
 # the source, not a build error.
 REPORTED_ONLY = ("many_to_one", "txn_key")
-# Column whose values are the published fact's partitions: the creation day.
-FACT_PARTITION = "date_txn_created_key"
+CREATION_DAY = "date_txn_created_key"
 
 
 @dataclass
@@ -48,6 +46,8 @@ class LoadResult:
     path: str
     watermark: datetime | None = None
     report: list[Row] = field(default_factory=list)
+    previous: str | None = None
+    """Path of the version before; None if there was none."""
 
 
 def check_fact(src: PaymentSources, written: DataFrame) -> list[Row]:
@@ -74,25 +74,27 @@ def facts_of(src: PaymentSources, rows: DataFrame, now: datetime, salt: str | No
 
 def full_load(spark: SparkSession, src: PaymentSources, target: str, now: datetime,
               before_publish: Callable[[str], None] | None = None, salt: str | None = None) -> LoadResult:
-    """Replace the fact table as a whole by a complete, checked rebuild, partitioned by creation day."""
+    """Replace the fact table as a whole by a complete, checked rebuild."""
     fact = build_fact(src, now, salt=salt)
-    staged = snapshots.stage(fact, target, snapshots.new_run_id(), FACT_PARTITION)
+    staged = snapshots.stage(fact, target, snapshots.new_run_id())
     report = check_fact(src, _read_written(spark, staged))
     if before_publish is not None:
         before_publish(staged)
-    return LoadResult("full", snapshots.publish(spark, target, staged), None, report)
+    previous = snapshots.current_path(spark, target)
+    return LoadResult("full", snapshots.publish(spark, target, staged), None, report, previous)
 
 
 def incremental_load(spark: SparkSession, src: PaymentSources, target: str, now: datetime,
                      before_publish: Callable[[str], None] | None = None, salt: str | None = None,
                      stamp_column: str = "loaddate") -> LoadResult:
     """Upsert the fact rows of transactions stamped after the published fact's watermark."""
+    previous = snapshots.current_path(spark, target)
     watermark = high_watermark_value(snapshots.read_table(spark, target), "loaddate")
     batch = facts_of(src, newer_than(src.transactions_dimension, watermark, stamp_column), now, salt)
     report: list[Row] = []
     path = upsert_table(spark, target, batch, "txn_key", [lambda written: report.extend(check_fact(src, written))],
                         before_publish)
-    return LoadResult("incremental", path, watermark, report)
+    return LoadResult("incremental", path, watermark, report, previous)
 
 
 def backfill_days(spark: SparkSession, src: PaymentSources, target: str, now: datetime, first: date, last: date,
@@ -109,10 +111,11 @@ def backfill_days(spark: SparkSession, src: PaymentSources, target: str, now: da
     days = src.date_dimension.where(F.col("full_date").between(F.lit(first), F.lit(last))).select("date_id")
     keys = [r[0] for r in days.collect()]
     report: list[Row] = []
+    previous = snapshots.current_path(spark, target)
     path = upsert_table(spark, target, facts_of(src, rows, now, salt), "txn_key",
                         [lambda written: report.extend(check_fact(src, written))], before_publish,
-                        also_remove=F.col(FACT_PARTITION).isin(keys))
-    return LoadResult("backfill", path, None, report)
+                        also_remove=F.col(CREATION_DAY).isin(keys))
+    return LoadResult("backfill", path, None, report, previous)
 
 
 def load_fact(spark: SparkSession, src: PaymentSources, target: str, now: datetime, full_refresh: bool = False,

@@ -10,31 +10,22 @@ publishing leaves the table as it was (its staging folder is ignored, and the
 next run needs no cleanup). Names starting with ``_`` are also skipped by
 Spark's own file listing.
 
-A table may be partitioned by an expression over its columns. Each partition
-is then a folder of its own, and a new version writes only the partitions that
-changed; a small ``_layout.json`` in the version names the folders of older
-versions that still hold the others. The rename publishes all of it together.
-
-Older versions are left in place; removing those parts that no layout in use
-names is an operator's decision. One writer per table is assumed.
+Every version is complete, so older ones can be removed at any time; that is an
+operator's decision. One writer per table is assumed. Plain Parquet can't replace
+some partitions of a table in one step; a table that must be refreshed without
+being rewritten belongs in a table format.
 """
 
 from __future__ import annotations
 
-import json
 import re
 import uuid
-from collections.abc import Mapping
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 VERSION_PREFIX = "v-"
 STAGING_PREFIX = "_staging-"
-LAYOUT_FILE = "_layout.json"
-PARTITION = "_partition"
 _VERSION_RE = re.compile(r"^v-(\d{6,})$")
 
 
@@ -45,59 +36,6 @@ def _hadoop_path(spark: SparkSession, path: str):
     return fs, hpath
 
 
-@dataclass(frozen=True)
-class Layout:
-    """How a version of a partitioned table lies in its root folder."""
-
-    partition: str
-    """SQL expression that deals out the rows: an integer, a date or plain text (NULL is a partition too)."""
-    schema: StructType
-    folders: Mapping[str, str]
-    """Folder below the root, per partition."""
-
-
-def partition_of(expression: str) -> Column:
-    """The name of each row's partition."""
-    return F.coalesce(F.expr(expression).cast("string"), F.lit("none")).alias(PARTITION)
-
-
-def read_layout(spark: SparkSession, root: str) -> Layout | None:
-    """Layout of the current version; None when the table has no partitions."""
-    version = current_path(spark, root)
-    fs, hpath = _hadoop_path(spark, f"{version}/{LAYOUT_FILE}")
-    if version is None or not fs.exists(hpath):
-        return None
-    stream = fs.open(hpath)
-    try:
-        stored = json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
-    finally:
-        stream.close()
-    own = version.rsplit("/", 1)[-1]
-    folders = stored["kept"] | {value: f"{own}/{name}" for value, name in stored["own"].items()}
-    return Layout(stored["partition"], StructType.fromJson(stored["schema"]), folders)
-
-
-def _write_layout(df: DataFrame, staged: str, partition: str, kept: Mapping[str, str]) -> None:
-    fs, hstaged = _hadoop_path(df.sparkSession, staged)
-    names = [s.getPath().getName() for s in fs.listStatus(hstaged) if s.isDirectory()]
-    own = {n.split("=", 1)[1]: n for n in names if n.startswith(f"{PARTITION}=")}
-    _, hpath = _hadoop_path(df.sparkSession, f"{staged}/{LAYOUT_FILE}")
-    stream = fs.create(hpath)
-    try:
-        stream.write(json.dumps({"partition": partition, "schema": df.schema.jsonValue(), "own": own,
-                                 "kept": dict(kept)}).encode())
-    finally:
-        stream.close()
-
-
-def read_folders(spark: SparkSession, root: str, layout: Layout, values: set[str] | None = None,
-                 schema: StructType | None = None) -> DataFrame:
-    """The rows of a partitioned version, or of some of its partitions only."""
-    schema = layout.schema if schema is None else schema
-    paths = [f"{root.rstrip('/')}/{f}" for v, f in layout.folders.items() if values is None or v in values]
-    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
-
-
 def published_versions(spark: SparkSession, root: str) -> list[int]:
     """Published version numbers of the table at ``root``, ascending."""
     fs, hroot = _hadoop_path(spark, root)
@@ -132,9 +70,11 @@ def read_table(spark: SparkSession, root: str, schema: StructType | None = None)
     path = current_path(spark, root)
     if path is None:
         raise FileNotFoundError(f"no published version of table {root!r}")
-    layout = read_layout(spark, root)
-    if layout is not None:
-        return read_folders(spark, root, layout, schema=schema)
+    return read_version(spark, path, schema)
+
+
+def read_version(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """One version of a table, by its path."""
     reader = spark.read if schema is None else spark.read.schema(schema)
     df = reader.parquet(path)
     return df if schema is None else df.select(*schema.fieldNames())
@@ -144,21 +84,10 @@ def new_run_id() -> str:
     return uuid.uuid4().hex[:16]
 
 
-def stage(df: DataFrame, root: str, run_id: str, partition: str | None = None,
-          kept: Mapping[str, str] | None = None) -> str:
-    """Write ``df`` completely into a fresh staging folder of the table; return its path.
-
-    With ``partition`` the result is a partitioned version that also holds the
-    folders in ``kept``. Rows are dealt out by partition first, so each has few
-    files; adaptive execution splits a partition that is too large for a task.
-    """
+def stage(df: DataFrame, root: str, run_id: str) -> str:
+    """Write ``df`` completely into a fresh staging folder of the table; return its path."""
     staged = f"{root.rstrip('/')}/{STAGING_PREFIX}{run_id}"
-    if partition is None:
-        df.write.mode("errorifexists").parquet(staged)
-        return staged
-    dealt = df.select("*", partition_of(partition)).hint("rebalance", F.col(PARTITION))
-    dealt.write.mode("errorifexists").partitionBy(PARTITION).parquet(staged)
-    _write_layout(df, staged, partition, kept or {})
+    df.write.mode("errorifexists").parquet(staged)
     return staged
 
 
@@ -177,10 +106,10 @@ def publish(spark: SparkSession, root: str, staged: str) -> str:
     return target
 
 
-def write_snapshot(df: DataFrame, root: str, partition: str | None = None) -> str:
+def write_snapshot(df: DataFrame, root: str) -> str:
     """Stage and publish ``df`` as the table's new current version."""
     spark = df.sparkSession
-    staged = stage(df, root, new_run_id(), partition)
+    staged = stage(df, root, new_run_id())
     return publish(spark, root, staged)
 
 

@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from farthing.operators.loading import upsert_table
 from farthing.plans.fact import SPINE_COLUMNS
-from farthing.plans.refresh import FACT_PARTITION, check_fact, empty_fact, facts_of
+from farthing.plans.refresh import check_fact, empty_fact, facts_of
 from farthing.sources import snapshots
 from farthing.sources.tables import PaymentSources
 
@@ -64,9 +64,9 @@ def upsert_arrivals(src: PaymentSources, target: str, arrivals: str, clock: Call
             upsert_table(spark, arrivals, latest, "id")
         else:
             latest = latest_versions(rows)
-            snapshots.write_snapshot(latest, arrivals, "to_date(transaction_createdat_local)")
+            snapshots.write_snapshot(latest, arrivals)
         if not snapshots.table_exists(spark, target):
-            snapshots.write_snapshot(empty_fact(spark), target, FACT_PARTITION)
+            snapshots.write_snapshot(empty_fact(spark), target)
         upsert_table(spark, target, facts_of(src, latest, clock()), "txn_key", [lambda written: check_fact(src, written)])
 
     return handle

@@ -78,3 +78,11 @@ def sources(spark: SparkSession, **tables: list) -> PaymentSources:
     defaults = {"date_dimension": calendar(), "time_dimension": minutes()}
     frames = {t: frame(spark, t, tables.get(t, defaults.get(t, []))) for t in SCHEMAS}
     return sources_from_frames(frames)
+
+
+def folder(spark: SparkSession, path: str, **tables: list) -> str:
+    """``sources`` written as Parquet tables below ``path``, for jobs that read a folder."""
+    src = sources(spark, **tables)
+    for t in SCHEMAS:
+        getattr(src, t).write.mode("errorifexists").parquet(f"{path}/{t}.parquet")
+    return str(path)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from farthing.jobs import fact, functions, operators
+from farthing.jobs import activity, fact, functions, operators
 from farthing.jobs.reference_sql import available, reference_sql
 from tests.compare import assert_same_rows, duckdb_over
 
@@ -17,17 +17,6 @@ JOBS = {
     "filter_not_reversed": operators.filter_not_reversed,
     "case_when": operators.case_when,
     "between_inclusive": operators.between_inclusive,
-    "join_tariff_inner": operators.join_tariff_inner,
-    "join_tariff_left": operators.join_tariff_left,
-    "join_bank_chain": operators.join_bank_chain,
-    "join_disbursement": operators.join_disbursement,
-    "join_effective_dated": operators.join_effective_dated,
-    "join_current_version": operators.join_current_version,
-    "join_employee_interval": operators.join_employee_interval,
-    "join_json_key": operators.join_json_key,
-    "join_date_roles": operators.join_date_roles,
-    "join_time_roles": operators.join_time_roles,
-    "join_profile_snowflake": operators.join_profile_snowflake,
     "agg_max_watermark": operators.agg_max_watermark,
     "union_distinct": operators.union_distinct,
     "fn_coalesce": functions.fn_coalesce,
@@ -46,6 +35,10 @@ JOBS = {
     "late_rows_report": fact.late_rows_report,
     "type_coverage": fact.type_coverage,
     "current_version_conflicts": fact.current_version_conflicts,
+    "price_period_gaps": activity.price_period_gaps,
+    "wallet_sessions": activity.wallet_sessions,
+    "linked_wallets": activity.linked_wallets,
+    "daily_limit_breaches": activity.daily_limit_breaches,
 }
 
 

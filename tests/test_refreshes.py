@@ -1,4 +1,4 @@
-"""Partition-level refreshes, backfills and late arrivals, on rows made up for the tests."""
+"""Refreshes, backfills and late arrivals, on rows made up for the tests."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from datetime import date, datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from farthing.operators.loading import upsert_batches
+from farthing.operators.loading import upsert_batches, upsert_table
 from farthing.plans.ledgers import COST_TOTALS, REVENUE_TOTALS, build_ledger, ledger_totals
 from farthing.plans.refresh import backfill_days, load_fact, published_fact
 from farthing.plans.reports import unpriced_transactions
@@ -31,20 +31,25 @@ def revenue(spark, root):
                   for r in published_fact(spark, root).collect())
 
 
-def test_refresh_rewrites_only_days_that_change(spark):
+def test_refresh_moves_a_transaction_to_its_new_day(spark):
     root = tempfile.mkdtemp(prefix="fact-") + "/fact"
     rows = [on_day("a", 3, 1.0), on_day("b", 4, 2.0), on_day("c", 5, 3.0), on_day("d", 6, 4.0)]
     load_fact(spark, sources(spark, transactions_dimension=rows), root, FIRST)
-    before = snapshots.read_layout(spark, root).folders
     # "a" moves to the day of "b"; its old version is gone from the source.
     moved = [on_day("a", 4, 1.5, loaddate=datetime(2024, 1, 21)), *rows[1:]]
     load_fact(spark, sources(spark, transactions_dimension=moved), root, NEXT)
-    after = snapshots.read_layout(spark, root).folders
-    assert set(before) - set(after) == {"20240103"}
-    assert {day for day in after if after[day] != before[day]} == {"20240104"}
     assert revenue(spark, root) == [("a", 20240104, 1.5), ("b", 20240104, 2.0), ("c", 20240105, 3.0), ("d", 20240106, 4.0)]
 
 
+def test_upsert_keeps_rows_whatever_their_text(spark):
+    root = tempfile.mkdtemp(prefix="table-") + "/table"
+    odd = ["a:b", "", " ", "x=y/%2F", "none", None, "é"]
+    snapshots.write_snapshot(spark.createDataFrame([(i, v) for i, v in enumerate(odd)] + [(99, "a:b")], "id int, v string"), root)
+    upsert_table(spark, root, spark.createDataFrame([(0, "new")], "id int, v string"), "id")
+    assert sorted((r["id"], str(r["v"])) for r in snapshots.read_table(spark, root).collect()) == [
+        (0, "new"), *[(i, str(v)) for i, v in enumerate(odd) if i], (99, "a:b")]
+
+
 def test_backfill_rebuilds_days_and_drops_vanished_transactions(spark):
     root = tempfile.mkdtemp(prefix="fact-") + "/fact"
     load_fact(spark, sources(spark, transactions_dimension=[on_day("a", 3, 1.0), on_day("b", 4, 2.0), on_day("c", 4, 3.0)]),
@@ -71,7 +76,7 @@ def test_late_older_version_changes_nothing(spark):
 
 def test_changed_batches_are_refused_and_others_load(spark):
     root = tempfile.mkdtemp(prefix="table-") + "/table"
-    snapshots.write_snapshot(spark.createDataFrame([(1, "a"), (2, "b")], "id int, v string"), root, "id")
+    snapshots.write_snapshot(spark.createDataFrame([(1, "a"), (2, "b")], "id int, v string"), root)
     refused = upsert_batches(spark, root, [
         ("wider", spark.createDataFrame([(1, "x", "n")], "id int, v string, note string")),
         ("same", spark.createDataFrame([(2, "y"), (3, "z")], "id int, v string"))], "id")

@@ -68,8 +68,10 @@ class ByteLevelCoder:
         if model["type"] != "BPE" or spec["normalizer"] or split["type"] != "ByteLevel" or split["add_prefix_space"]:
             raise ValueError("not a plain byte-level byte-pair tokenizer")
         symbols = byte_symbols()
-        self.as_symbols = dict(enumerate(symbols))
-        self.merges = MergeTransducer(merge_pairs(model), model["vocab"])
+        # the merges see each byte as the Latin-1 character of its value, so that words need no translation
+        plain = {ord(s): chr(b) for b, s in enumerate(symbols)}
+        self.merges = MergeTransducer([(a.translate(plain), b.translate(plain)) for a, b in merge_pairs(model)],
+                                      {token.translate(plain): i for token, i in model["vocab"].items()})
         self.split = regex.compile(BYTE_LEVEL_SPLIT)
         value = {s: b for b, s in enumerate(symbols)}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
@@ -84,7 +86,7 @@ class ByteLevelCoder:
         self.pieces = Memo(self._piece, KNOWN_PIECES)
 
     def _word(self, word: str) -> bytes:
-        ids = self.merges.ids(word.encode().decode("latin-1").translate(self.as_symbols))
+        ids = self.merges.ids(word if word.isascii() else word.encode().decode("latin-1"))
         return array("I", ids).tobytes()
 
     def _piece(self, piece: str) -> bytes:

@@ -8,8 +8,8 @@ properties which allow working from left to right:
 * a cut is the merge list's cut exactly if no merge would ever join across the
   border of two neighbouring tokens.
 
-So the transducer keeps, for each prefix, only its last token; words share many
-prefixes, so these are remembered from word to word. A token still to come
+So the transducer keeps, for each prefix, only its last token. Many words begin
+alike, so the cuts of their first symbols are remembered. A token still to come
 starts at most ``lookahead`` symbols back (the length of the longest token
 of the merge list). Tokens are final, and are emitted, once the cuts of all
 prefixes in that window share them; the memory in use does not grow with the
@@ -23,6 +23,8 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from farthing.llm.memo import Memo
 
 NEVER = float("inf")
+#: First symbols of a word whose cuts are remembered, and for how many beginnings.
+HEAD_SYMBOLS, KNOWN_HEADS = 5, 100_000
 
 
 class MergeTransducer:
@@ -38,12 +40,12 @@ class MergeTransducer:
         if len(self.parts) != len(merges):
             raise ValueError("two merges make the same token")
         self.vocabulary = dict(vocabulary)
+        self.text = {i: token for token, i in self.vocabulary.items()}
         self.lookahead = max(map(len, self.vocabulary), default=1)
-        self.endings = {token[i:] for token in self.vocabulary for i in range(len(token))}
-        self.token = {t: t for t in self.vocabulary}  # one string object per token, so its hash is computed once
-        self.border = Memo(lambda pair: self._holds(*pair), 300_000)
+        self.base = max(self.text, default=0) + 1
+        self.border = Memo(lambda pair: self._holds(*map(self.text.get, divmod(pair, self.base))), 500_000)
         self.spines = Memo(self._spines, 50_000)
-        self.last = Memo(self._last, 200_000)
+        self.heads = Memo(lambda head: self._grow(head, [None], [0], 1), KNOWN_HEADS)
 
     def _spines(self, token: str) -> tuple[list[tuple[str, float]], list[tuple[str, float]]]:
         """The symbols that stand at the token's left and right border while it is being merged.
@@ -74,58 +76,45 @@ class MergeTransducer:
                     return False
         return True
 
-    def _last(self, prefix: str) -> str:
-        """The last token of the cut of ``prefix``."""
-        start = len(prefix) - 1
-        while start >= 0:
-            piece = prefix[start:]
-            if piece not in self.endings:
-                break
-            found = self.token.get(piece)
-            if found is not None and (start == 0 or self.border[self.last[prefix[:start]], found]):
-                return found
-            start -= 1
-        raise ValueError(f"the vocabulary has no token for {prefix[-1:]!r}")
+    def _grow(self, word: str, last: list[int | None], starts: list[int], first: int) -> tuple[list[int | None], list[int]]:
+        """Add the cuts of all prefixes of ``word`` from ``first`` symbols on.
+
+        ``last[k]`` is the last token of the cut of the first k symbols, and ``starts[k]`` where it starts.
+        """
+        known, border, base = self.vocabulary.get, self.border, self.base
+        for end in range(first, len(word) + 1):
+            for start in range(end - 1, -1, -1):
+                token = known(word[start:end])
+                if token is not None and (last[start] is None or border[last[start] * base + token]):
+                    break
+            else:
+                raise ValueError(f"the vocabulary has no token for {word[end - 1:end]!r}")
+            last.append(token)
+            starts.append(start)
+        return last, starts
 
     def ids(self, word: str) -> Iterable[int]:
         """Token ids of ``word``. Of a word longer than the lookahead they come as a stream."""
         if len(word) > self.lookahead:
             return self.stream(word)
-        found, end = [], len(word)
-        while end > 0:
-            token = self.last[word[:end]]
-            found.append(self.vocabulary[token])
-            end -= len(token)
-        found.reverse()
-        return found
+        last, starts = self.heads[word[:HEAD_SYMBOLS]]
+        if len(word) > HEAD_SYMBOLS:
+            last, starts = self._grow(word, last[:], starts[:], HEAD_SYMBOLS + 1)
+        return self._trace(last, starts, len(word))
 
     def stream(self, word: str) -> Iterator[int]:
         """Token ids of ``word``, each emitted as soon as no later symbol can change it."""
-        token, endings, border = self.token, self.endings, self.border
-        last: list[str | None] = [None]  # last[k]: last token of the cut of the first `base + k` symbols
-        starts = [0]  # where that token starts, counted from `base`
-        base, size, full = 0, len(word), 4 * self.lookahead
-        for end in range(1, size + 1):
-            start = end - 1
-            while True:
-                piece = word[start:end]
-                if piece not in endings or start < base:
-                    raise ValueError(f"the vocabulary has no token for {word[end - 1:end]!r}")
-                found = token.get(piece)
-                if found is not None:
-                    before = last[start - base]
-                    if before is None or border[before, found]:
-                        break
-                start -= 1
-            last.append(found)
-            starts.append(start - base)
-            if len(last) > full and end < size:
+        last: list[int | None] = [None]
+        starts, base, size, step = [0], 0, len(word), self.lookahead
+        while base + len(last) <= size:
+            # an open cut reaches back to `base` at most, so the rest of the word is cut from there
+            self._grow(word[base:base + len(last) - 1 + step], last, starts, len(last))
+            if len(last) > 4 * step and base + len(last) <= size:
                 settled = self._settled(starts)
                 if settled:
                     yield from self._trace(last, starts, settled)
                     last, starts = last[settled:], [max(0, s - settled) for s in starts[settled:]]
                     base += settled
-                full = len(last) + 2 * self.lookahead
         yield from self._trace(last, starts, size - base)
 
     def _settled(self, starts: list[int]) -> int:
@@ -137,9 +126,9 @@ class MergeTransducer:
             open_ends.add(starts[latest])
         return open_ends.pop()
 
-    def _trace(self, last: list[str | None], starts: list[int], end: int) -> Iterator[int]:
+    def _trace(self, last: list[int | None], starts: list[int], end: int) -> Iterator[int]:
         found = []
         while end > 0:
-            found.append(self.vocabulary[last[end]])
+            found.append(last[end])
             end = starts[end]
         return reversed(found)

@@ -9,11 +9,13 @@ linked. Without the key it can't be undone.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import math
 import os
 import re
 import secrets
+from bisect import bisect_left
 from collections.abc import Iterator
 from datetime import date
 
@@ -24,7 +26,11 @@ from pyspark.sql import functions as F
 #: Environment variable with the secret that pseudonyms depend on.
 KEY_VARIABLE = "FARTHING_PSEUDONYM_KEY"
 ROUNDS = 10
-FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
+FIRST_YEAR, LAST_YEAR = 1900, 2099
+
+#: Country codes of phone numbers that have one or two digits; all others have three.
+SHORT_CODES = ("1 7 20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 51 52 53 54 55 56 57 58 60 61 62 63 64 65 66 "
+               "81 82 84 86 90 91 92 93 94 95 98").split()
 
 #: Characters of an IBAN by country.
 IBAN_LENGTHS = {
@@ -37,12 +43,15 @@ _IBAN = "|".join(rf"(?:{'|'.join(countries.split())})\d\d(?:\ ?[A-Z0-9]){{{n - 4
 #: A phone number behind the country code. It may have single digits between separators.
 _NUMBER = r"\d(?:[ .-]?\d){3,11}(?!\d)"
 
+#: Characters of the name in an address: besides ASCII, Latin, Greek and Cyrillic letters.
+_NAME = r"\w.+%\-À-ÖØ-öø-ɏͰ-ӿ"
+
 FORMATS = re.compile(
     rf"""
-      (?P<email>(?<![\w.+%-])[\w.+%-]{{1,64}}@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{{2,}})
+      (?P<email>(?<![{_NAME}])[{_NAME}]{{1,64}}@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{{2,}})
     | (?P<secret>(?i:token|secret|password|passwd|api[_-]?key|access[_-]?key)["']?\s{{0,3}}[:=]\s{{0,3}}["']?[A-Za-z0-9_+/=-]{{8,}})
     | (?P<iban>\b(?=[A-Z]{{2}}\d\d)(?:{_IBAN}|[A-Z]{{2}}\d\d(?:\ ?[A-Z0-9]{{4}}){{2,7}}(?:\ ?[A-Z0-9]{{1,3}})?\b))
-    | (?P<ip>(?<![\d.])\d{{1,3}}(?:\.\d{{1,3}}){{3}}(?!\.?\d))
+    | (?P<ip>(?<![\w.])\d{{1,3}}(?:\.\d{{1,3}}){{3}}(?!\.?\d))
     | (?P<iso>(?<![\d-])\d{{4}}-\d\d-\d\d(?![\d-]))
     | (?P<day>(?<![\d./-])\d\d?(?P<sep>[./-])\d\d?(?P=sep)\d{{4}}(?![\d/-]))
     | (?P<ssn>(?<![\d-])\d{{3}}-\d\d-\d{{4}}(?![\d-]))
@@ -78,6 +87,18 @@ def permuted(value: int, size: int, key: bytes, tweak: str) -> int:
             return value
 
 
+@functools.cache
+def days_like(late: bool) -> list[int]:
+    """All days of the years 1900 to 2099 after the 12th of a month, or up to it, as ordinals."""
+    first, last = date(FIRST_YEAR, 1, 1).toordinal(), date(LAST_YEAR, 12, 31).toordinal()
+    return [d for d in range(first, last + 1) if (date.fromordinal(d).day > 12) == late]
+
+
+def country_code(digits: str) -> str:
+    """The country code that an international phone number starts with."""
+    return next((code for code in SHORT_CODES if digits.startswith(code)), digits[:3])
+
+
 def luhn_digit(digits: str) -> str:
     """The check digit that payment card numbers put behind ``digits``."""
     doubled = [int(d) * (2 - i % 2) for i, d in enumerate(reversed(digits))]
@@ -123,14 +144,19 @@ class Pseudonymizer:
         return "".join(reversed(out))
 
     def day(self, year: int, month: int, day: int) -> date | None:
-        """Another day of the years 1900 to 2099, or None if this is none of them."""
+        """Another day of the years 1900 to 2099, or None if this is none of them.
+
+        Days after the 12th stay after the 12th, so a date whose text shows the
+        order of day and month still shows it, and no two texts become one.
+        """
         try:
             at = date(year, month, day).toordinal()
         except ValueError:
             return None
-        if not FIRST_DAY <= at <= LAST_DAY:
+        if not FIRST_YEAR <= year <= LAST_YEAR:
             return None
-        return date.fromordinal(FIRST_DAY + permuted(at - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, self.key, "day"))
+        days = days_like(day > 12)
+        return date.fromordinal(days[permuted(bisect_left(days, at), len(days), self.key, "day")])
 
     def replace(self, found: re.Match[str]) -> str:
         """The pseudonym of a match of ``FORMATS``; the match itself if it fails its format's checks."""
@@ -180,12 +206,11 @@ class Pseudonymizer:
             body = plain[0] + self.digits(plain[1:-1], kind + plain[0])
             return refilled(text, body + luhn_digit(body))
         if kind == "phone":
-            country = re.match(r"\+(\d{1,3})(?!\d)|\+(\d)", text)  # the digits up to a separator, else one
-            code = country[1] or country[2]
             if not 8 <= len(plain) <= 15:
                 return text
+            code = country_code(plain)
             return refilled(text, code + self.digits(plain[len(code):], kind + code))
-        return refilled(text, self.digits(plain, "local"))
+        return refilled(text, self.digits(plain, "phone1"))  # a North American number without its country code
 
     def text(self, text: str) -> tuple[str, int]:
         """``text`` with pseudonyms, and how many values were replaced."""

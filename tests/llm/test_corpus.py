@@ -260,6 +260,30 @@ def test_pseudonyms_keep_format_and_links():
     assert p.text(clean) == (clean, 0)
 
 
+def test_notations_of_one_value_stay_linked_and_dates_distinct():
+    p = pseudonyms.Pseudonymizer(b"test key")
+    digits = lambda t: re.sub(r"\D", "", p.text(t)[0])
+    assert digits("+33 6 12 34 56 78") == digits("+33612345678")[:11] and digits("+33612345678").startswith("33")
+    assert digits("+1-212-555-0123") == "1" + digits("212-555-0123") == digits("+1 (212) 555-0123")  # invented numbers
+    texts = [f"{a:02d}/{b:02d}/{year}" for year in range(1990, 1996) for a in range(1, 32) for b in range(1, 32)]
+    new = [p.text(t)[0] for t in texts]
+    changed = [n for t, n in zip(texts, new) if n != t]
+    assert len(set(changed)) == len(changed) > 3000
+    assert p.text("1988-03-15")[0].split("-")[::-1] == p.text("15.03.1988")[0].split(".")
+    assert "jö" not in p.text("jörg.x@example.com")[0] and p.text("version v10.0.0.1") == ("version v10.0.0.1", 0)
+
+
+def test_transducer_keeps_a_bounded_buffer(monkeypatch):
+    """Long words of every kind leave only a few lookaheads of open cuts."""
+    coder, widest = bpe.ByteLevelCoder(tokenizer("byte_bpe_50k.json")[0]), []
+    settled = coder.merges._settled
+    monkeypatch.setattr(coder.merges, "_settled", lambda starts: widest.append(len(starts)) or settled(starts))
+    for word in ("a", "=", "-=", "th", "ing", "0", "abc", "é", "中", "_", "*-", " "):
+        for _ in coder.encode(word * 20_000):
+            pass
+    assert widest and max(widest) <= 6 * coder.merges.lookahead
+
+
 def test_pseudonyms_of_ordinary_phone_numbers_and_ibans():
     p = pseudonyms.Pseudonymizer(b"test key")
     values = ["+33 6 12 34 56 78", "+33612345678", "+45 1 2 3 4 5 6 7 8", "+49 (30) 1234", "+4930123456", "+44 20 7946 0958",

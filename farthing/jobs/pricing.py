@@ -12,10 +12,10 @@ from farthing.functions.money import to_money
 from farthing.operators.lookups import date_keys
 from farthing.plans.fact import MULTIPLICITY_TYPE, TERM_TYPE
 from farthing.plans.ledgers import COST_TOTALS, REVENUE_TOTALS, cost_ledger as build_cost_ledger
-from farthing.plans.ledgers import ledger_totals
+from farthing.plans.ledgers import ledger_totals, with_ledger_totals
 from farthing.plans.ledgers import revenue_ledger as build_revenue_ledger
 from farthing.plans import reports
-from farthing.plans.rules import COST_RULES, REVENUE_RULES, RULES_BY_NAME, apply_rule, of_types, typed
+from farthing.plans.rules import RULES_BY_NAME, apply_rule, of_types, typed
 from farthing.sources.tables import read_payment_sources
 
 
@@ -122,11 +122,9 @@ def agg_profit(spark: SparkSession, source_dir: str, now: datetime | None = None
     """Ledger rows collapsed to transaction, amount and totals, with summed unrounded profit."""
     now = run_clock(now)
     src = read_payment_sources(spark, source_dir)
-    cost = ledger_totals(COST_RULES, src, now, COST_TOTALS, "cost_rows")
-    revenue = ledger_totals(REVENUE_RULES, src, now, REVENUE_TOTALS, "revenue_rows")
     rows = src.transactions_dimension.select(F.col("id").alias("txn_key"), F.col("txn_amount").alias("amount"),
                                              "txndetailsid")
-    joined = rows.join(cost, "txndetailsid", "left").join(revenue, "txndetailsid", "left")
+    joined = with_ledger_totals(rows, src, now)
     keys = ["txn_key", "amount", *COST_TOTALS, *REVENUE_TOTALS]
     # Unrounded profit: a double sum, each ledger combination weighted by how often it occurs.
     term = (F.coalesce(F.col("total_revenue_before_vat"), F.lit(0.0))

@@ -23,11 +23,11 @@ from farthing.operators.loading import (
 )
 from farthing.operators.lookups import (
     date_keys,
+    frame_bytes,
     lookup,
     lookup_current,
     lookup_valid_at,
     mark_broadcastable,
-    row_counts,
     time_keys,
 )
 
@@ -50,7 +50,6 @@ __all__ = [
     "newer_than",
     "null_violations",
     "orphans",
-    "row_counts",
     "schema_change_frame",
     "schema_changes",
     "time_keys",

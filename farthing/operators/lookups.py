@@ -5,8 +5,8 @@ plans it as a hash or sort-merge join; none becomes a nested loop. Dimension
 columns are projected and renamed before the join, so lookups compose without
 name clashes and only the needed dimension columns travel through a shuffle.
 
-Broadcasting is never assumed: ``mark_broadcastable`` counts candidate sides
-(all in one job) and hints only those under a row limit. Anything larger is
+Broadcasting is never assumed: ``mark_broadcastable`` measures candidate sides
+(all in one job) and hints only those under a limit in bytes. Anything larger is
 left to the planner and adaptive execution, which also splits skewed
 partitions of the driving side (a single busy wallet can hold a large share
 of all transactions).
@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 
 from farthing.functions.clock import minute_text
 
-# Row limit under which a dimension side is hinted for broadcast. The fixed
+# Size under which a dimension side is hinted for broadcast. The fixed
 # dimensions of the payments fact are far below it; anything that grows with
 # the data is expected to exceed it at scale and is then shuffled instead.
-BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 100 * 1024 * 1024
 
 KeySpec = Sequence[tuple[Column | str, str]]
 
@@ -34,19 +34,25 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def row_counts(frames: Mapping[str, DataFrame]) -> dict[str, int]:
-    """Row count of each frame, computed in a single Spark job."""
+def frame_bytes(frames: Mapping[str, DataFrame]) -> dict[str, int]:
+    """Size of each frame, measured over all its rows in a single Spark job.
+
+    A row counts as eight bytes a column, as Spark lays rows out, plus its
+    values as JSON text, which covers strings and arrays of any length.
+    """
     if not frames:
         return {}
-    parts = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("name"), "n")
-             for name, df in frames.items()]
-    return {r["name"]: int(r["n"]) for r in reduce(DataFrame.unionByName, parts).collect()}
+    parts = []
+    for name, df in frames.items():
+        row = F.octet_length(F.to_json(F.struct(*df.columns))) + F.lit(8 * (len(df.columns) + 1))
+        parts.append(df.agg(F.coalesce(F.sum(row), F.lit(0)).alias("bytes")).select(F.lit(name).alias("name"), "bytes"))
+    return {r["name"]: int(r["bytes"]) for r in reduce(DataFrame.unionByName, parts).collect()}
 
 
-def mark_broadcastable(frames: Mapping[str, DataFrame], max_rows: int = BROADCAST_MAX_ROWS) -> dict[str, DataFrame]:
-    """Hint for broadcast those frames whose row count is proven to be at most ``max_rows``."""
-    counts = row_counts(frames)
-    return {name: (F.broadcast(df) if counts[name] <= max_rows else df) for name, df in frames.items()}
+def mark_broadcastable(frames: Mapping[str, DataFrame], max_bytes: int = BROADCAST_MAX_BYTES) -> dict[str, DataFrame]:
+    """Hint for broadcast those frames whose size is proven to be at most ``max_bytes``."""
+    sizes = frame_bytes(frames)
+    return {name: (F.broadcast(df) if sizes[name] <= max_bytes else df) for name, df in frames.items()}
 
 
 def _key_name(dim_col: str) -> str:
@@ -145,6 +151,6 @@ def frequent_values(df: DataFrame, col: str, min_share: float = 0.01) -> list:
     return sorted(v for v in found if v is not None)
 
 
-def proven_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame | None:
-    """``df`` hinted for broadcast when its row count is at most ``max_rows``, else ``None``."""
-    return F.broadcast(df) if df.count() <= max_rows else None
+def proven_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame | None:
+    """``df`` hinted for broadcast when its size is at most ``max_bytes``, else ``None``."""
+    return F.broadcast(df) if frame_bytes({"df": df})["df"] <= max_bytes else None

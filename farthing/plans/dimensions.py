@@ -22,14 +22,13 @@ from pyspark.sql import functions as F
 
 from farthing.functions.text import all_present, json_member_text
 from farthing.operators.lookups import (
-    BROADCAST_MAX_ROWS,
+    BROADCAST_MAX_BYTES,
     date_keys,
     frequent_values,
     lookup,
     lookup_current,
     lookup_valid_at,
     proven_small,
-    row_counts,
     time_keys,
 )
 from farthing.sources.tables import PaymentSources
@@ -59,69 +58,72 @@ def current_wallets(src: PaymentSources, with_profile: bool = True) -> DataFrame
                           {"profile_key": "id"})
 
 
-def with_wallet(df: DataFrame, src: PaymentSources, take_profile: bool = True,
-                wallets: DataFrame | None = None) -> DataFrame:
+def with_wallet(df: DataFrame, src: PaymentSources, take_profile: bool = True) -> DataFrame:
     take = {"wallet_key": "wallet_key", "walletnumber": "walletnumber"}
     if take_profile:
         take["profile_key"] = "profile_key"
-    wallets = current_wallets(src, take_profile) if wallets is None else wallets
-    return lookup(df, wallets, [("walletdetailsid", "walletid")], take)
+    return lookup(df, current_wallets(src, take_profile), [("walletdetailsid", "walletid")], take)
 
 
 def current_employees(src: PaymentSources) -> DataFrame:
     return src.employees_dimension.where(F.col("currentflag") == F.lit(True))
 
 
-def with_employee(df: DataFrame, src: PaymentSources, employees: DataFrame | None = None) -> DataFrame:
+def with_employee(df: DataFrame, src: PaymentSources) -> DataFrame:
     """Needs ``walletnumber`` and ``transaction_createdat_local`` on ``df``."""
-    employees = current_employees(src) if employees is None else employees
-    return lookup_valid_at(df, employees, [("walletnumber", "employee_mobile")], {"employee_key": "id"},
+    return lookup_valid_at(df, current_employees(src), [("walletnumber", "employee_mobile")], {"employee_key": "id"},
                            at="transaction_createdat_local", start="employee_createdat_local",
                            end="employee_deletedat_local", open_end=None)
 
 
+def staffed_wallets(src: PaymentSources) -> DataFrame:
+    """Current wallets with their profile key and, as an array, the periods in which an employee had their number.
+
+    Employees meet the wallets here, so the transactions are joined only once.
+    """
+    periods = current_employees(src).where("employee_mobile is not null").groupBy("employee_mobile").agg(
+        F.collect_list(F.struct(F.col("id").alias("employee"), F.col("employee_createdat_local").alias("start"),
+                                F.col("employee_deletedat_local").alias("end"))).alias("employments"))
+    return lookup(current_wallets(src), periods, [("walletnumber", "employee_mobile")], {"employments": "employments"})
+
+
+def _with_staffed_wallet(rows: DataFrame, wallets: DataFrame) -> DataFrame:
+    found = lookup(rows, wallets, [("walletdetailsid", "walletid")],
+                   {c: c for c in ("wallet_key", "profile_key", "employments")})
+    employed = F.filter("employments", lambda e: F.col("transaction_createdat_local").between(e["start"], e["end"]))
+    return found.select(*rows.columns, "wallet_key", "profile_key",
+                        F.explode_outer(F.transform(employed, lambda e: e["employee"])).alias("employee_key"))
+
+
 # Share of all transactions above which a wallet is treated as hot.
 HOT_WALLET_SHARE = 0.01
 
 
 def with_wallet_and_employee(spine: DataFrame, src: PaymentSources,
                              hot_share: float | None = HOT_WALLET_SHARE,
-                             broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Wallet, profile and employee keys, with busy wallets kept out of the shuffles.
-
-    When the current wallets and employees are both proven small (counted in
-    one job), they are broadcast whole: the joins need no shuffle, so no task
-    can receive a busy wallet whole. Otherwise the joins are shuffled, and a
-    few wallets (a merchant, say) that carry a large share of all
-    transactions would each land in a single task; their rows are routed
-    instead to broadcast joins against just those wallets' rows and their
-    employees (both counted before they are broadcast), while all other rows
-    take the ordinary shuffled joins. Every path computes exactly the same
-    lookups. ``hot_share=None`` leaves skew to adaptive execution alone.
+                             broadcast_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Wallet, profile and employee keys, with busy wallets kept out of the shuffle.
+
+    When the current wallets are proven small (measured in one job), they are
+    broadcast whole: the join needs no shuffle, so no task can receive a busy
+    wallet whole. Otherwise the join is shuffled, and a few wallets (a
+    merchant, say) that carry a large share of all transactions would each
+    land in a single task; their rows are routed instead to a broadcast join
+    against just those wallets (measured before they are broadcast), while all
+    other rows take the ordinary shuffled join. Every path computes exactly
+    the same lookups. ``hot_share=None`` leaves skew to adaptive execution.
     """
-    def plain(rows: DataFrame, wallets=None, employees=None) -> DataFrame:
-        return with_employee(with_wallet(rows, src, wallets=wallets), src, employees)
-
-    wallets, employees = current_wallets(src), current_employees(src)
-    counts = row_counts({"wallets": wallets, "employees": employees})
-    if counts["wallets"] <= broadcast_rows and counts["employees"] <= broadcast_rows:
-        return plain(spine, F.broadcast(wallets), F.broadcast(employees))
-    if hot_share is None:
-        return plain(spine)
-    hot = frequent_values(spine, "walletdetailsid", hot_share)
-    if not hot:
-        return plain(spine)
-    hot_wallets = proven_small(wallets.where(F.col("walletid").isin(*hot)))
+    wallets = staffed_wallets(src)
+    small = proven_small(wallets, broadcast_bytes)
+    if small is not None:
+        return _with_staffed_wallet(spine, small)
+    hot = frequent_values(spine, "walletdetailsid", hot_share) if hot_share is not None else []
+    hot_wallets = proven_small(wallets.where(F.col("walletid").isin(*hot))) if hot else None
     if hot_wallets is None:
-        return plain(spine)
-    numbers = [r[0] for r in hot_wallets.select("walletnumber").distinct().collect()]
-    hot_employees = proven_small(employees.where(F.col("employee_mobile").isin(*numbers)))
-    if hot_employees is None:
-        return plain(spine)
+        return _with_staffed_wallet(spine, wallets)
     is_hot = F.col("walletdetailsid").isin(*hot)
-    busy = plain(spine.where(is_hot), hot_wallets, hot_employees)
-    rest = plain(spine.where(~is_hot | F.col("walletdetailsid").isNull()))
-    return busy.unionByName(rest)
+    rest = spine.where(~is_hot | F.col("walletdetailsid").isNull())
+    return _with_staffed_wallet(spine.where(is_hot), hot_wallets).unionByName(_with_staffed_wallet(rest, wallets))
 
 
 def client_ref() -> F.Column:
@@ -136,7 +138,7 @@ def with_client(df: DataFrame, src: PaymentSources) -> DataFrame:
 
 
 def resolve_keys(spine: DataFrame, src: PaymentSources, hot_share: float | None = HOT_WALLET_SHARE,
-                 broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                 broadcast_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """The spine's rows with the ten dimension keys and ``is_employee`` added.
 
     ``spine`` must carry ``walletdetailsid``, ``clientdetails`` and the three
@@ -144,9 +146,9 @@ def resolve_keys(spine: DataFrame, src: PaymentSources, hot_share: float | None
     The shuffled joins run first; the fixed date and time dimensions are
     broadcast joins that keep the existing partitioning.
     """
-    out = with_wallet_and_employee(spine, src, hot_share, broadcast_rows)
+    out = with_wallet_and_employee(spine, src, hot_share, broadcast_bytes)
     out = with_client(out, src)
     out = date_keys(out, src.date_dimension, DATE_ROLES)
     out = time_keys(out, src.time_dimension, TIME_ROLES)
     out = out.withColumn("is_employee", all_present("client_key", "employee_key"))
-    return out.drop("walletdetailsid", "clientdetails", "walletnumber", *ROLES.values())
+    return out.drop("walletdetailsid", "clientdetails", *ROLES.values())

@@ -8,10 +8,11 @@ transaction id. Profit is summed over the joined rows of a group, so fan-out
 (repeated rows, overlapping price periods, shared detail ids) multiplies
 profit but not the displayed totals.
 
-Plan shape: the transactions enter the key joins as a narrow projection; each
-ledger is reduced to ``(txndetailsid, totals, count)`` before the join, so the
-wide ledger rows never meet the transactions, and both ledger joins share one
-partitioning on ``txndetailsid``. Profit terms are exact decimals multiplied
+Plan shape: the transactions enter the key joins as a narrow projection. One
+more pass over them prices both ledgers and reduces them to their totals and
+counts per ``txndetailsid``, so the wide ledger rows never meet the
+transactions and a single join attaches both; a third, narrow pass finds the
+references of disbursements. Profit terms are exact decimals multiplied
 by the ledger multiplicities, so the sum does not depend on row order.
 """
 
@@ -38,8 +39,7 @@ from farthing.functions.money import to_money
 from farthing.functions.text import row_key
 from farthing.operators.contracts import ForeignKey, conform
 from farthing.plans.dimensions import DATE_TIME_KEYS, ENTITY_KEYS, resolve_keys
-from farthing.plans.ledgers import COST_TOTALS, REVENUE_TOTALS, ledger_totals
-from farthing.plans.rules import COST_RULES, REVENUE_RULES
+from farthing.plans.ledgers import COST_TOTALS, REVENUE_TOTALS, with_ledger_totals
 from farthing.sources.tables import PaymentSources
 
 MONEY = DecimalType(18, 2)
@@ -126,9 +126,7 @@ def priced_grain(src: PaymentSources, now: datetime, spine_rows: DataFrame | Non
     td = src.transactions_dimension if spine_rows is None else spine_rows
     spine = resolve_keys(td.select(*SPINE_COLUMNS), src)
     lsrc = src if ledger_src is None else ledger_src
-    cost = ledger_totals(COST_RULES, lsrc, now, COST_TOTALS, "cost_rows")
-    revenue = ledger_totals(REVENUE_RULES, lsrc, now, REVENUE_TOTALS, "revenue_rows")
-    joined = spine.join(cost, "txndetailsid", "left").join(revenue, "txndetailsid", "left")
+    joined = with_ledger_totals(spine, lsrc, now)
     term = (F.coalesce(F.col("total_revenue_before_vat"), F.lit(0.0))
             - F.coalesce(F.col("total_cost_before_vat"), F.lit(0.0))).cast(TERM_TYPE)
     rows = (F.coalesce(F.col("cost_rows"), F.lit(1)) * F.coalesce(F.col("revenue_rows"), F.lit(1)))

@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -95,10 +96,10 @@ def off_us() -> Column:
 # --- lookups used by the rules -------------------------------------------------
 
 def with_tariff(rows: DataFrame, src: PaymentSources, how: str) -> DataFrame:
-    """Network tariff by exact type and domain: ``mc_amount``, ``mc_vat``."""
-    return lookup(rows, src.meeza_cost,
+    """Network tariff by exact type and domain: ``mc_amount``, ``mc_vat``; ``has_tariff`` is true where one was found."""
+    return lookup(rows, src.meeza_cost.withColumn("found", F.lit(True)),
                   [("txntype", "transactiontype"), ("transactiondomain", "transactiondomain")],
-                  {"mc_amount": "amount", "mc_vat": "vat"}, how)
+                  {"mc_amount": "amount", "mc_vat": "vat", "has_tariff": "found"}, how)
 
 
 def bank_lines(src: PaymentSources) -> DataFrame:
@@ -129,11 +130,11 @@ def with_price(rows: DataFrame, src: PaymentSources, now: datetime) -> DataFrame
                            open_end=utc_wall(now))
 
 
-def with_disbursement(rows: DataFrame, src: PaymentSources) -> DataFrame:
+def with_disbursement(rows: DataFrame, src: PaymentSources, how: str = "left") -> DataFrame:
     return lookup(rows, src.disbursementtransactions, [("transactionreference", "wallettransactionreference")],
                   {"dt_ed": "employeefeesdiscount", "dt_xd": "transactionfeesdiscount_aibyte_transform",
                    "dt_ev": "employeefeesvat_aibyte_transform", "dt_tv": "transactionfeesvat_aibyte_transform",
-                   "dt_ef": "employeefees", "dt_tf": "fees_aibyte_transform"})
+                   "dt_ef": "employeefees", "dt_tf": "fees_aibyte_transform"}, how)
 
 
 # --- the rules -----------------------------------------------------------------
@@ -151,6 +152,8 @@ class PricingRule:
     attach: Attach | None = None
     lookups: tuple[str, ...] = ()
     """What ``attach`` looks up: "tariff", "bank lines" or "disbursement"."""
+    needs_tariff: bool = False
+    """Whether transactions without a network tariff are left out."""
 
     def row_filter(self) -> Column:
         cond = settled() & of_types(self.types)
@@ -251,7 +254,8 @@ COST_RULES: tuple[PricingRule, ...] = (
                 typed("RECEIVE_P2P", "ATM_CASH_OUT", "ATM_CASH_IN", "RECEIVE_AGENT_CASH_IN",
                       "RECEIVE_DEPOSIT", "RECEIVE_EXPAYNET"),
                 _cost_network_interchange, tuple(COST_LAYOUT),
-                attach=lambda rows, src, now: with_tariff(rows, src, "inner"), lookups=("tariff",)),
+                attach=lambda rows, src, now: with_tariff(rows, src, "inner"), lookups=("tariff",),
+                needs_tariff=True),
     PricingRule("cost_bill_topup", typed("BILL_PAYMENT", "TOP_UP"), _cost_bill_topup, tuple(COST_LAYOUT)),
     PricingRule("cost_bank_payment", typed("SEND_BANK_PAYMENT"), _cost_bank_payment, tuple(COST_LAYOUT),
                 attach=lambda rows, src, now: with_price(with_bank_chain(rows, src), src, now), lookups=("bank lines",)),
@@ -324,16 +328,23 @@ def merged_rows(rules: tuple[PricingRule, ...], src: PaymentSources) -> DataFram
     """
     if any(r.attach is not None for r in rules):
         raise ValueError("only join-free rules can be merged")
-    layout = rules[0].layout
-    cond = None
-    for r in rules:
-        cond = r.row_filter() if cond is None else cond | r.row_filter()
+    rows = src.transactions_dimension.where(priced_by(rules))
+    return with_measures(rows, TXN_COLUMNS, rules[0].layout, merged_measures(rules))
+
+
+def priced_by(rules: tuple[PricingRule, ...]) -> Column:
+    """Whether any of the rules prices a row, as far as the transaction alone tells."""
+    return reduce(lambda a, b: a | b, [r.row_filter() for r in rules])
+
+
+def merged_measures(rules: tuple[PricingRule, ...]) -> dict[str, Column]:
+    """Every measure of a ledger, taken from the one rule that names the row's type."""
     per_rule = [(of_types(r.types), dict(r.measures())) for r in rules]
     values: dict[str, Column] = {}
-    for m in layout:
+    for m in rules[0].layout:
         expr = None
         for test, measures in per_rule:
             v = measures.get(m.name, F.lit(m.default)).cast(m.type)
             expr = F.when(test, v) if expr is None else expr.when(test, v)
         values[m.name] = expr
-    return with_measures(src.transactions_dimension.where(cond), TXN_COLUMNS, layout, values)
+    return values

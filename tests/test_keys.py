@@ -122,7 +122,28 @@ def test_hot_wallet_split_matches_plain_joins(spark):
     src = sources(spark, transactions_dimension=td, wallets_dimension=wallets, employees_dimension=employees,
                   profiles_dimension=[("PK1", "P1", "N1", True)])
     spine = src.transactions_dimension.select(*SPINE_COLUMNS)
-    split = resolve_keys(spine, src, hot_share=0.2, broadcast_rows=0)
-    plain = resolve_keys(spine, src, hot_share=None, broadcast_rows=0)
+    split = resolve_keys(spine, src, hot_share=0.2, broadcast_bytes=0)
+    plain = resolve_keys(spine, src, hot_share=None, broadcast_bytes=0)
     assert Counter(map(tuple, split.collect())) == Counter(map(tuple, plain.collect()))
     assert "Union" in split._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_broadcasts_are_limited_by_bytes(spark):
+    from farthing.operators.lookups import frame_bytes, proven_small
+
+    few_long = spark.createDataFrame([("x" * 5000,), (None,)], "v string")
+    assert 5000 < frame_bytes({"few": few_long})["few"] < 5100
+    assert frame_bytes({"none": few_long.limit(0)}) == {"none": 0}
+    assert proven_small(few_long, 4000) is None and proven_small(few_long, 6000) is not None
+
+
+def test_rehired_employee_has_one_row_for_each_valid_period(spark):
+    from farthing.plans.dimensions import with_wallet_and_employee
+    from farthing.plans.fact import SPINE_COLUMNS
+
+    src = sources(spark, transactions_dimension=[txn("t", "TOP_UP", walletdetailsid="W1")],
+                  wallets_dimension=[("WK1", "W1", "0100", "P1", "N1", True)],
+                  employees_dimension=[("E1", "0100", START, END, True), ("E2", "0100", START, END, True),
+                                       ("E3", "0100", END, END, True)])
+    found = with_wallet_and_employee(src.transactions_dimension.select(*SPINE_COLUMNS), src)
+    assert sorted(r["employee_key"] for r in found.collect()) == ["E1", "E2"]

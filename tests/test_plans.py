@@ -45,6 +45,10 @@ def test_spine_reads_only_the_columns_it_needs(fact_plan):
     assert spine_scans, "the key joins should read a narrow projection of the transactions"
 
 
+def test_fact_reads_the_transactions_three_times(fact_plan):
+    assert fact_plan.count("transactions_dimension.parquet]") == 3
+
+
 def test_incremental_batch_prunes_ledger_input(spark, smallest):
     from datetime import datetime as dt
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from farthing.operators.loading import upsert_batches, upsert_table
-from farthing.plans.ledgers import COST_TOTALS, REVENUE_TOTALS, build_ledger, ledger_totals
+from farthing.plans.ledgers import COST_TOTALS, REVENUE_TOTALS, build_ledger, ledger_totals, with_ledger_totals
 from farthing.plans.refresh import backfill_days, load_fact, published_fact
 from farthing.plans.reports import unpriced_transactions
 from farthing.plans.rules import COST_RULES, REVENUE_RULES
@@ -94,6 +94,19 @@ def test_counts_by_row_digest_equal_distinct_rows(spark, request, folder):
         assert ledger_totals(rules, src, NEXT, totals, "n").exceptAll(wide).count() == 0
 
 
+@pytest.mark.parametrize("folder", ["smallest", "odd"])
+def test_one_pass_gives_the_rows_of_both_ledgers(spark, request, folder):
+    src = read_payment_sources(spark, request.getfixturevalue(folder))
+    ids = src.transactions_dimension.select("txndetailsid").distinct()
+    got = with_ledger_totals(ids, src, NEXT)
+    for rules, totals, n in ((COST_RULES, COST_TOTALS, "cost_rows"), (REVENUE_RULES, REVENUE_TOTALS, "revenue_rows")):
+        keys = ["txndetailsid", *totals]
+        wanted = build_ledger(rules, src, NEXT).groupBy(*keys).agg(F.count(F.lit(1)).alias(n))
+        side = got.where(f"{n} is not null").select(*keys, n).distinct()
+        assert wanted.exceptAll(side).count() == 0
+        assert side.exceptAll(wanted).count() == 0
+
+
 def test_reasons_of_missing_prices(spark):
     rows = [txn("tariff", "RECEIVE_P2P"), txn("amount", "CREATE_VCN_FEES"), txn("line", "SEND_BANK_PAYMENT"),
             txn("header", "SEND_BANK_PAYMENT"), txn("reversed", "SEND_BANK_PAYMENT", isreversedflag=True),

@@ -19,7 +19,7 @@ FEE_TEXTS = {
     "disbursementtransactions": ["employeefeesdiscount", "transactionfeesdiscount_aibyte_transform", "employeefeesvat_aibyte_transform",
                                  "transactionfeesvat_aibyte_transform", "employeefees", "fees_aibyte_transform"],
 }
-PLAIN_DECIMAL = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+) *$"
+PLAIN_DECIMAL = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+) *\z"
 
 
 def unreadable(text: str) -> Column:

@@ -156,10 +156,12 @@ def test_daily_profit_follows_refreshes(spark, tmp_path):
 
 def test_unreadable_fees_are_set_aside(spark, tmp_path):
     src = sources(spark, transactions_dimension=[txn("good", "SEND_BANK_PAYMENT"), txn("bad", "SEND_BANK_PAYMENT")],
-                  bankpaymenttransactions=[("1", "D-good", "B", " 1.5 ", "0"), ("2", "D-bad", "B", "n/a", " "), ("3", "D-bad", "B", "1e3", None)], bankpayments=[("B", "0", None, "+.5")])
+                  bankpaymenttransactions=[("1", "D-good", "B", " 1.5 ", "0"), ("2", "D-bad", "B", "n/a", " "), ("3", "D-bad", "B", "1e3", None),
+                                           ("4", "D-bad", "B", "2\n", None)], bankpayments=[("B", "0", None, "+.5")])
     result, report = load_with_quarantine(spark, src, f"{tmp_path}/fact", f"{tmp_path}/aside", datetime(2025, 2, 1, tzinfo=timezone.utc))
-    assert result.mode == "full" and tuples(report) == [("bankpaymenttransactions", "axisfees_aibyte_transform", 1), ("bankpaymenttransactions", "corepayfees", 2)]
+    assert result.mode == "full" and tuples(report) == [("bankpaymenttransactions", "axisfees_aibyte_transform", 1), ("bankpaymenttransactions", "corepayfees", 3)]
     aside = snapshots.read_table(spark, f"{tmp_path}/aside").select("text", "reason")
-    assert tuples(aside) == [(" ", "empty text"), ("1e3", "not a plain decimal number"), ("n/a", "not a plain decimal number")]
+    assert tuples(aside) == [(" ", "empty text"), ("1e3", "not a plain decimal number"),
+                             ("2\n", "not a plain decimal number"), ("n/a", "not a plain decimal number")]
     costs = {r["txn_key"]: float(r["total_cost_before_vat"]) for r in published_fact(spark, f"{tmp_path}/fact").collect()}
     assert costs == {"good": 1.5, "bad": 0}

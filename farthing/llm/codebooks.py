@@ -162,7 +162,7 @@ def compress_vectors(vectors: DataFrame, parts: int = PARTS, entries: int = ENTR
         return nothing.select("*", F.col("error").alias("label_error"), F.lit("").alias("codebooks_sha256"))
     coded = encode_vectors(whole, books).checkpoint()
     labels = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
-    labels = proven_small(labels, 100_000) or labels
+    labels = proven_small(labels) or labels
     return coded.join(labels, F.col("label").eqNullSafe(F.col("_label"))).select(
         "vec_id", "code", "error", "label_error", F.lit(books.digest()).alias("codebooks_sha256"))
 

@@ -43,6 +43,15 @@ def row_key(*cols: Column | str, salt: str) -> Column:
     return F.md5(F.concat(F.lit(salt + "|"), F.to_json(F.struct(*named))))
 
 
+def compact_key(c: Column | str) -> Column:
+    """At most 16 bytes that stand for a value's text where it is only compared, such as a join key.
+
+    Short texts stand for themselves, longer ones are replaced by half of their SHA-256; NULL stays NULL.
+    """
+    text = _col(c).cast("string")
+    return F.when(F.octet_length(text) <= 16, text.cast("binary")).otherwise(F.substring(F.unhex(F.sha2(text, 256)), 1, 16))
+
+
 def all_present(*cols: Column | str) -> Column:
     """True when every column is non-NULL, otherwise false; never NULL."""
     cond = F.lit(True)

@@ -3,10 +3,9 @@
 Parquet stores no constraints, so the declared ones (exact columns and types,
 not-null, primary key, foreign keys, many-to-one relationships) are checked
 by Spark jobs that return their violations. The schema checks read no rows.
-The key checks pre-aggregate: every checked column is stacked into
-``(column, value)`` pairs and counted once, so the checked table is scanned
-once for all checks and each distinct key value is shuffled once, however
-many rows hold it.
+The key checks pre-aggregate: the values of all checked columns are counted
+together with the keys of their parents, so each table is scanned once for all
+checks and each distinct key value is shuffled once, however many rows hold it.
 """
 
 from __future__ import annotations
@@ -15,11 +14,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from farthing.session import shared_work_dir
+from farthing.functions.text import compact_key
 
 
 class ContractError(ValueError):
@@ -102,57 +101,55 @@ def duplicate_keys(df: DataFrame, cols: Sequence[str], count_name: str = "row_co
     return keyed.groupBy(*cols).agg(F.count(F.lit(1)).alias(count_name)).where(F.col(count_name) > 1)
 
 
-def _stacked_key_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """``(column_name, value, rows)``: rows per distinct value of each column (NULL included)."""
-    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
-                                for c in cols]))
-    return (df.select(pairs.alias("p")).select("p.column_name", "p.value")
-            .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows")))
+def _key_findings(df: DataFrame, own: Sequence[str], fks: Sequence[ForeignKey],
+                  parents: Mapping[str, DataFrame]) -> DataFrame:
+    """Per checked column: null_rows, repeated_rows, orphan_rows, violating_rows, repeated_parents.
 
-
-def _parent_key_counts(fks: Sequence[ForeignKey], parents: Mapping[str, DataFrame],
-                       values: DataFrame) -> DataFrame:
-    """``(column_name, value, parent_rows)`` for the parent keys that the checked rows use.
-
-    Each distinct parent key (a date key serves three role columns) is
-    aggregated once and its counts are fanned out to the columns that
-    reference it. Before counting, the parent is semi-joined to the distinct
-    values of those columns in the checked rows, so a small batch only
-    aggregates the parent rows it refers to.
+    The keys of the checked rows and those of their parents are counted in one
+    aggregation, so both sides are scanned and shuffled once, as compact keys.
+    Columns that refer to the same parent key share its groups, each with a
+    count of its own.
     """
-    by_parent: dict[tuple[str, str], list[str]] = {}
+    groups: dict[tuple[str, str] | None, list[str]] = {None: list(own)} if own else {}
     for fk in fks:
-        by_parent.setdefault((fk.parent, fk.parent_column), []).append(fk.column)
-    parts = []
-    for (parent, parent_column), columns in by_parent.items():
-        used = (values.where(F.col("column_name").isin(*columns) & F.col("value").isNotNull())
-                .select("value").distinct())
-        keys = parents[parent].select(F.col(parent_column).cast("string").alias("value"))
-        counts = keys.join(used, "value", "left_semi").groupBy("value").agg(F.count(F.lit(1)).alias("parent_rows"))
-        parts.append(counts.select(F.explode(F.array(*[F.lit(c) for c in columns])).alias("column_name"),
-                                   "value", "parent_rows"))
-    return reduce(DataFrame.unionByName, parts)
+        groups.setdefault((fk.parent, fk.parent_column), []).append(fk.column)
+    names = list(groups.values())
+    slots = range(max(map(len, names)))
+    used = F.explode(F.array(*[F.struct(F.lit(g).alias("group"), compact_key(c).alias("key"), F.lit(i).alias("slot"))
+                               for g, columns in enumerate(names) for i, c in enumerate(columns)]))
+    keys = [df.select(used.alias("u")).select("u.*")]
+    for g, source in enumerate(groups):
+        if source is not None:
+            parent, column = source
+            keys.append(parents[parent].where(F.col(column).isNotNull())
+                        .select(F.lit(g).alias("group"), compact_key(column).alias("key"), F.lit(-1).alias("slot")))
+    counts = reduce(DataFrame.unionByName, keys).groupBy("group", "key").agg(
+        F.count(F.when(F.col("slot") == -1, 1)).alias("parent_rows"),
+        *[F.count(F.when(F.col("slot") == i, 1)).alias(f"rows_{i}") for i in slots])
+    column_name = F.array(*[F.array(*[F.lit(c) for c in columns]) for columns in names])
+    per_key = (counts.select("group", "key", "parent_rows", F.posexplode(F.array(*[f"rows_{i}" for i in slots])).alias("slot", "rows"))
+               .where("rows > 0").withColumn("column_name", column_name[F.col("group")][F.col("slot")])
+               .withColumn("own", F.lit(bool(own)) & (F.col("group") == 0)))
+
+    def rows_where(condition: str) -> Column:
+        return F.sum(F.when(F.expr(condition), F.col("rows")).otherwise(0)).cast("long")
+
+    return per_key.groupBy("own", "column_name").agg(
+        rows_where("key is null").alias("null_rows"),
+        rows_where("key is not null and rows > 1").alias("repeated_rows"),
+        rows_where("key is not null and parent_rows = 0").alias("orphan_rows"),
+        rows_where("parent_rows > 1").alias("violating_rows"),
+        F.count(F.when(F.col("parent_rows") > 1, 1)).cast("long").alias("repeated_parents"))
 
 
 def key_check_counts(df: DataFrame, fks: Sequence[ForeignKey], parents: Mapping[str, DataFrame]) -> DataFrame:
     """Per foreign-key column: orphan, NULL and many-to-one violation counts.
 
     Columns: column_name, parent, orphan_rows, null_rows, violating_rows,
-    repeated_parents. A NULL value passes both checks. The counts per key value
-    are written to the shared work folder first, since each parent needs them.
+    repeated_parents. A NULL value passes both checks.
     """
-    shared_work_dir(df.sparkSession)
-    values = _stacked_key_counts(df, [fk.column for fk in fks]).checkpoint()
-    joined = values.join(_parent_key_counts(fks, parents, values), ["column_name", "value"], "left")
-    per_col = joined.groupBy("column_name").agg(
-        F.sum(F.when(F.col("value").isNotNull() & F.col("parent_rows").isNull(), F.col("rows")).otherwise(0))
-        .cast("long").alias("orphan_rows"),
-        F.sum(F.when(F.col("value").isNull(), F.col("rows")).otherwise(0)).cast("long").alias("null_rows"),
-        F.sum(F.when(F.col("parent_rows") > 1, F.col("rows")).otherwise(0)).cast("long").alias("violating_rows"),
-        F.count(F.when(F.col("parent_rows") > 1, 1)).cast("long").alias("repeated_parents"),
-    )
     names = df.sparkSession.createDataFrame([(fk.column, fk.parent) for fk in fks], "column_name string, parent string")
-    return names.join(per_col, "column_name", "left").select(
+    return names.join(_key_findings(df, [], fks, parents), "column_name", "left").select(
         "column_name", "parent",
         *[F.coalesce(F.col(c), F.lit(0).cast("long")).alias(c)
           for c in ("orphan_rows", "null_rows", "violating_rows", "repeated_parents")])
@@ -184,18 +181,9 @@ def contract_report(df: DataFrame, not_null: Sequence[str], primary_key: Sequenc
     parent; ``many_to_one``: rows whose non-NULL value has several parents.
     """
     own = list(dict.fromkeys([*not_null, *primary_key]))
-    parts = []
-    if own:
-        counts = _stacked_key_counts(df, own)
-        # NULLs break a not-null column, repeated values a primary key; the names asked for are chosen below.
-        check = F.when(F.col("value").isNull(), "not_null").when(F.col("rows") > 1, "primary_key")
-        parts.append(counts.select(check.alias("check_name"), "column_name", F.col("rows").alias("violations")))
-    if fks:
-        found = F.explode(F.create_map(F.lit("foreign_key"), "orphan_rows", F.lit("many_to_one"), "violating_rows"))
-        parts.append(key_check_counts(df, fks, parents).select("column_name", found.alias("check_name", "violations"))
-                     .select("check_name", "column_name", "violations"))
-    found = reduce(DataFrame.unionByName, parts).groupBy("check_name", "column_name").agg(
-        F.sum("violations").cast("long").alias("violations"))
+    checks = F.when(F.col("own"), F.create_map(F.lit("not_null"), "null_rows", F.lit("primary_key"), "repeated_rows")).otherwise(
+        F.create_map(F.lit("foreign_key"), "orphan_rows", F.lit("many_to_one"), "violating_rows"))
+    found = _key_findings(df, own, fks, parents).select("column_name", F.explode(checks).alias("check_name", "violations"))
     spark = df.sparkSession
     expected = spark.createDataFrame(
         [("not_null", c) for c in not_null] + [("primary_key", c) for c in primary_key]

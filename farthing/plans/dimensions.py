@@ -130,10 +130,10 @@ def client_ref() -> F.Column:
     return json_member_text("clientdetails", "clientId")
 
 
-def with_client(df: DataFrame, src: PaymentSources) -> DataFrame:
-    """Attach the current client. Rows without a client reference get a key of their own that no client has,
-    so that a shuffle spreads them instead of sending all of them to one task."""
-    spread = F.coalesce(client_ref(), F.concat(F.lit("\0"), F.xxhash64(*df.columns).cast("string")))
+def with_client(df: DataFrame, src: PaymentSources, ref: F.Column | None = None) -> DataFrame:
+    """Attach the current client, named by ``ref`` or else by the client details. Rows without a client reference get
+    a key of their own that no client has, so that a shuffle spreads them instead of sending all of them to one task."""
+    spread = F.coalesce(client_ref() if ref is None else ref, F.concat(F.lit("\0"), F.xxhash64(*df.columns).cast("string")))
     return lookup_current(df, src.clients_dimension, [(spread, "clientid")], {"client_key": "id"})
 
 
@@ -143,12 +143,14 @@ def resolve_keys(spine: DataFrame, src: PaymentSources, hot_share: float | None
 
     ``spine`` must carry ``walletdetailsid``, ``clientdetails`` and the three
     transaction times; they are dropped from the result, other columns stay.
-    The shuffled joins run first; the fixed date and time dimensions are
-    broadcast joins that keep the existing partitioning.
+    The client details can be long and only the client's id is needed of them,
+    so it is taken out before any shuffle. The shuffled joins run first; the fixed
+    date and time dimensions are broadcast joins that keep the existing partitioning.
     """
-    out = with_wallet_and_employee(spine, src, hot_share, broadcast_bytes)
-    out = with_client(out, src)
+    narrow = spine.withColumn("client_ref", client_ref()).drop("clientdetails")
+    out = with_wallet_and_employee(narrow, src, hot_share, broadcast_bytes)
+    out = with_client(out, src, F.col("client_ref"))
     out = date_keys(out, src.date_dimension, DATE_ROLES)
     out = time_keys(out, src.time_dimension, TIME_ROLES)
     out = out.withColumn("is_employee", all_present("client_key", "employee_key"))
-    return out.drop("walletdetailsid", "clientdetails", *ROLES.values())
+    return out.drop("walletdetailsid", "client_ref", *ROLES.values())

@@ -8,7 +8,7 @@ watermark; 1900-01-01 for an empty table), take the transaction rows stamped
 strictly after it, build their fact rows, check the batch, and replace every
 published row whose ``txn_key`` occurs in the batch by the batch rows. Both
 ledgers still see every transaction that shares a detail id with the batch
-(a semi-join prunes the rest), so a new row picks up ledger rows of older
+(a join prunes the rest), so a new row picks up ledger rows of older
 versions exactly as a full build would. The batch is written before it is
 merged, which cuts its lineage: the checks and the merge read the written
 rows instead of recomputing the batch.
@@ -67,9 +67,7 @@ def _read_written(spark: SparkSession, path: str) -> DataFrame:
 
 def facts_of(src: PaymentSources, rows: DataFrame, now: datetime, salt: str | None = None) -> DataFrame:
     """Fact rows of some transaction rows only. The ledgers see every transaction that shares a detail id with them."""
-    td = src.transactions_dimension
-    sharing = td.join(rows.select("txndetailsid").distinct(), "txndetailsid", "left_semi")
-    return build_fact(src, now, spine_rows=rows, ledger_src=src.replace(transactions_dimension=sharing), salt=salt)
+    return build_fact(src, now, spine_rows=rows, salt=salt)
 
 
 def full_load(spark: SparkSession, src: PaymentSources, target: str, now: datetime,

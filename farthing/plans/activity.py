@@ -102,12 +102,18 @@ def profit_rollup(fact: DataFrame, td: DataFrame, dates: DataFrame) -> DataFrame
     totals = ["total_cost_before_vat", "total_revenue_before_vat", "total_profit"]
     parts = ["txntype", "transactiondomain", "month"]
     months = dates.select(F.col("date_id").cast("int").alias("date_txn_created_key"), F.trunc("full_date", "month").cast("date").alias("month"))
-    # one row per transaction and month before the eight levels are formed
-    rows = (fact.groupBy("txn_key", "date_txn_created_key").agg(F.count("*").alias("n"), *[F.sum(c).alias(c) for c in totals])
-            .join(latest_kinds(td), "txn_key", "left").join(F.broadcast(months), "date_txn_created_key", "left"))
+    # One row per transaction and month before the eight levels are formed. A transaction has one type and domain, so its
+    # first row stands for it on levels without months, and no level needs to shuffle transactions to count them.
+    monthly = (fact.select("txn_key", "date_txn_created_key", *totals).join(F.broadcast(months), "date_txn_created_key", "left")
+               .repartition("txn_key").groupBy("txn_key", "month").agg(F.count("*").alias("n"), *[F.sum(c).alias(c) for c in totals]))
+    rows = (monthly.groupBy("txn_key").agg(F.collect_list(F.struct("month", "n", *totals)).alias("months"))
+            .join(latest_kinds(td), "txn_key", "left")
+            .select("txntype", "transactiondomain", F.col("txn_key").isNotNull().cast("long").alias("present"), F.posexplode("months").alias("at", "m"))
+            .select("txntype", "transactiondomain", "present", F.when(F.col("at") == 0, F.col("present")).otherwise(0).alias("first"), "m.*"))
+    transactions = F.when(F.grouping("month") == 0, F.sum("present")).otherwise(F.sum("first"))
     return rows.cube(*parts).agg(
         *[(F.grouping(c) == 0).alias(name) for c, name in zip(parts, ("by_type", "by_domain", "by_month"))],
-        F.sum("n").cast("long").alias("fact_rows"), F.countDistinct("txn_key").alias("transactions"),
+        F.sum("n").cast("long").alias("fact_rows"), transactions.alias("transactions"),
         *[F.sum(c).cast(WIDE_MONEY).alias(c) for c in totals],
     ).select("by_type", "by_domain", "by_month", *parts, "fact_rows", "transactions", *totals)
 

@@ -61,3 +61,26 @@ def test_incremental_batch_prunes_ledger_input(spark, smallest):
     text = plan(build_fact(src, NOW, spine_rows=batch_rows, ledger_src=src.replace(transactions_dimension=sharing)))
     assert "LeftSemi" in text
     assert "GreaterThan(loaddate,2024-07-01T03:00)" in text.replace(" ", "") or "loaddate > 2024-07-01 03:00:00" in text
+
+
+def test_contract_report_reads_the_checked_rows_once(spark, smallest):
+    from farthing.operators.contracts import ForeignKey, contract_report
+
+    src = read_payment_sources(spark, smallest)
+    fks = [ForeignKey("walletdetailsid", "wallets", "walletid"), ForeignKey("txntype", "tariffs", "transactiontype")]
+    report = contract_report(src.transactions_dimension, ["id"], ["id"], fks,
+                             {"wallets": src.wallets_dimension, "tariffs": src.meeza_cost})
+    assert plan(report).count("transactions_dimension.parquet]") == 1
+
+
+def test_client_details_are_not_shuffled(fact_plan):
+    shuffles = [part.split("\n\n")[0] for part in fact_plan.split(") Exchange\n")[1:]]
+    assert shuffles and not any("clientdetails" in s for s in shuffles)
+
+
+def test_rollup_counts_transactions_without_repeating_them(spark, smallest):
+    from farthing.plans.activity import profit_rollup
+    from farthing.plans.refresh import empty_fact
+
+    src = read_payment_sources(spark, smallest)
+    assert "distinct" not in plan(profit_rollup(empty_fact(spark), src.transactions_dimension, src.date_dimension)).lower()

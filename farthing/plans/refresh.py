@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from farthing.operators.contracts import ContractError, contract_report
 from farthing.operators.loading import high_watermark_value, newer_than, upsert_table
-from farthing.plans.fact import FACT_CONTRACT, FOREIGN_KEYS, NOT_NULL, PRIMARY_KEY, build_fact, parents
+from farthing.plans.fact import FACT_CONTRACT, FOREIGN_KEYS, NOT_NULL, PRIMARY_KEY, SPINE_COLUMNS, build_fact, parents
 from farthing.sources import snapshots
 from farthing.sources.tables import PaymentSources
 
@@ -105,7 +105,10 @@ def backfill_days(spark: SparkSession, src: PaymentSources, target: str, now: da
     """
     td = src.transactions_dimension
     created = F.to_date("transaction_createdat_local").between(F.lit(first), F.lit(last))
-    rows = td.join(td.where(created).select("id").distinct(), "id", "left_semi").select(td.columns)
+    chosen = td.join(td.where(created).select("id").distinct(), "id", "left_semi").select(*SPINE_COLUMNS)
+    # Written once, since several steps read them.
+    rows_path = snapshots.stage(chosen, target, f"{snapshots.new_run_id()}-rows")
+    rows = spark.read.schema(chosen.schema).parquet(rows_path)
     days = src.date_dimension.where(F.col("full_date").between(F.lit(first), F.lit(last))).select("date_id")
     keys = [r[0] for r in days.collect()]
     report: list[Row] = []
@@ -113,6 +116,7 @@ def backfill_days(spark: SparkSession, src: PaymentSources, target: str, now: da
     path = upsert_table(spark, target, facts_of(src, rows, now, salt), "txn_key",
                         [lambda written: report.extend(check_fact(src, written))], before_publish,
                         also_remove=F.col(CREATION_DAY).isin(keys))
+    snapshots.remove_own(spark, rows_path)
     return LoadResult("backfill", path, None, report, previous)
 
 

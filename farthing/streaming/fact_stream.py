@@ -57,17 +57,19 @@ def upsert_arrivals(src: PaymentSources, target: str, arrivals: str, clock: Call
     def handle(arrived: DataFrame, epoch_id: int) -> None:
         spark = arrived.sparkSession
         rows = arrived.select(*SPINE_COLUMNS, "loaddate", F.lit(epoch_id).cast("long").alias("epoch"))
-        if snapshots.table_exists(spark, arrivals):
-            # A micro-batch that is replayed brings its own rows again.
-            earlier = snapshots.read_table(spark, arrivals).where(F.col("epoch") != epoch_id)
-            latest = latest_versions(earlier.join(rows.select("id").distinct(), "id", "left_semi").unionByName(rows))
-            upsert_table(spark, arrivals, latest, "id")
-        else:
-            latest = latest_versions(rows)
-            snapshots.write_snapshot(latest, arrivals)
+        if not snapshots.table_exists(spark, arrivals):
+            snapshots.write_snapshot(rows.limit(0), arrivals)
+        # A micro-batch that is replayed brings its own rows again.
+        earlier = snapshots.read_table(spark, arrivals).where(F.col("epoch") != epoch_id)
+        found = latest_versions(earlier.join(rows.select("id").distinct(), "id", "left_semi").unionByName(rows))
+        # Written once, since several steps read them.
+        latest_path = snapshots.stage(found, arrivals, f"{snapshots.new_run_id()}-latest")
+        latest = spark.read.schema(found.schema).parquet(latest_path)
+        upsert_table(spark, arrivals, latest, "id")
         if not snapshots.table_exists(spark, target):
             snapshots.write_snapshot(empty_fact(spark), target)
         upsert_table(spark, target, facts_of(src, latest, clock()), "txn_key", [lambda written: check_fact(src, written)])
+        snapshots.remove_own(spark, latest_path)
 
     return handle
 

@@ -15,7 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farthing.functions.clock import wall_floor, wall_literal
+from farthing.functions.text import compact_key
 from farthing.operators.contracts import assert_same_schema, schema_changes
+from farthing.operators.lookups import proven_small
 from farthing.sources import snapshots
 
 EMPTY_WATERMARK = "1900-01-01 00:00:00"
@@ -40,14 +42,24 @@ def newer_than(df: DataFrame, watermark: datetime | Column, col: str = "loaddate
     return df.where(F.col(col) > mark)
 
 
-def upsert(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+REPLACED = "replaced_key"
+
+
+def replaced_keys(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Distinct compact keys that both the target and the batch hold, as ``replaced_key``; NULL is no key."""
+    held, coming = (df.where(F.col(key).isNotNull()).select(compact_key(key).alias(REPLACED)).distinct()
+                    for df in (target, batch))
+    return held.join(coming, REPLACED, "left_semi")
+
+
+def upsert(target: DataFrame, batch: DataFrame, key: str, replaced: DataFrame | None = None) -> DataFrame:
     """Delete-then-insert by key: target rows whose key occurs in the batch go, all batch rows come.
 
     Repeated keys and rows of the batch all stay; a NULL key deletes nothing.
-    The anti-join reads only the batch's distinct keys.
+    ``replaced`` are the ``replaced_keys``, if they are known already.
     """
-    keys = batch.select(key).where(F.col(key).isNotNull()).distinct()
-    return target.join(keys, key, "left_anti").unionByName(batch)
+    replaced = replaced_keys(target, batch, key) if replaced is None else replaced
+    return target.join(replaced, compact_key(target[key]) == replaced[REPLACED], "left_anti").unionByName(batch)
 
 
 Check = Callable[[DataFrame], None]
@@ -61,6 +73,10 @@ def upsert_table(spark: SparkSession, root: str, batch: DataFrame, key: str,
     A batch whose columns differ from the table's fails before anything is
     written. The batch is written once, checked, and then merged into a new
     version of the table. ``also_remove`` marks further rows of the table to drop.
+
+    Most rows of a table are not replaced by a batch. So the replaced keys are
+    found first, from the keys alone, and broadcast if they are proven small:
+    the table's whole rows are then not shuffled.
     """
     current = snapshots.read_table(spark, root)
     assert_same_schema(batch.schema, current.schema)
@@ -70,11 +86,15 @@ def upsert_table(spark: SparkSession, root: str, batch: DataFrame, key: str,
     for check in checks:
         check(written)
     stays = F.lit(True) if also_remove is None else ~F.coalesce(also_remove, F.lit(False))
-    staged = snapshots.stage(upsert(current.where(stays), written, key), root, run)
+    keys_path = snapshots.stage(replaced_keys(current, written, key), root, f"{run}-keys")
+    replaced = spark.read.schema(f"{REPLACED} binary").parquet(keys_path)
+    small = proven_small(replaced)
+    staged = snapshots.stage(upsert(current.where(stays), written, key, replaced if small is None else small), root, run)
     if before_publish is not None:
         before_publish(staged)
     path = snapshots.publish(spark, root, staged)
-    snapshots.remove_own(spark, batch_path)
+    for own in (batch_path, keys_path):
+        snapshots.remove_own(spark, own)
     return path
 
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from farthing.operators.contracts import ContractError
-from farthing.operators.loading import high_watermark_value, newer_than, upsert
+from farthing.operators.loading import high_watermark_value, newer_than, replaced_keys, upsert
 from farthing.plans.refresh import empty_fact, load_fact, published_fact
 from farthing.sources import snapshots
 from tests.builders import sources, txn
@@ -147,3 +147,9 @@ def test_staging_is_invisible_to_readers(spark):
     assert [r["x"] for r in snapshots.read_table(spark, root).collect()] == [1]
     with pytest.raises(ValueError):
         snapshots.remove_own(spark, root)
+
+
+def test_only_keys_of_both_sides_are_replaced(spark):
+    held = spark.createDataFrame([("k1",), ("k1",), ("k2",), (None,)], "k string")
+    coming = spark.createDataFrame([("k1",), ("k3",), (None,)], "k string")
+    assert [bytes(r[0]) for r in replaced_keys(held, coming, "k").collect()] == [b"k1"]

@@ -43,13 +43,36 @@ def row_key(*cols: Column | str, salt: str) -> Column:
     return F.md5(F.concat(F.lit(salt + "|"), F.to_json(F.struct(*named))))
 
 
+COMPACT_BYTES = 12
+
+
 def compact_key(c: Column | str) -> Column:
-    """At most 16 bytes that stand for a value's text where it is only compared, such as a join key.
+    """At most 12 bytes that stand for a value's text where it is only compared, such as a join key.
 
-    Short texts stand for themselves, longer ones are replaced by half of their SHA-256; NULL stays NULL.
+    Short texts stand for themselves, longer ones are replaced by the start of their SHA-256; NULL stays NULL.
+    Two of a billion texts share a key with a chance below 1 in 10^10.
     """
     text = _col(c).cast("string")
-    return F.when(F.octet_length(text) <= 16, text.cast("binary")).otherwise(F.substring(F.unhex(F.sha2(text, 256)), 1, 16))
+    return F.when(F.octet_length(text) <= COMPACT_BYTES, text.cast("binary")).otherwise(
+        F.substring(F.unhex(F.sha2(text, 256)), 1, COMPACT_BYTES))
+
+
+UUID = r"\A[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}\z"
+
+
+def packed_text(c: Column | str) -> Column:
+    """A text in a shorter form that ``unpacked_text`` reverses: UUIDs take 17 bytes, other texts one byte more than before."""
+    text = _col(c)
+    return F.when(text.rlike(UUID), F.concat(F.lit(b"\x01"), F.unhex(F.translate(text, "-", "")))).otherwise(
+        F.concat(F.lit(b"\x00"), text.cast("binary")))
+
+
+def unpacked_text(c: Column | str) -> Column:
+    packed = _col(c)
+    digits = F.lower(F.hex(packed))
+    parts = [F.substring(digits, start, length) for start, length in ((3, 8), (11, 4), (15, 4), (19, 4), (23, 12))]
+    return F.when(F.substring(packed, 1, 1) == F.lit(b"\x01"), F.concat_ws("-", *parts)).otherwise(
+        F.substring(packed, 2, 2**31 - 1).cast("string"))
 
 
 def all_present(*cols: Column | str) -> Column:

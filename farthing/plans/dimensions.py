@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farthing.functions.text import all_present, json_member_text
+from farthing.functions.text import all_present, compact_key, json_member_text
 from farthing.operators.lookups import (
     BROADCAST_MAX_BYTES,
     date_keys,
@@ -88,10 +88,12 @@ def staffed_wallets(src: PaymentSources) -> DataFrame:
 
 
 def _with_staffed_wallet(rows: DataFrame, wallets: DataFrame) -> DataFrame:
-    found = lookup(rows, wallets, [("walletdetailsid", "walletid")],
+    """``wallets`` have compact keys as their ``walletid``. Rows lose their ``walletdetailsid``."""
+    others = [c for c in rows.columns if c != "walletdetailsid"]
+    found = lookup(rows.select(*others, compact_key("walletdetailsid").alias("wallet")), wallets, [("wallet", "walletid")],
                    {c: c for c in ("wallet_key", "profile_key", "employments")})
     employed = F.filter("employments", lambda e: F.col("transaction_createdat_local").between(e["start"], e["end"]))
-    return found.select(*rows.columns, "wallet_key", "profile_key",
+    return found.select(*others, "wallet_key", "profile_key",
                         F.explode_outer(F.transform(employed, lambda e: e["employee"])).alias("employee_key"))
 
 
@@ -113,12 +115,13 @@ def with_wallet_and_employee(spine: DataFrame, src: PaymentSources,
     other rows take the ordinary shuffled join. Every path computes exactly
     the same lookups. ``hot_share=None`` leaves skew to adaptive execution.
     """
-    wallets = staffed_wallets(src)
+    staffed = staffed_wallets(src)
+    wallets = staffed.withColumn("walletid", compact_key("walletid"))
     small = proven_small(wallets, broadcast_bytes)
     if small is not None:
         return _with_staffed_wallet(spine, small)
     hot = frequent_values(spine, "walletdetailsid", hot_share) if hot_share is not None else []
-    hot_wallets = proven_small(wallets.where(F.col("walletid").isin(*hot))) if hot else None
+    hot_wallets = proven_small(staffed.where(F.col("walletid").isin(*hot)).withColumn("walletid", compact_key("walletid"))) if hot else None
     if hot_wallets is None:
         return _with_staffed_wallet(spine, wallets)
     is_hot = F.col("walletdetailsid").isin(*hot)
@@ -153,4 +156,4 @@ def resolve_keys(spine: DataFrame, src: PaymentSources, hot_share: float | None
     out = date_keys(out, src.date_dimension, DATE_ROLES)
     out = time_keys(out, src.time_dimension, TIME_ROLES)
     out = out.withColumn("is_employee", all_present("client_key", "employee_key"))
-    return out.drop("walletdetailsid", "client_ref", *ROLES.values())
+    return out.drop("client_ref", *ROLES.values())

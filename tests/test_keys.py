@@ -5,7 +5,9 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
+from farthing.functions.text import packed_text, unpacked_text
 from farthing.plans.fact import build_fact
 from tests.builders import CREATED, sources, txn
 
@@ -147,3 +149,11 @@ def test_rehired_employee_has_one_row_for_each_valid_period(spark):
                                        ("E3", "0100", END, END, True)])
     found = with_wallet_and_employee(src.transactions_dimension.select(*SPINE_COLUMNS), src)
     assert sorted(r["employee_key"] for r in found.collect()) == ["E1", "E2"]
+
+
+def test_packed_texts_are_short_and_come_back(spark):
+    texts = ["f80f6c3d-7111-478d-8000-3f59fc80f78d", "F80F6C3D-7111-478d-8000-3f59fc80f78d", "TXN-1", "", "\x01", "\u0642", None]
+    packed = spark.createDataFrame([(t,) for t in texts], "t string").select("t", packed_text("t").alias("p"))
+    rows = packed.select("t", unpacked_text("p").alias("back"), F.length("p").alias("bytes")).collect()
+    assert [r["back"] for r in rows] == texts
+    assert rows[0]["bytes"] == 17

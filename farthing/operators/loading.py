@@ -52,6 +52,11 @@ def replaced_keys(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return held.join(coming, REPLACED, "left_semi")
 
 
+def unreplaced(target: DataFrame, key: str, replaced: DataFrame) -> DataFrame:
+    """The target's rows whose key is none of the ``replaced_keys``."""
+    return target.join(replaced, compact_key(target[key]) == replaced[REPLACED], "left_anti")
+
+
 def upsert(target: DataFrame, batch: DataFrame, key: str, replaced: DataFrame | None = None) -> DataFrame:
     """Delete-then-insert by key: target rows whose key occurs in the batch go, all batch rows come.
 
@@ -59,7 +64,7 @@ def upsert(target: DataFrame, batch: DataFrame, key: str, replaced: DataFrame |
     ``replaced`` are the ``replaced_keys``, if they are known already.
     """
     replaced = replaced_keys(target, batch, key) if replaced is None else replaced
-    return target.join(replaced, compact_key(target[key]) == replaced[REPLACED], "left_anti").unionByName(batch)
+    return unreplaced(target, key, replaced).unionByName(batch)
 
 
 Check = Callable[[DataFrame], None]
@@ -71,8 +76,9 @@ def upsert_table(spark: SparkSession, root: str, batch: DataFrame, key: str,
     """Upsert ``batch`` into the published table at ``root`` by ``key``; return the new version's path.
 
     A batch whose columns differ from the table's fails before anything is
-    written. The batch is written once, checked, and then merged into a new
-    version of the table. ``also_remove`` marks further rows of the table to drop.
+    written. The batch is written once and checked; then the rows that stay are
+    written beside it, which makes the new version of the table.
+    ``also_remove`` marks further rows of the table to drop.
 
     Most rows of a table are not replaced by a batch. So the replaced keys are
     found first, from the keys alone, and broadcast if they are proven small:
@@ -81,20 +87,19 @@ def upsert_table(spark: SparkSession, root: str, batch: DataFrame, key: str,
     current = snapshots.read_table(spark, root)
     assert_same_schema(batch.schema, current.schema)
     run = snapshots.new_run_id()
-    batch_path = snapshots.stage(batch, root, f"{run}-batch")
-    written = spark.read.schema(current.schema).parquet(batch_path)
+    staged = snapshots.stage(batch.select(*current.columns), root, run)
+    written = spark.read.schema(current.schema).parquet(staged)
     for check in checks:
         check(written)
     stays = F.lit(True) if also_remove is None else ~F.coalesce(also_remove, F.lit(False))
     keys_path = snapshots.stage(replaced_keys(current, written, key), root, f"{run}-keys")
     replaced = spark.read.schema(f"{REPLACED} binary").parquet(keys_path)
     small = proven_small(replaced)
-    staged = snapshots.stage(upsert(current.where(stays), written, key, replaced if small is None else small), root, run)
+    snapshots.add_to_staged(unreplaced(current.where(stays), key, replaced if small is None else small), staged)
     if before_publish is not None:
         before_publish(staged)
     path = snapshots.publish(spark, root, staged)
-    for own in (batch_path, keys_path):
-        snapshots.remove_own(spark, own)
+    snapshots.remove_own(spark, keys_path)
     return path
 
 

@@ -94,6 +94,11 @@ def stage(df: DataFrame, root: str, run_id: str) -> str:
     return staged
 
 
+def add_to_staged(df: DataFrame, staged: str) -> None:
+    """Write further rows into a folder that the calling run staged itself."""
+    df.write.mode("append").option("compression", "zstd").parquet(staged)
+
+
 def publish(spark: SparkSession, root: str, staged: str) -> str:
     """Make a staged folder the table's current version with one rename; return its path."""
     fs, hstaged = _hadoop_path(spark, staged)

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import tempfile
 from datetime import datetime, timezone
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from farthing.operators.contracts import ContractError
-from farthing.operators.loading import high_watermark_value, newer_than, replaced_keys, upsert
+from farthing.operators.loading import high_watermark_value, newer_than, replaced_keys, upsert, upsert_table
 from farthing.plans.refresh import empty_fact, load_fact, published_fact
 from farthing.sources import snapshots
 from tests.builders import sources, txn
@@ -153,3 +154,17 @@ def test_only_keys_of_both_sides_are_replaced(spark):
     held = spark.createDataFrame([("k1",), ("k1",), ("k2",), (None,)], "k string")
     coming = spark.createDataFrame([("k1",), ("k3",), (None,)], "k string")
     assert [bytes(r[0]) for r in replaced_keys(held, coming, "k").collect()] == [b"k1"]
+
+
+def test_upsert_writes_its_batch_once(spark):
+    root, seen = target(), []
+    snapshots.write_snapshot(spark.createDataFrame([("k1", 1), ("k2", 2)], "k string, v int"), root)
+    batch = spark.createDataFrame([("k1", 10), ("k3", 30)], "k string, v int")
+
+    def staged_rows(_staged: str) -> None:
+        folders = [f for f in Path(root).iterdir() if f.name.startswith("_staging-")]
+        seen.extend(r["v"] for f in folders for r in spark.read.parquet(str(f)).collect() if "v" in r)
+
+    upsert_table(spark, root, batch, "k", before_publish=staged_rows)
+    assert sorted(seen) == [2, 10, 30]
+    assert sorted(r["v"] for r in snapshots.read_table(spark, root).collect()) == [2, 10, 30]

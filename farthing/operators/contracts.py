@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from farthing.functions.text import compact_key
+from farthing.operators.ledger import row_digest
+from farthing.operators.lookups import proven_small
+from farthing.session import fresh_folder
 
 
 class ContractError(ValueError):
@@ -195,13 +198,20 @@ def contract_report(df: DataFrame, not_null: Sequence[str], primary_key: Sequenc
 
 def copy_differences(left: DataFrame, right: DataFrame, columns: Sequence[str],
                      left_name: str = "left_copies", right_name: str = "right_copies") -> DataFrame:
-    """Distinct rows over ``columns`` whose number of copies differs between two tables.
+    """Distinct rows over ``columns`` whose number of copies differs between two written tables.
 
-    NULLs compare equal. Both sides are tagged and grouped together, so no
-    join on nullable columns is needed and each side is scanned once.
+    NULLs compare equal. Digests stand for the rows while their copies are
+    counted, so only rows that differ are moved whole. Both tables are read twice.
     """
-    tagged = (left.select(*columns, F.lit(1).alias("__l"), F.lit(0).alias("__r"))
-              .unionByName(right.select(*columns, F.lit(0).alias("__l"), F.lit(1).alias("__r"))))
-    counts = tagged.groupBy(*columns).agg(F.sum("__l").cast("long").alias(left_name),
-                                          F.sum("__r").cast("long").alias(right_name))
-    return counts.where(F.col(left_name) != F.col(right_name))
+    sides = [df.select(*columns).withColumn("digest", row_digest(df.select(*columns))) for df in (left, right)]
+    tagged = reduce(DataFrame.unionByName, [df.select("digest", F.lit(side).alias("side")) for side, df in enumerate(sides)])
+    counts = tagged.groupBy("digest").agg(F.count(F.when(F.col("side") == 0, 1)).alias(left_name),
+                                          F.count(F.when(F.col("side") == 1, 1)).alias(right_name))
+    spark = left.sparkSession
+    # Written once, since they are measured before they are joined.
+    path = fresh_folder(spark, "differing_rows")
+    counts.where(F.col(left_name) != F.col(right_name)).write.parquet(path)
+    differing = spark.read.schema(counts.schema).parquet(path)
+    small = proven_small(differing)
+    rows = reduce(DataFrame.unionByName, sides).join(differing if small is None else small, "digest")
+    return rows.select(*columns, left_name, right_name).distinct()

@@ -74,3 +74,9 @@ def test_copy_differences_counts_copies_with_nulls_equal(spark):
     right = spark.createDataFrame([("a", None), ("b", 1), ("c", 2)], "k string, v int")
     got = sorted(tuple(r) for r in copy_differences(left, right, ["k", "v"]).collect())
     assert got == [("a", None, 2, 1), ("c", 2, 0, 1)]
+
+
+def test_equal_rows_are_compared_by_digest(spark, capsys):
+    left = spark.createDataFrame([("a", 1), ("b", 1)], "k string, v int")
+    copy_differences(left, left, ["k", "v"]).explain()
+    assert "BroadcastHashJoin [digest" in capsys.readouterr().out

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farthing.functions.clock import load_timestamp
+from farthing.functions.text import compact_key
 from farthing.plans.fact import FACT_CONTRACT
 from farthing.plans.refresh import CREATION_DAY, LoadResult, published_fact
 from farthing.plans.reports import WIDE_MONEY
@@ -19,14 +20,15 @@ TOTALS = ["total_cost_before_vat", "total_revenue_before_vat", "total_profit"]
 def daily_profit(fact: DataFrame, now: datetime) -> DataFrame:
     """Totals of the fact per creation day (NULL is a day of its own), stamped with the run's load time."""
     return fact.groupBy(CREATION_DAY).agg(
-        F.count("*").alias("fact_rows"), F.countDistinct("txn_key").alias("transactions"),
+        F.count("*").alias("fact_rows"), F.countDistinct(compact_key("txn_key")).alias("transactions"),
         *[F.sum(c).cast(WIDE_MONEY).alias(c) for c in TOTALS]).withColumn("refreshedat", load_timestamp(now))
 
 
 def changed_days(before: DataFrame, after: DataFrame, now: datetime) -> DataFrame:
     """Creation days on which a refresh at ``now`` added or replaced fact rows, from the table's versions around it."""
-    added = after.where(F.col("loaddate") == load_timestamp(now)).select("txn_key", CREATION_DAY)
-    replaced = before.join(added.select("txn_key").distinct(), "txn_key", "left_semi").select(CREATION_DAY)
+    added = after.where(F.col("loaddate") == load_timestamp(now)).select(compact_key("txn_key").alias("key"), CREATION_DAY)
+    held = before.select(compact_key("txn_key").alias("key"), CREATION_DAY)
+    replaced = held.join(added.select("key").distinct(), "key", "left_semi").select(CREATION_DAY)
     return added.select(CREATION_DAY).union(replaced).distinct()
 
 

@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farthing.functions.text import compact_key, packed_text, unpacked_text
 from farthing.plans.dimensions import DATE_TIME_KEYS, ENTITY_KEYS
 from farthing.plans.ledgers import cost_ledger, revenue_ledger
 from farthing.plans.rules import COST_RULES, PRICED_TYPES, REVENUE_RULES, of_types, settled, types_of
@@ -101,10 +102,11 @@ def current_version_conflicts(src: PaymentSources) -> DataFrame:
 
 def unloaded_transactions(td: DataFrame, fact: DataFrame) -> DataFrame:
     """Transaction ids with no fact row: their source row count and greatest load time."""
-    loaded = fact.select(F.col("txn_key").alias("id")).where(F.col("id").isNotNull()).distinct()
-    return (td.groupBy("id").agg(F.count(F.lit(1)).alias("source_rows"), F.max("loaddate").alias("last_loaddate"))
-            .join(loaded, "id", "left_anti")
-            .select(F.col("id").alias("txn_key"), "source_rows", "last_loaddate"))
+    loaded = fact.where(F.col("txn_key").isNotNull()).select(packed_text("txn_key").alias("packed")).distinct()
+    return (td.groupBy(packed_text("id").alias("packed"))
+            .agg(F.count(F.lit(1)).alias("source_rows"), F.max("loaddate").alias("last_loaddate"))
+            .join(loaded, "packed", "left_anti")
+            .select(unpacked_text("packed").alias("txn_key"), "source_rows", "last_loaddate"))
 
 
 def rule_of(rules) -> F.Column:

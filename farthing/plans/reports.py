@@ -178,9 +178,12 @@ def wallet_cohort_profit(fact: DataFrame, wallets: DataFrame, dates: DataFrame)
     """Activity and profit of wallets by the month of their first transaction and the month of activity.
 
     All versions of a wallet count as one. Rows without a wallet or a creation day are left out.
+    Ids are only compared and counted here, so compact keys stand for them.
     """
     month = F.trunc("full_date", "month").cast("date")
-    rows = (fact.join(wallets.select(F.col("id").alias("wallet_key"), "walletid"), "wallet_key")
+    rows = (fact.select(compact_key("wallet_key").alias("wallet_key"), "date_txn_created_key",
+                        compact_key("txn_key").alias("txn_key"), "total_profit")
+            .join(wallets.select(compact_key("id").alias("wallet_key"), compact_key("walletid").alias("walletid")), "wallet_key")
             .join(dates.select(F.col("date_id").alias("date_txn_created_key"), month.alias("activity_month")),
                   "date_txn_created_key")
             .select("walletid", "activity_month", "txn_key", "total_profit"))

@@ -133,11 +133,21 @@ def client_ref() -> F.Column:
     return json_member_text("clientdetails", "clientId")
 
 
-def with_client(df: DataFrame, src: PaymentSources, ref: F.Column | None = None) -> DataFrame:
-    """Attach the current client, named by ``ref`` or else by the client details. Rows without a client reference get
-    a key of their own that no client has, so that a shuffle spreads them instead of sending all of them to one task."""
-    spread = F.coalesce(client_ref() if ref is None else ref, F.concat(F.lit("\0"), F.xxhash64(*df.columns).cast("string")))
-    return lookup_current(df, src.clients_dimension, [(spread, "clientid")], {"client_key": "id"})
+def with_client(df: DataFrame, src: PaymentSources, ref: F.Column | None = None,
+                broadcast_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Attach the current client, named by ``ref`` or else by the client details.
+
+    Current clients that are proven small are broadcast, so that no transaction is shuffled for them. Otherwise rows
+    without a client reference get a key of their own that no client has, so that the shuffle spreads them instead of
+    sending all of them to one task.
+    """
+    ref = client_ref() if ref is None else ref
+    clients = src.clients_dimension.where(F.col("currentflag") == F.lit(True)).select("id", "clientid")
+    small = proven_small(clients, broadcast_bytes)
+    if small is not None:
+        return lookup(df, small, [(ref, "clientid")], {"client_key": "id"})
+    spread = F.coalesce(ref, F.concat(F.lit("\0"), F.xxhash64(*df.columns).cast("string")))
+    return lookup(df, clients, [(spread, "clientid")], {"client_key": "id"})
 
 
 def resolve_keys(spine: DataFrame, src: PaymentSources, hot_share: float | None = HOT_WALLET_SHARE,
@@ -152,7 +162,7 @@ def resolve_keys(spine: DataFrame, src: PaymentSources, hot_share: float | None
     """
     narrow = spine.withColumn("client_ref", client_ref()).drop("clientdetails")
     out = with_wallet_and_employee(narrow, src, hot_share, broadcast_bytes)
-    out = with_client(out, src, F.col("client_ref"))
+    out = with_client(out, src, F.col("client_ref"), broadcast_bytes)
     out = date_keys(out, src.date_dimension, DATE_ROLES)
     out = time_keys(out, src.time_dimension, TIME_ROLES)
     out = out.withColumn("is_employee", all_present("client_key", "employee_key"))

@@ -130,6 +130,22 @@ def test_hot_wallet_split_matches_plain_joins(spark):
     assert "Union" in split._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_small_clients_are_attached_without_a_shuffle(spark):
+    from farthing.plans.dimensions import with_client
+
+    src = sources(spark, transactions_dimension=[txn("t", "TOP_UP", clientdetails='{"clientId": 7}'), txn("none", "TOP_UP")],
+                  clients_dimension=[("C7", "7", True), ("C7old", "7", False)])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        small, large = (with_client(src.transactions_dimension, src, broadcast_bytes=limit) for limit in (1000, 1))
+        for found, shuffled in ((small, False), (large, True)):
+            assert ("hashpartitioning" in found._jdf.queryExecution().executedPlan().toString()) == shuffled
+            assert {r["id"]: r["client_key"] for r in found.collect()} == {"t": "C7", "none": None}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_broadcasts_are_limited_by_bytes(spark):
     from farthing.operators.lookups import frame_bytes, proven_small
 

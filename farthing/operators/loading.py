@@ -82,7 +82,8 @@ def upsert_table(spark: SparkSession, root: str, batch: DataFrame, key: str,
 
     Most rows of a table are not replaced by a batch. So the replaced keys are
     found first, from the keys alone, and broadcast if they are proven small:
-    the table's whole rows are then not shuffled.
+    the table's whole rows are then not shuffled. A table without rows has
+    nothing to replace or keep.
     """
     current = snapshots.read_table(spark, root)
     assert_same_schema(batch.schema, current.schema)
@@ -91,15 +92,18 @@ def upsert_table(spark: SparkSession, root: str, batch: DataFrame, key: str,
     written = spark.read.schema(current.schema).parquet(staged)
     for check in checks:
         check(written)
-    stays = F.lit(True) if also_remove is None else ~F.coalesce(also_remove, F.lit(False))
-    keys_path = snapshots.stage(replaced_keys(current, written, key), root, f"{run}-keys")
-    replaced = spark.read.schema(f"{REPLACED} binary").parquet(keys_path)
-    small = proven_small(replaced)
-    snapshots.add_to_staged(unreplaced(current.where(stays), key, replaced if small is None else small), staged)
+    keys_path = None
+    if not current.isEmpty():
+        stays = F.lit(True) if also_remove is None else ~F.coalesce(also_remove, F.lit(False))
+        keys_path = snapshots.stage(replaced_keys(current, written, key), root, f"{run}-keys")
+        replaced = spark.read.schema(f"{REPLACED} binary").parquet(keys_path)
+        small = proven_small(replaced)
+        snapshots.add_to_staged(unreplaced(current.where(stays), key, replaced if small is None else small), staged)
     if before_publish is not None:
         before_publish(staged)
     path = snapshots.publish(spark, root, staged)
-    snapshots.remove_own(spark, keys_path)
+    if keys_path is not None:
+        snapshots.remove_own(spark, keys_path)
     return path
 
 

@@ -65,9 +65,12 @@ def _read_written(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(FACT_CONTRACT).parquet(path).select(*FACT_CONTRACT.fieldNames())
 
 
-def facts_of(src: PaymentSources, rows: DataFrame, now: datetime, salt: str | None = None) -> DataFrame:
-    """Fact rows of some transaction rows only. The ledgers see every transaction that shares a detail id with them."""
-    return build_fact(src, now, spine_rows=rows, salt=salt)
+def facts_of(src: PaymentSources, rows: DataFrame, now: datetime, salt: str | None = None, few: bool = True) -> DataFrame:
+    """Fact rows of some transaction rows only. The ledgers see every transaction that shares a detail id with them.
+
+    Without ``few``, all detail ids are priced: the result is the same, but the ids of the rows needn't be collected first.
+    """
+    return build_fact(src, now, spine_rows=rows, salt=salt, few=few)
 
 
 def full_load(spark: SparkSession, src: PaymentSources, target: str, now: datetime,
@@ -87,8 +90,9 @@ def incremental_load(spark: SparkSession, src: PaymentSources, target: str, now:
                      stamp_column: str = "loaddate") -> LoadResult:
     """Upsert the fact rows of transactions stamped after the published fact's watermark."""
     previous = snapshots.current_path(spark, target)
-    watermark = high_watermark_value(snapshots.read_table(spark, target), "loaddate")
-    batch = facts_of(src, newer_than(src.transactions_dimension, watermark, stamp_column), now, salt)
+    held = snapshots.read_table(spark, target)
+    watermark = high_watermark_value(held, "loaddate")
+    batch = facts_of(src, newer_than(src.transactions_dimension, watermark, stamp_column), now, salt, few=not held.isEmpty())
     report: list[Row] = []
     path = upsert_table(spark, target, batch, "txn_key", [lambda written: report.extend(check_fact(src, written))],
                         before_publish)

@@ -168,3 +168,16 @@ def test_upsert_writes_its_batch_once(spark):
     upsert_table(spark, root, batch, "k", before_publish=staged_rows)
     assert sorted(seen) == [2, 10, 30]
     assert sorted(r["v"] for r in snapshots.read_table(spark, root).collect()) == [2, 10, 30]
+
+
+def test_load_of_an_empty_table_compares_no_keys(spark, monkeypatch):
+    from farthing.operators import loading
+
+    def compared(*_args):
+        raise AssertionError("an empty table has no keys to compare")
+
+    monkeypatch.setattr(loading, "replaced_keys", compared)
+    root = target()
+    snapshots.write_snapshot(empty_fact(spark), root)
+    result = load_fact(spark, sources(spark, transactions_dimension=base_rows()), root, NINE)
+    assert result.mode == "incremental" and [k for k, _ in keys(spark, root)] == ["a", "b"]

@@ -63,15 +63,15 @@ UUID = r"\A[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}\z"
 def packed_text(c: Column | str) -> Column:
     """A text in a shorter form that ``unpacked_text`` reverses: UUIDs take 17 bytes, other texts one byte more than before."""
     text = _col(c)
-    return F.when(text.rlike(UUID), F.concat(F.lit(b"\x01"), F.unhex(F.translate(text, "-", "")))).otherwise(
+    return F.when(text.rlike(UUID), F.concat(F.lit(b"\x01"), F.unhex(F.replace(text, F.lit("-"), F.lit(""))))).otherwise(
         F.concat(F.lit(b"\x00"), text.cast("binary")))
 
 
 def unpacked_text(c: Column | str) -> Column:
     packed = _col(c)
-    digits = F.lower(F.hex(packed))
-    parts = [F.substring(digits, start, length) for start, length in ((3, 8), (11, 4), (15, 4), (19, 4), (23, 12))]
-    return F.when(F.substring(packed, 1, 1) == F.lit(b"\x01"), F.concat_ws("-", *parts)).otherwise(
+    # Each byte is turned into digits once: within a condition, Spark would work out a shared text again for every part.
+    parts = [F.hex(F.substring(packed, start, length)) for start, length in ((2, 4), (6, 2), (8, 2), (10, 2), (12, 6))]
+    return F.when(F.substring(packed, 1, 1) == F.lit(b"\x01"), F.lower(F.concat_ws("-", *parts))).otherwise(
         F.substring(packed, 2, 2**31 - 1).cast("string"))
 
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from farthing.operators.loading import upsert_batches, upsert_table
+from farthing.operators.ledger import row_digest
 from farthing.plans.ledgers import COST_TOTALS, REVENUE_TOTALS, build_ledger, ledger_totals, with_ledger_totals
 from farthing.plans.refresh import backfill_days, load_fact, published_fact
 from farthing.plans.reports import unpriced_transactions
@@ -94,6 +95,19 @@ def test_counts_by_row_digest_equal_distinct_rows(spark, request, folder):
         assert ledger_totals(rules, src, NEXT, totals, "n").exceptAll(wide).count() == 0
 
 
+def test_row_digests_differ_as_rows_do(spark):
+    rows = [("a,b", "c", 0.0), ("a", "b,c", 0.0), ("", None, 0.0), (None, "", 0.0), (None, None, 0.0), (None, None, None),
+            ("1", "", 1.0), ("a", "b,c", -0.0)]
+    df = spark.createDataFrame(rows, "a string, b string, n double")
+    digests = [r[0] for r in df.select(row_digest(df)).collect()]
+    assert len(set(digests)) == 7 and digests[1] == digests[7]
+
+
+def test_whole_rows_are_digested_without_json(spark):
+    df = spark.createDataFrame([("a", 1.0)], "a string, n double")
+    assert "to_json" not in df.select(row_digest(df))._jdf.queryExecution().analyzed().toString()
+
+
 @pytest.mark.parametrize("folder", ["smallest", "odd"])
 def test_one_pass_gives_the_rows_of_both_ledgers(spark, request, folder):
     src = read_payment_sources(spark, request.getfixturevalue(folder))
